@@ -12,8 +12,27 @@ PARSED_COLUMNS = ["topic", "partition", "offset", "ts", "page_id", "clicks", "st
                   "like_flag"]
 
 
+def parse_lines(decoded: DataFrame) -> DataFrame:
+    """Decoded records (..., value STRING) with the parse result added as struct ``p``."""
+    return decoded.withColumn("p", B.parsed_struct(F.col("value")))
+
+
 def _parsed(records: DataFrame) -> DataFrame:
-    return decode_records(records).withColumn("p", B.parsed_struct(F.col("value")))
+    return parse_lines(decode_records(records))
+
+
+def scored_lines(parsed: DataFrame) -> DataFrame:
+    """(topic, partition, offset, ts, page_id, score) of the valid rows of ``parse_lines``."""
+    return (parsed.filter(F.col("p.reason").isNull())
+            .select("topic", "partition", "offset", "ts", "p.page_id",
+                    B.score(F.col("p.clicks"), F.col("p.stay_minutes"), F.col("p.like_flag"))
+                    .alias("score")))
+
+
+def invalid_lines(parsed: DataFrame) -> DataFrame:
+    """(topic, partition, offset, ts, value, reason) of the invalid rows of ``parse_lines``."""
+    return (parsed.filter(F.col("p.reason").isNotNull())
+            .select("topic", "partition", "offset", "ts", "value", F.col("p.reason").alias("reason")))
 
 
 def parse_behavior(records: DataFrame, dedup: bool = True) -> DataFrame:
@@ -34,8 +53,7 @@ def quarantine_behavior(records: DataFrame, dedup: bool = True) -> DataFrame:
     Reasons: null_value, too_few_fields, bad_number.  With ``parse_behavior``
     this covers every distinct record exactly once.
     """
-    rows = (_parsed(records).filter(F.col("p.reason").isNotNull())
-            .select("topic", "partition", "offset", "ts", "value", F.col("p.reason").alias("reason")))
+    rows = invalid_lines(_parsed(records))
     return distinct_records(rows) if dedup else rows
 
 
@@ -62,8 +80,4 @@ def score_behavior(behavior: DataFrame, click_weight: float = B.CLICK_WEIGHT,
 
 def scored_messages(records: DataFrame) -> DataFrame:
     """Distinct valid records as (topic, partition, offset, ts, page_id, score)."""
-    rows = (_parsed(records).filter(F.col("p.reason").isNull())
-            .select("topic", "partition", "offset", "ts", "p.page_id",
-                    B.score(F.col("p.clicks"), F.col("p.stay_minutes"), F.col("p.like_flag"))
-                    .alias("score")))
-    return distinct_records(rows)
+    return distinct_records(scored_lines(_parsed(records)))
