@@ -10,14 +10,12 @@ runs inside whole-stage codegen on tables and streams alike.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Decimal number grammar accepted for the three numeric fields (Java's float
-# literal grammar without NaN, Infinity and hexadecimal forms).
-NUMBER_PATTERN = r"\A[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?[fFdD]?\z"
-# Characters trimmed around a number: U+0000 to U+0020.
-_EDGE_CONTROLS = r"\A[\x00-\x20]+|[\x00-\x20]+\z"
+# A numeric field: a decimal number (Java's float literal grammar without NaN,
+# Infinity and hexadecimal forms), with characters up to U+0020 around it.
+NUMBER_FIELD = r"\A[\x00-\x20]*([+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?[fFdD]?)[\x00-\x20]*\z"
 
 CLICK_WEIGHT = 0.8
 STAY_WEIGHT = 0.8
@@ -26,6 +24,8 @@ REASON_NULL = "null_value"
 REASON_FEW_FIELDS = "too_few_fields"
 REASON_BAD_NUMBER = "bad_number"
 
+PARSED_FIELDS = ["page_id", "clicks", "stay_minutes", "like_flag", "reason"]
+
 
 def fields(value: Column) -> Column:
     """All '|'-separated fields, empty ones included."""
@@ -33,25 +33,36 @@ def fields(value: Column) -> Column:
 
 
 def number(field: Column) -> Column:
-    """A field as FLOAT, or null when it is not a finite decimal number."""
-    text = F.regexp_replace(field, _EDGE_CONTROLS, "")
-    parsed = text.try_cast("float")
-    finite = parsed.isNotNull() & (F.abs(parsed) != F.lit(float("inf")).cast("float"))
-    return F.when(text.rlike(NUMBER_PATTERN) & finite, parsed)
-
-
-def parsed_struct(value: Column) -> Column:
-    """Struct of page_id, clicks, stay_minutes, like_flag and reason (null when valid)."""
-    parts = fields(value)
-    enough = F.size(parts) >= 4
-    clicks = F.when(enough, number(F.get(parts, 1)))
-    stay = F.when(enough, number(F.get(parts, 2)))
-    like = F.when(enough, number(F.get(parts, 3)))
-    reason = (F.when(value.isNull(), F.lit(REASON_NULL))
+    """A field as the nearest FLOAT, or null unless it is a finite decimal number.
+
+    The cast reads the same trimmed text (Java's float parser trims U+0000
+    to U+0020), so the grammar check and the cast agree on every field.
+    """
+    parsed = field.try_cast("float")
+    ok = field.rlike(NUMBER_FIELD) & (F.abs(parsed) != F.lit(float("inf")).cast("float"))
+    return F.when(ok, parsed)
+
+
+def parse(df: DataFrame, value: str = "value", name: str = "p") -> DataFrame:
+    """``df`` plus struct ``name`` (page_id, clicks, stay_minutes, like_flag, reason).
+
+    ``reason`` is null for a valid message, else null_value, too_few_fields
+    or bad_number.  The work is staged (fields, then numbers) with plain
+    built-in expressions, so it runs in whole-stage codegen and the split is
+    shared by the three number checks.
+    """
+    v = F.col(value)
+    staged = df.withColumn("_f", fields(v))
+    staged = staged.withColumns({f"_n{i}": number(F.get(F.col("_f"), i)) for i in (1, 2, 3)})
+    enough = F.size("_f") >= 4
+    reason = (F.when(v.isNull(), F.lit(REASON_NULL))
               .when(~enough, F.lit(REASON_FEW_FIELDS))
-              .when(clicks.isNull() | stay.isNull() | like.isNull(), F.lit(REASON_BAD_NUMBER)))
-    return F.struct(F.get(parts, 0).alias("page_id"), clicks.alias("clicks"),
-                    stay.alias("stay_minutes"), like.alias("like_flag"), reason.alias("reason"))
+              .when(F.col("_n1").isNull() | F.col("_n2").isNull() | F.col("_n3").isNull(),
+                    F.lit(REASON_BAD_NUMBER)))
+    return staged.withColumn(name, F.struct(
+        F.get(F.col("_f"), 0).alias("page_id"), F.col("_n1").alias("clicks"),
+        F.col("_n2").alias("stay_minutes"), F.col("_n3").alias("like_flag"),
+        reason.alias("reason"))).drop("_f", "_n1", "_n2", "_n3")
 
 
 def score(clicks: Column, stay_minutes: Column, like_flag: Column,

@@ -14,7 +14,7 @@ PARSED_COLUMNS = ["topic", "partition", "offset", "ts", "page_id", "clicks", "st
 
 def parse_lines(decoded: DataFrame) -> DataFrame:
     """Decoded records (..., value STRING) with the parse result added as struct ``p``."""
-    return decoded.withColumn("p", B.parsed_struct(F.col("value")))
+    return B.parse(decoded, "value", "p")
 
 
 def _parsed(records: DataFrame) -> DataFrame:

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from streamtally.functions.windows import BATCH, interval_seconds, sliding, tumbling
 from streamtally.operators.ranking import board_per_tick, global_rank, top_k, top_k_per_group
+from streamtally.session import work_root
 
 BOARD_SIZE = 5
 
@@ -99,26 +100,31 @@ def leaderboard_per_tick(batch_sums: DataFrame, seed: DataFrame | None = None,
 
     Ticks run every ``interval`` from the first to the last batch with a
     message; a page's total at tick t covers the batches ending at or before
-    t, so idle ticks repeat the board.  Built on ``board_per_tick``: each
-    page's running total is a step function, one interval per change.
+    t, so idle ticks repeat the board.  Each page's running total is a step
+    function: one interval per change (the seed holds until the first), all
+    from one window per page.  ``board_per_tick`` then ranks the intervals
+    live at each tick.  The batch sums are checkpointed once because both the
+    tick range and the intervals read them.
     """
-    bounds = tick_bounds(batch_sums)
     spark = batch_sums.sparkSession
+    work_root(spark)
+    sums = batch_sums.select("window_end", "page_id", "score").checkpoint(eager=True)
+    bounds = tick_bounds(sums)
     if bounds is None:
         return spark.createDataFrame([], "window_end timestamp, rank int, page_id string, score double")
     step = interval_seconds(interval)
     first_s = int(bounds[0].timestamp())
     n_ticks = (int(bounds[1].timestamp()) - first_s) // step + 1
-    changes = running_changelog(batch_sums, seed)
     tick = ((F.unix_seconds("window_end") - F.lit(first_s)) / F.lit(step)).cast("long")
-    steps = changes.select("page_id", "score", tick.alias("lo"))
+    steps = sums.select("page_id", "score", tick.alias("lo"))
     if seed is not None:
-        # The seed holds from before the first tick until the page's first change.
         steps = steps.unionByName(seed.select("page_id", F.col("score").cast("double"),
                                               F.lit(-1).cast("long").alias("lo")))
     w = Window.partitionBy("page_id").orderBy("lo")
-    intervals = (steps.withColumn("hi", F.coalesce(F.lead("lo").over(w), F.lit(n_ticks).cast("long")))
-                 .withColumn("lo", F.greatest("lo", F.lit(0).cast("long"))))
+    running = F.sum("score").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    intervals = steps.select(
+        "page_id", running.alias("score"), F.greatest("lo", F.lit(0).cast("long")).alias("lo"),
+        F.coalesce(F.lead("lo").over(w), F.lit(n_ticks).cast("long")).alias("hi"))
     board = board_per_tick(intervals, "page_id", "score", k, n_ticks)
     return board.select(
         F.timestamp_seconds(F.lit(first_s) + F.col("tick") * F.lit(step)).alias("window_end"),

@@ -62,24 +62,25 @@ def _shr(x: Column, bits: Column) -> Column:
     return F.call_function("shiftright", x, bits)
 
 
-def _node_array(lo: Column, hi: Column, levels: int) -> Column:
-    """Canonical segment-tree nodes (level, node) that exactly cover tick indices [lo, hi).
+def _cover_nodes(intervals: DataFrame, keep: list[str]) -> DataFrame:
+    """Canonical segment-tree nodes (lvl, node) that exactly cover tick indices [lo, hi).
 
     At level l the nodes fully inside the interval are a..b-1 with
     a = ceil(lo / 2^l) and b = floor(hi / 2^l); a node belongs to the cover
     when its parent is not inside, which happens only for an odd a or an
-    even b-1.  Each interval gets at most two nodes per level.
+    even b-1.  A node of level l spans 2^l ticks, so only levels up to
+    log2(hi - lo) can hold one; at most two nodes come from each level.
     """
-    def at_level(lvl: Column) -> Column:
-        a = _shr(lo + _shl(F.lit(1).cast("long"), lvl) - 1, lvl)
-        b = _shr(hi, lvl)
-        left = F.struct(lvl.alias("lvl"), a.alias("node"),
-                        ((a % 2 == 1) & (a < b)).alias("keep"))
-        right = F.struct(lvl.alias("lvl"), (b - 1).alias("node"),
-                         (((b - 1) % 2 == 0) & (b - 1 >= a)).alias("keep"))
-        return F.filter(F.array(left, right), lambda x: x["keep"])
-
-    return F.flatten(F.transform(F.sequence(F.lit(0), F.lit(levels)), at_level))
+    one = F.lit(1).cast("long")
+    top = F.floor(F.log2(F.col("hi") - F.col("lo"))).cast("int")
+    levels = intervals.select(*keep, "lo", "hi", F.explode(F.sequence(F.lit(0), top)).alias("lvl"))
+    a = _shr(F.col("lo") + _shl(one, F.col("lvl")) - 1, F.col("lvl"))
+    b = _shr(F.col("hi"), F.col("lvl"))
+    sides = levels.select(*keep, "lvl", a.alias("a"), b.alias("b"))
+    left = F.when((F.col("a") % 2 == 1) & (F.col("a") < F.col("b")), F.col("a"))
+    right = F.when(((F.col("b") - 1) % 2 == 0) & (F.col("b") - 1 >= F.col("a")), F.col("b") - 1)
+    return (sides.select(*keep, "lvl", F.explode(F.array(left, right)).alias("node"))
+            .filter(F.col("node").isNotNull()))
 
 
 def board_per_tick(intervals: DataFrame, key: str, value: str, k: int, n_ticks: int,
@@ -95,11 +96,8 @@ def board_per_tick(intervals: DataFrame, key: str, value: str, k: int, n_ticks:
     of intervals and ticks times log T, never with keys times ticks.
     Output: (tick, rank, key, value).
     """
-    levels = max(1, int(n_ticks).bit_length() + 1)
     ordering = [F.col(value).desc() if order_desc else F.col(value).asc(), F.col(key).asc()]
-    nodes = (intervals.filter(F.col("lo") < F.col("hi"))
-             .select(key, value, F.explode(_node_array(F.col("lo"), F.col("hi"), levels)).alias("_seg"))
-             .select(key, value, F.col("_seg.lvl").alias("lvl"), F.col("_seg.node").alias("node")))
+    nodes = _cover_nodes(intervals.filter(F.col("lo") < F.col("hi")), [key, value])
     best = top_k_per_group(nodes, ["lvl", "node"], ordering, k, "_node_rank").drop("_node_rank")
     # Every tick under a node receives the node's k candidates.
     first = _shl(F.col("node"), F.col("lvl"))

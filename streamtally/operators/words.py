@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from streamtally.functions.text import words
 from streamtally.functions.windows import BATCH, interval_seconds, sliding, tumbling
 from streamtally.operators.ranking import board_per_tick, global_rank, top_k_per_group
+from streamtally.session import work_root
 
 TOP_WORDS = 10
 
@@ -76,19 +77,25 @@ def running_board(batch_counts: DataFrame, k: int = TOP_WORDS, interval: str = B
     """(window_end, rank, word, n): top-k words by running count at every tick.
 
     Ticks run every ``interval`` from the first to the last batch holding a
-    word; idle ticks repeat the board.
+    word; idle ticks repeat the board.  Each word's running count is a step
+    function with one interval per batch it occurs in; the batch counts are
+    checkpointed once because the tick range and the intervals both read them.
     """
     spark = batch_counts.sparkSession
-    row = batch_counts.agg(F.min("window_end"), F.max("window_end")).first()
+    work_root(spark)
+    counts = batch_counts.select("window_end", "word", "n").checkpoint(eager=True)
+    row = counts.agg(F.min("window_end"), F.max("window_end")).first()
     if row is None or row[0] is None:
         return spark.createDataFrame([], "window_end timestamp, rank int, word string, n long")
     step = interval_seconds(interval)
     first_s = int(row[0].timestamp())
     n_ticks = (int(row[1].timestamp()) - first_s) // step + 1
     tick = ((F.unix_seconds("window_end") - F.lit(first_s)) / F.lit(step)).cast("long")
-    steps = running_changelog(batch_counts).select("word", "n", tick.alias("lo"))
     w = Window.partitionBy("word").orderBy("lo")
-    intervals = steps.withColumn("hi", F.coalesce(F.lead("lo").over(w), F.lit(n_ticks).cast("long")))
+    steps = counts.select("word", "n", tick.alias("lo"))
+    intervals = steps.select(
+        "word", F.sum("n").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow)).alias("n"),
+        "lo", F.coalesce(F.lead("lo").over(w), F.lit(n_ticks).cast("long")).alias("hi"))
     board = board_per_tick(intervals, "word", "n", k, n_ticks)
     return board.select(
         F.timestamp_seconds(F.lit(first_s) + F.col("tick") * F.lit(step)).alias("window_end"),

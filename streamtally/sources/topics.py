@@ -82,12 +82,16 @@ def decode_records(records: DataFrame, keep_key: bool = False) -> DataFrame:
 def distinct_records(df: DataFrame) -> DataFrame:
     """One row per (topic, partition, offset).
 
-    Copies are exact, so which one survives does not matter.  Hashing on the
-    full record id spreads rows evenly even when one partition is hot; callers
-    project to the columns they need first so that the shuffle stays narrow.
-    On a stream this keeps every seen id in the state store.
+    Rows with the same record id are exact copies, so on a table the copies
+    are removed by a hash aggregation over the projected columns (callers
+    project first, keeping the shuffle narrow); hashing on whole rows spreads
+    them evenly even when one topic partition is hot.  On a stream the
+    record id is kept in the state store, so a copy arriving in a later
+    micro-batch is dropped too.
     """
-    return df.dropDuplicates(RECORD_ID)
+    if df.isStreaming:
+        return df.dropDuplicates(RECORD_ID)
+    return df.distinct()
 
 
 def publish(records: DataFrame, topic: str, servers: str | None = None,
