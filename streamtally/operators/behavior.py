@@ -57,6 +57,24 @@ def quarantine_behavior(records: DataFrame, dedup: bool = True) -> DataFrame:
     return distinct_records(rows) if dedup else rows
 
 
+def split_behavior(records: DataFrame) -> DataFrame:
+    """Every distinct record once, typed when valid and kept raw with a reason when not.
+
+    Columns: topic, partition, offset, ts, page_id, clicks, stay_minutes,
+    like_flag, value (decoded text, invalid records only), reason, and
+    ``status`` ('valid' or 'quarantine') for writing both outcomes of one
+    pass into one table partitioned by status.
+    """
+    p = _parsed(records)
+    valid = F.col("p.reason").isNull()
+    rows = p.select("topic", "partition", "offset", "ts",
+                    *[F.when(valid, F.col(f"p.{c}")).alias(c)
+                      for c in ("page_id", "clicks", "stay_minutes", "like_flag")],
+                    F.when(~valid, F.col("value")).alias("value"), F.col("p.reason").alias("reason"),
+                    F.when(valid, F.lit("valid")).otherwise(F.lit("quarantine")).alias("status"))
+    return distinct_records(rows)
+
+
 def classify_behavior(records: DataFrame, dedup: bool = True) -> DataFrame:
     """(topic, partition, offset, ts, reason) for every record; reason is null when valid."""
     rows = _parsed(records).select("topic", "partition", "offset", "ts",

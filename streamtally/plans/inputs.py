@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from streamtally.operators.behavior import classify_behavior, parse_behavior, scored_messages
-from streamtally.sources.catalog import read_table
+from streamtally.sources.catalog import read_table, spread
 from streamtally.sources.lines import as_lines
 from streamtally.sources.topics import decode_records, distinct_records
 
@@ -18,11 +18,11 @@ SEED = "initial_totals"
 
 
 def behavior_records(spark: SparkSession, folder: str) -> DataFrame:
-    return read_table(spark, folder, BEHAVIOR)
+    return spread(read_table(spark, folder, BEHAVIOR))
 
 
 def word_records(spark: SparkSession, folder: str) -> DataFrame:
-    return read_table(spark, folder, WORDS)
+    return spread(read_table(spark, folder, WORDS))
 
 
 def seed_totals(spark: SparkSession, folder: str) -> DataFrame:

@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 
 from streamtally.functions.windows import hour_end, tumbling
 from streamtally.operators import approx, popularity
-from streamtally.operators.behavior import (encode_behavior, parse_behavior, quarantine_behavior,
-                                            score_behavior)
+from streamtally.operators.behavior import (PARSED_COLUMNS, encode_behavior, score_behavior,
+                                            split_behavior)
 from streamtally.plans import inputs
 from streamtally.session import new_job_dir
 from streamtally.sources.topics import RECORD_ID, decode_records, distinct_records, publish
@@ -20,20 +20,27 @@ CLEAN_TOPIC = "page-activity-clean"
 AS_OF = dt.datetime(2026, 5, 4, 12, 0, 0, tzinfo=dt.timezone.utc)
 
 
+def land_behavior(spark: SparkSession, folder: str, out: str) -> str:
+    """One pass over the behavior topic: valid rows and quarantined records into one table.
+
+    The table at ``out`` is partitioned by status ('valid', 'quarantine'), so
+    nothing is parsed twice and invalid records are kept, never dropped.
+    """
+    split_behavior(inputs.behavior_records(spark, folder)).write.partitionBy("status").parquet(out)
+    return out
+
+
 def behavior_parse(spark: SparkSession, folder: str) -> DataFrame:
-    """Typed rows of every valid distinct message, written to a table; invalid ones are set aside."""
-    out = new_job_dir(spark, "behavior_parse")
-    records = inputs.behavior_records(spark, folder)
-    quarantine_behavior(records).write.parquet(os.path.join(out, "quarantine"))
-    parse_behavior(records).write.parquet(os.path.join(out, "behavior"))
-    return spark.read.parquet(os.path.join(out, "behavior"))
+    """Typed rows of every valid distinct message, landed in a table beside the quarantine."""
+    out = land_behavior(spark, folder, os.path.join(new_job_dir(spark, "behavior_parse"), "landed"))
+    return spark.read.parquet(os.path.join(out, "status=valid")).select(*PARSED_COLUMNS)
 
 
 def behavior_quarantine(spark: SparkSession, folder: str) -> DataFrame:
-    """Every distinct record that does not parse, with its text and reason, written to a table."""
-    out = os.path.join(new_job_dir(spark, "behavior_quarantine"), "quarantine")
-    quarantine_behavior(inputs.behavior_records(spark, folder)).write.parquet(out)
-    return spark.read.parquet(out)
+    """Every distinct record that does not parse, with its text and reason, landed in a table."""
+    out = land_behavior(spark, folder, os.path.join(new_job_dir(spark, "behavior_quarantine"), "landed"))
+    return spark.read.parquet(os.path.join(out, "status=quarantine")).select(
+        "topic", "partition", "offset", "ts", "value", "reason")
 
 
 def behavior_encode(spark: SparkSession, folder: str) -> DataFrame:
@@ -58,6 +65,24 @@ def behavior_republish(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(os.path.join(topics, CLEAN_TOPIC)).select("topic", "key", "value")
 
 
+def behavior_generate(spark: SparkSession, folder: str, seed: int = 42) -> DataFrame:
+    """A synthetic message for every distinct behavior record id, as canonical wire text.
+
+    Load-test input that grows with the topic: fields are drawn from the
+    producer's ranges by hashing the seed with the record id, and encoded
+    in the four-field format the parser reads back.
+    """
+    from streamtally.operators.generate import synthetic_behavior
+    from streamtally.functions.behavior import encode
+    ids = distinct_records(inputs.behavior_records(spark, folder).select(*RECORD_ID)).select(
+        F.concat_ws(":", *RECORD_ID).alias("record"))
+    rows = synthetic_behavior(ids, "record", seed)
+    return rows.select("id", "page_id", "clicks", "stay_minutes", "like_flag",
+                       encode(F.col("page_id"), F.col("clicks").cast("float"),
+                              F.col("stay_minutes").cast("float"), F.col("like_flag").cast("float"))
+                       .alias("value"))
+
+
 def popularity_score(spark: SparkSession, folder: str) -> DataFrame:
     return inputs.scored(spark, folder).select("topic", "partition", "offset", "page_id", "score")
 

@@ -133,6 +133,14 @@ def page_popularity_leaderboard(spark: SparkSession, folder: str) -> DataFrame:
     return jobs.page_leaderboard(spark, out)
 
 
+def live_page_leaderboard(spark: SparkSession, folder: str) -> DataFrame:
+    """The seeded top five printed after every micro-batch, as (epoch, rank, page_id, score)."""
+    out, ckpt = _dirs(spark, "live_page_leaderboard")
+    _run(jobs.live_leaderboard(_topic(spark, folder, inputs.BEHAVIOR), inputs.seed_totals(spark, folder),
+                               out, ckpt))
+    return read_epochs(spark, os.path.join(out, "boards"), "rank int, page_id string, score double")
+
+
 def popularity_running(spark: SparkSession, folder: str) -> DataFrame:
     out = _page_sums(spark, folder, "popularity_running", seeded=False)
     return popularity.running_changelog(jobs.read_page_batch_sums(spark, out))

@@ -220,6 +220,31 @@ def read_page_totals(spark: SparkSession, out: str) -> DataFrame:
     return spark.read.parquet(os.path.join(versions, f"v={latest_version(spark, versions)}"))
 
 
+def live_leaderboard(records: DataFrame, seed: DataFrame | None, out: str, checkpoint: str,
+                     k: int = popularity.BOARD_SIZE, trigger: dict | None = None) -> StreamingQuery:
+    """Print and keep the seeded top-k pages after every micro-batch, as a live board.
+
+    Running totals per page live in the checkpoint state (complete mode: the
+    state is re-emitted whole each micro-batch, one row per page); each
+    micro-batch adds the seed, ranks, prints the k best and writes them with
+    the batch id to ``out/boards``.  Totals can fall, so the full totals,
+    not only the last board, are ranked each time.
+    """
+    parsed = parse_lines(distinct_topic_records(records))
+    totals = scored_lines(parsed).groupBy("page_id").agg(F.sum("score").alias("score"))
+    boards = os.path.join(out, "boards")
+
+    def publish_board(batch: DataFrame, epoch_id: int) -> None:
+        current = popularity.seeded_totals(batch, seed) if seed is not None else batch
+        board = popularity.top_pages(current, k).persist()
+        write_epoch(board, boards, epoch_id)
+        board.orderBy("rank").show(k, truncate=False)
+        board.unpersist()
+
+    return _start(totals.writeStream.outputMode("complete").foreachBatch(publish_board),
+                  checkpoint, trigger)
+
+
 def page_leaderboard(spark: SparkSession, out: str, k: int = popularity.BOARD_SIZE) -> DataFrame:
     """The seeded top-k board at every tick, from a ``page_batch_sums`` job's tables."""
     return popularity.leaderboard_per_tick(read_page_batch_sums(spark, out), read_seed(spark, out), k)
