@@ -62,7 +62,8 @@ def _prune(summary: pd.Series, counters: int) -> pd.Series:
     """Keep the counters largest counts minus the next largest one (a Misra-Gries summary)."""
     if len(summary) <= counters:
         return summary
-    ordered = summary.sort_values(ascending=False)
+    # Ties are broken by word so that a retried task builds the same summary.
+    ordered = summary.sort_index().sort_values(ascending=False, kind="stable")
     cut = ordered.iloc[counters]
     kept = ordered.iloc[:counters] - cut
     return kept[kept > 0]

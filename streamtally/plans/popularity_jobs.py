@@ -195,12 +195,14 @@ def behavior_hourly_export(spark: SparkSession, folder: str, out: str | None = N
 
     Dynamic partition overwrite rewrites exactly the (date, hour) partitions
     present in this run's output, so a rerun over the same input leaves the
-    same rows and other hours untouched.
+    same rows and other hours untouched.  Range partitioning on (date, hour,
+    record id) gives each hour a few large files, and a hot hour is still
+    split over several tasks.
     """
     out = out or os.path.join(new_job_dir(spark, "behavior_hourly_export"), "behavior")
     rows = inputs.behavior(spark, folder).withColumn("date", F.to_date("ts")).withColumn(
         "hour", F.hour("ts"))
-    (rows.write.mode("overwrite")
+    (rows.repartitionByRange("date", "hour", *RECORD_ID).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy("date", "hour").parquet(out))
     back = spark.read.parquet(out)
     return back.select(*[c for c in rows.columns if c not in ("date", "hour")],
