@@ -8,13 +8,16 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from streamtally.functions.behavior import encode
 from streamtally.functions.windows import hour_end, tumbling
 from streamtally.operators import approx, popularity
+from streamtally.operators.feeds import malformed_summary
+from streamtally.operators.generate import synthetic_behavior
 from streamtally.operators.behavior import (PARSED_COLUMNS, encode_behavior, score_behavior,
                                             split_behavior)
 from streamtally.plans import inputs
 from streamtally.session import new_job_dir
-from streamtally.sources.topics import RECORD_ID, decode_records, distinct_records, publish
+from streamtally.sources.topics import RECORD_ID, distinct_records, publish
 
 CLEAN_TOPIC = "page-activity-clean"
 AS_OF = dt.datetime(2026, 5, 4, 12, 0, 0, tzinfo=dt.timezone.utc)
@@ -72,8 +75,6 @@ def behavior_generate(spark: SparkSession, folder: str, seed: int = 42) -> DataF
     producer's ranges by hashing the seed with the record id, and encoded
     in the four-field format the parser reads back.
     """
-    from streamtally.operators.generate import synthetic_behavior
-    from streamtally.functions.behavior import encode
     ids = distinct_records(inputs.behavior_records(spark, folder).select(*RECORD_ID)).select(
         F.concat_ws(":", *RECORD_ID).alias("record"))
     rows = synthetic_behavior(ids, "record", seed)
@@ -179,7 +180,6 @@ def new_pages_per_hour(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def malformed_message_summary(spark: SparkSession, folder: str) -> DataFrame:
-    from streamtally.operators.feeds import malformed_summary
     return malformed_summary(inputs.classified(spark, folder))
 
 

@@ -20,7 +20,7 @@ from streamtally.operators.state import sum_fold
 from streamtally.operators.behavior import parse_lines, scored_lines
 from streamtally.plans import inputs
 from streamtally.session import new_job_dir
-from streamtally.sources.lines import line_table_stream
+from streamtally.sources.lines import as_lines, line_table_stream
 from streamtally.sources.topics import recorded_topic_stream
 from streamtally.streaming import jobs
 from streamtally.streaming.sinks import read_epochs, write_epoch
@@ -68,7 +68,6 @@ def _topic_texts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _socket_texts(spark: SparkSession, folder: str) -> DataFrame:
-    from streamtally.sources.lines import as_lines
     return as_lines(line_table_stream(spark, folder, inputs.SOCKET))
 
 
@@ -110,7 +109,7 @@ def console_preview(spark: SparkSession, folder: str) -> DataFrame:
 def kafka_running_word_count(spark: SparkSession, folder: str) -> DataFrame:
     """Running count per word after each batch it occurs in; batch counts live in the checkpoint."""
     out = _counts(spark, "kafka_running_word_count", _topic_texts(spark, folder))
-    return words.running_changelog(jobs.read_word_counts(spark, out))
+    return jobs.word_changelog(spark, out)
 
 
 def kafka_sliding_word_count_watermarked(spark: SparkSession, folder: str) -> DataFrame:

@@ -100,6 +100,17 @@ def word_counts(texts: DataFrame, out: str, checkpoint: str, length: str = BATCH
                   checkpoint, trigger)
 
 
+def save_table(df: DataFrame, path: str) -> DataFrame:
+    """Write a derived result (a changelog, a board) as a table and return the table read back."""
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
+def word_changelog(spark: SparkSession, out: str) -> DataFrame:
+    """Running count after each batch a word occurs in, written to ``out/changelog``."""
+    return save_table(words.running_changelog(read_word_counts(spark, out)), os.path.join(out, "changelog"))
+
+
 def read_word_counts(spark: SparkSession, out: str) -> DataFrame:
     """Current (window_end, word, n) of a word-count job's table."""
     rows = read_epochs(spark, os.path.join(out, "counts"), "window_end timestamp, word string, n long")
@@ -246,5 +257,6 @@ def live_leaderboard(records: DataFrame, seed: DataFrame | None, out: str, check
 
 
 def page_leaderboard(spark: SparkSession, out: str, k: int = popularity.BOARD_SIZE) -> DataFrame:
-    """The seeded top-k board at every tick, from a ``page_batch_sums`` job's tables."""
-    return popularity.leaderboard_per_tick(read_page_batch_sums(spark, out), read_seed(spark, out), k)
+    """The seeded top-k board at every tick from a ``page_batch_sums`` job, written to ``out/board``."""
+    board = popularity.leaderboard_per_tick(read_page_batch_sums(spark, out), read_seed(spark, out), k)
+    return save_table(board, os.path.join(out, "board"))
