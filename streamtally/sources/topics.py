@@ -48,7 +48,16 @@ def kafka_subscribe(spark: SparkSession, servers: str, topics: str | list[str],
         if key.removeprefix("kafka.") in _KAFKA_MANAGED:
             raise ValueError(f"option {key} is managed by the Kafka source")
         reader = reader.option(key, value)
-    return reader.load()
+    try:
+        return reader.load()
+    except Exception as err:
+        if "kafka" in str(err).lower() and "data source" in str(err).lower():
+            raise RuntimeError(KAFKA_MISSING) from err
+        raise
+
+
+KAFKA_MISSING = ("the Kafka connector is not on the classpath; start Spark with "
+                 "--packages org.apache.spark:spark-sql-kafka-0-10_2.13:<spark version>")
 
 
 def recorded_topic_stream(spark: SparkSession, folder: str, table: str,
@@ -105,8 +114,13 @@ def publish(records: DataFrame, topic: str, servers: str | None = None,
     out = records.select(F.lit(topic).alias("topic"), F.col("key").cast("binary"),
                          F.col("value").cast("binary"))
     if servers:
-        (out.write.format("kafka").option("kafka.bootstrap.servers", servers)
-         .option("topic", topic).save())
+        try:
+            (out.write.format("kafka").option("kafka.bootstrap.servers", servers)
+             .option("topic", topic).save())
+        except Exception as err:
+            if "kafka" in str(err).lower() and "data source" in str(err).lower():
+                raise RuntimeError(KAFKA_MISSING) from err
+            raise
     elif folder:
         out.write.mode("append").parquet(os.path.join(folder, topic))
     else:
