@@ -15,15 +15,3 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read table ``name`` of ``folder``; column pruning and filters reach the scan."""
     return spark.read.parquet(table_path(folder, name))
 
-
-def spread(df: DataFrame) -> DataFrame:
-    """Spread a scan over all task slots when it has fewer splits than slots.
-
-    A file written as one large row group cannot be split, so its scan is a
-    single task; the per-row parsing after it would then run on one core.
-    Large inputs have many splits and are left as they are.
-    """
-    slots = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < slots:
-        return df.repartition(slots)
-    return df
