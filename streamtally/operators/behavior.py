@@ -35,13 +35,23 @@ def invalid_lines(parsed: DataFrame) -> DataFrame:
             .select("topic", "partition", "offset", "ts", "value", F.col("p.reason").alias("reason")))
 
 
-def parse_behavior(records: DataFrame, dedup: bool = True) -> DataFrame:
+def parse_behavior(records: DataFrame, dedup: bool = True, on_error: str = "set_aside") -> DataFrame:
     """Valid behavior messages as typed rows, one per distinct record.
 
     Parsing and filtering run before the dedup shuffle, so only the typed
-    fields (not the raw, possibly long values) cross the network.
+    fields (not the raw, possibly long values) cross the network.  Invalid
+    records are left out (``quarantine_behavior`` keeps them); with
+    ``on_error="fail"`` the first invalid record fails the job instead.  The
+    check sits in a filter, so column pruning cannot skip it.
     """
-    rows = (_parsed(records).filter(F.col("p.reason").isNull())
+    parsed = _parsed(records)
+    if on_error == "fail":
+        parsed = parsed.filter(F.when(F.col("p.reason").isNull(), F.lit(True)).otherwise(
+            F.raise_error(F.concat(F.lit("invalid behavior message ("), F.col("p.reason"),
+                                   F.lit(") at offset "), F.col("offset").cast("string")))))
+    elif on_error != "set_aside":
+        raise ValueError("on_error must be 'set_aside' or 'fail'")
+    rows = (parsed.filter(F.col("p.reason").isNull())
             .select("topic", "partition", "offset", "ts", "p.page_id", "p.clicks",
                     "p.stay_minutes", "p.like_flag"))
     return distinct_records(rows) if dedup else rows

@@ -121,3 +121,12 @@ def test_integral_values_have_no_fraction(spark):
     got = [r.value for r in encode_behavior(parse_behavior(recs)).orderBy("offset").collect()]
     assert got[0] == "p|3|2.5|-1"
     assert got[1].startswith("p|100|") and got[1].endswith("|0")
+
+
+def test_strict_parsing_fails_on_invalid_message(spark):
+    import pytest
+    ok = _records(spark, ["page1|1|1|1", "page2|2|2|0"])
+    assert parse_behavior(ok, on_error="fail").count() == 2
+    bad = _records(spark, ["page1|1|1|1", "a|1"])
+    with pytest.raises(Exception, match="invalid behavior message"):
+        parse_behavior(bad, on_error="fail").select("offset").collect()
