@@ -1,30 +1,27 @@
-"""Existence checks and marker files on any Hadoop-supported store (local, HDFS, object stores)."""
+"""Table existence and small commit logs, through the DataFrame reader and writer only."""
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
-def _fs_path(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
+def read_if_present(spark: SparkSession, path: str) -> DataFrame | None:
+    """The Parquet table at ``path``, or None when nothing has been committed there."""
+    try:
+        df = spark.read.parquet(path)
+        df.schema
+        return df
+    except AnalysisException:
+        return None
 
 
-def exists(spark: SparkSession, path: str) -> bool:
-    fs, p = _fs_path(spark, path)
-    return bool(fs.exists(p))
+def log_commit(spark: SparkSession, log: str, version: int) -> None:
+    """Record that ``version`` is complete; recording it twice is harmless."""
+    spark.createDataFrame([(version,)], "version long").write.mode("append").parquet(log)
 
 
-def names(spark: SparkSession, path: str) -> list[str]:
-    """Names of the entries directly under ``path`` (empty when it does not exist)."""
-    fs, p = _fs_path(spark, path)
-    if not fs.exists(p):
-        return []
-    return [status.getPath().getName() for status in fs.listStatus(p)]
-
-
-def touch(spark: SparkSession, path: str) -> None:
-    """Create an empty marker file, replacing one left by an earlier attempt."""
-    fs, p = _fs_path(spark, path)
-    fs.create(p, True).close()
+def last_commit(spark: SparkSession, log: str) -> int | None:
+    table = read_if_present(spark, log)
+    return None if table is None else table.agg(F.max("version")).first()[0]

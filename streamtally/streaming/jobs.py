@@ -140,11 +140,10 @@ def watermarked_sliding_counts(texts: DataFrame, out: str, checkpoint: str, dela
                   checkpoint, trigger)
 
 
-def _seed_once(spark: SparkSession, seed: DataFrame | None, out: str, checkpoint: str) -> None:
-    """Write the seed totals the first time a job starts (no checkpoint yet), never again."""
+def _seed_once(spark: SparkSession, seed: DataFrame | None, out: str) -> None:
+    """Write the seed totals when the job first starts; a restart finds them and leaves them."""
     seed_path = os.path.join(out, "seed")
-    started = paths.exists(spark, os.path.join(checkpoint, "commits"))
-    if seed is not None and not started:
+    if seed is not None and paths.read_if_present(spark, seed_path) is None:
         seed.select("page_id", F.col("score").cast("double")).write.mode("overwrite").parquet(seed_path)
 
 
@@ -157,11 +156,11 @@ def page_batch_sums(records: DataFrame, seed: DataFrame | None, out: str, checkp
     message counts in its checkpoint state and writes changed keys to
     ``out/sums`` each micro-batch; the other appends every invalid record,
     with its reason, to ``out/quarantine``.  The seed totals are written to
-    ``out/seed`` only when the job starts without a checkpoint, so a restart
-    never applies them twice.
+    ``out/seed`` when the job first starts, together with its checkpoint; a
+    restart finds them and never applies them twice.
     """
     spark = records.sparkSession
-    _seed_once(spark, seed, out, os.path.join(checkpoint, "sums"))
+    _seed_once(spark, seed, out)
     parsed = parse_lines(distinct_topic_records(records, redelivery_horizon))
     sums = (scored_lines(parsed).groupBy(tumbling(F.col("ts"), interval).alias("w"), "page_id")
             .agg(F.count(F.lit(1)).alias("messages"), F.sum("score").alias("score"))
@@ -183,8 +182,7 @@ def read_page_batch_sums(spark: SparkSession, out: str) -> DataFrame:
 
 
 def read_seed(spark: SparkSession, out: str) -> DataFrame | None:
-    path = os.path.join(out, "seed")
-    return spark.read.parquet(path) if paths.exists(spark, path) else None
+    return paths.read_if_present(spark, os.path.join(out, "seed"))
 
 
 def merge_page_totals(records: DataFrame, seed: DataFrame, out: str, checkpoint: str,
@@ -192,17 +190,19 @@ def merge_page_totals(records: DataFrame, seed: DataFrame, out: str, checkpoint:
     """Maintain a page totals table (page_id, score, updated_at) by merging every micro-batch.
 
     The table is versioned: version 0 is the seed, and micro-batch e writes
-    version e + 1 from version e and the batch's page sums.  A retried batch
-    rewrites its own version from the same inputs, so a replay changes
-    nothing; readers take the newest committed version.
+    version e + 1 from version e and the batch's page sums, then records it in
+    a commit log.  A retried batch rewrites its own version from the same
+    inputs, so a replay changes nothing; readers take the newest committed
+    version.
     """
     spark = records.sparkSession
     versions = os.path.join(out, "totals")
-    if latest_version(spark, versions) is None:
+    log = os.path.join(out, "commits")
+    if paths.last_commit(spark, log) is None:
         (seed.select("page_id", F.col("score").cast("double"),
                      F.lit(None).cast("timestamp").alias("updated_at"))
          .write.mode("overwrite").parquet(os.path.join(versions, "v=0")))
-        paths.touch(spark, os.path.join(versions, "_committed_0"))
+        paths.log_commit(spark, log, 0)
     rows = distinct_topic_records(records)
 
     def merge(batch: DataFrame, epoch_id: int) -> None:
@@ -216,19 +216,15 @@ def merge_page_totals(records: DataFrame, seed: DataFrame, out: str, checkpoint:
                           (F.coalesce("score", F.lit(0.0)) + F.coalesce("d_score", F.lit(0.0))).alias("score"),
                           F.greatest("updated_at", "d_at").alias("updated_at")))
         merged.write.mode("overwrite").parquet(os.path.join(versions, f"v={epoch_id + 1}"))
-        paths.touch(spark, os.path.join(versions, f"_committed_{epoch_id + 1}"))
+        paths.log_commit(spark, log, epoch_id + 1)
 
     return _start(rows.writeStream.foreachBatch(merge), checkpoint, trigger)
 
 
-def latest_version(spark: SparkSession, versions: str) -> int | None:
-    done = [int(n.rsplit("_", 1)[1]) for n in paths.names(spark, versions) if n.startswith("_committed_")]
-    return max(done) if done else None
-
-
 def read_page_totals(spark: SparkSession, out: str) -> DataFrame:
-    versions = os.path.join(out, "totals")
-    return spark.read.parquet(os.path.join(versions, f"v={latest_version(spark, versions)}"))
+    """The newest committed version of a ``merge_page_totals`` table."""
+    version = paths.last_commit(spark, os.path.join(out, "commits"))
+    return spark.read.parquet(os.path.join(out, "totals", f"v={version}"))
 
 
 def live_leaderboard(records: DataFrame, seed: DataFrame | None, out: str, checkpoint: str,

@@ -25,12 +25,13 @@ def write_epoch(batch: DataFrame, path: str, epoch_id: int) -> None:
 
 
 def read_epochs(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:
-    """All rows of an epoch table, with their ``epoch`` column."""
-    if not any(name.startswith("epoch=") for name in paths.names(spark, path)):
+    """All rows of an epoch table, with their ``epoch`` column (empty when none was written)."""
+    table = paths.read_if_present(spark, path)
+    if table is None:
         if schema is None:
             raise FileNotFoundError(path)
         return spark.createDataFrame([], f"{schema}, epoch long")
-    return spark.read.parquet(path)
+    return table
 
 
 def latest_per_key(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
