@@ -8,11 +8,12 @@ more shuffle than any other.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from streamtally.functions.windows import BATCH, interval_seconds, sliding, tumbling
 from streamtally.operators.ranking import board_per_tick, global_rank, top_k, top_k_per_group
+from streamtally.operators.running import running_steps
 from streamtally.session import work_root
 
 BOARD_SIZE = 5
@@ -73,19 +74,12 @@ def sliding_scores(scored: DataFrame, length: str = "10 seconds", step: str = "5
 def running_changelog(batch_sums: DataFrame, seed: DataFrame | None = None) -> DataFrame:
     """(window_end, page_id, score): running total after each batch with messages for the page.
 
-    A seed row, if any, sorts before every batch of its page and is summed
-    into the running total but emits no row of its own.  The window is per
-    page over already aggregated batches, so no page is larger than its
-    number of active batches.
+    The seed total, if any, starts the page's running total.  Work per task is
+    bounded by one page-day of batches (see ``running_steps``).
     """
     rows = batch_sums.select("window_end", "page_id", "score")
-    if seed is not None:
-        rows = rows.unionByName(seed.select(F.lit(None).cast("timestamp").alias("window_end"),
-                                            "page_id", F.col("score").cast("double")))
-    w = (Window.partitionBy("page_id").orderBy(F.col("window_end").asc_nulls_first())
-         .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    return (rows.withColumn("score", F.sum("score").over(w))
-            .filter(F.col("window_end").isNotNull()))
+    steps = running_steps(rows, "page_id", "window_end", "score", seed)
+    return steps.select("window_end", "page_id", F.col("running").alias("score"))
 
 
 def tick_bounds(batch_sums: DataFrame) -> tuple | None:
@@ -101,9 +95,9 @@ def leaderboard_per_tick(batch_sums: DataFrame, seed: DataFrame | None = None,
     Ticks run every ``interval`` from the first to the last batch with a
     message; a page's total at tick t covers the batches ending at or before
     t, so idle ticks repeat the board.  Each page's running total is a step
-    function: one interval per change (the seed holds until the first), all
-    from one window per page.  ``board_per_tick`` then ranks the intervals
-    live at each tick.  The batch sums are checkpointed once because both the
+    function: one interval per change (the seed holds until the first),
+    from ``running_steps``.  ``board_per_tick`` then ranks the intervals live
+    at each tick.  The batch sums are checkpointed once because both the
     tick range and the intervals read them.
     """
     spark = batch_sums.sparkSession
@@ -115,16 +109,20 @@ def leaderboard_per_tick(batch_sums: DataFrame, seed: DataFrame | None = None,
     step = interval_seconds(interval)
     first_s = int(bounds[0].timestamp())
     n_ticks = (int(bounds[1].timestamp()) - first_s) // step + 1
-    tick = ((F.unix_seconds("window_end") - F.lit(first_s)) / F.lit(step)).cast("long")
-    steps = sums.select("page_id", "score", tick.alias("lo"))
+    steps = running_steps(sums, "page_id", "window_end", "score", seed)
+
+    def tick_of(ts: Column) -> Column:
+        return ((F.unix_seconds(ts) - F.lit(first_s)) / F.lit(step)).cast("long")
+
+    intervals = steps.select("page_id", F.col("running").alias("score"), tick_of(F.col("window_end")).alias("lo"),
+                             F.coalesce(tick_of(F.col("next_order")), F.lit(n_ticks).cast("long")).alias("hi"))
     if seed is not None:
-        steps = steps.unionByName(seed.select("page_id", F.col("score").cast("double"),
-                                              F.lit(-1).cast("long").alias("lo")))
-    w = Window.partitionBy("page_id").orderBy("lo")
-    running = F.sum("score").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    intervals = steps.select(
-        "page_id", running.alias("score"), F.greatest("lo", F.lit(0).cast("long")).alias("lo"),
-        F.coalesce(F.lead("lo").over(w), F.lit(n_ticks).cast("long")).alias("hi"))
+        # The seed holds from before the first tick until the page's first change.
+        first_change = sums.groupBy("page_id").agg(F.min("window_end").alias("first"))
+        seed_rows = (seed.join(first_change, "page_id", "left")
+                     .select("page_id", F.col("score").cast("double"), F.lit(0).cast("long").alias("lo"),
+                             F.coalesce(tick_of(F.col("first")), F.lit(n_ticks).cast("long")).alias("hi")))
+        intervals = intervals.unionByName(seed_rows)
     board = board_per_tick(intervals, "page_id", "score", k, n_ticks)
     return board.select(
         F.timestamp_seconds(F.lit(first_s) + F.col("tick") * F.lit(step)).alias("window_end"),

@@ -7,12 +7,13 @@ frequent word costs no more shuffle than a rare one.  Text inputs are
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from streamtally.functions.text import words
 from streamtally.functions.windows import BATCH, interval_seconds, sliding, tumbling
 from streamtally.operators.ranking import board_per_tick, global_rank, top_k_per_group
+from streamtally.operators.running import running_steps
 from streamtally.session import work_root
 
 TOP_WORDS = 10
@@ -54,12 +55,11 @@ def totals(texts: DataFrame) -> DataFrame:
 def running_changelog(batch_counts: DataFrame) -> DataFrame:
     """(window_end, word, n): running count after each batch in which the word occurs.
 
-    A window per word over its already counted batches; n never falls and the
-    latest row per word is its total.
+    n never falls and the latest row per word is its total.  Work per task is
+    bounded by one word-day of batches (see ``running_steps``).
     """
-    w = (Window.partitionBy("word").orderBy("window_end")
-         .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    return batch_counts.select("window_end", "word", F.sum("n").over(w).alias("n"))
+    steps = running_steps(batch_counts.select("window_end", "word", "n"), "word", "window_end", "n")
+    return steps.select("window_end", "word", F.col("running").alias("n"))
 
 
 def ranking(word_totals: DataFrame) -> DataFrame:
@@ -90,12 +90,13 @@ def running_board(batch_counts: DataFrame, k: int = TOP_WORDS, interval: str = B
     step = interval_seconds(interval)
     first_s = int(row[0].timestamp())
     n_ticks = (int(row[1].timestamp()) - first_s) // step + 1
-    tick = ((F.unix_seconds("window_end") - F.lit(first_s)) / F.lit(step)).cast("long")
-    w = Window.partitionBy("word").orderBy("lo")
-    steps = counts.select("word", "n", tick.alias("lo"))
-    intervals = steps.select(
-        "word", F.sum("n").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow)).alias("n"),
-        "lo", F.coalesce(F.lead("lo").over(w), F.lit(n_ticks).cast("long")).alias("hi"))
+
+    def tick_of(ts: Column) -> Column:
+        return ((F.unix_seconds(ts) - F.lit(first_s)) / F.lit(step)).cast("long")
+
+    steps = running_steps(counts, "word", "window_end", "n")
+    intervals = steps.select("word", F.col("running").alias("n"), tick_of(F.col("window_end")).alias("lo"),
+                             F.coalesce(tick_of(F.col("next_order")), F.lit(n_ticks).cast("long")).alias("hi"))
     board = board_per_tick(intervals, "word", "n", k, n_ticks)
     return board.select(
         F.timestamp_seconds(F.lit(first_s) + F.col("tick") * F.lit(step)).alias("window_end"),

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from streamtally.operators import popularity, words
+from streamtally.operators import popularity
 from streamtally.operators.state import keyed_state_fold as fold_by_key
 from streamtally.operators.state import sum_fold
 from streamtally.operators.behavior import parse_lines, scored_lines
