@@ -19,8 +19,6 @@ DEFAULT_CONF = {
     # it off the JVM heap and is required by transformWithStateInPandas.
     "spark.sql.streaming.stateStore.providerClass":
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
-    # Each micro-batch uploads only its state changes instead of a full snapshot.
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
 
