@@ -118,9 +118,10 @@ def read_word_counts(spark: SparkSession, out: str) -> DataFrame:
 
 
 def read_preview(spark: SparkSession, out: str) -> DataFrame:
-    """Rows printed by a word-count job, latest print per window and word."""
+    """Rows a word-count job printed: for each window, those of the last micro-batch that showed it."""
     rows = read_epochs(spark, os.path.join(out, "preview"), "window_end timestamp, word string, n long")
-    return latest_per_key(rows, ["window_end", "word"])
+    last = rows.groupBy("window_end").agg(F.max("epoch").alias("epoch"))
+    return rows.join(last, ["window_end", "epoch"]).select("window_end", "word", "n")
 
 
 def watermarked_sliding_counts(texts: DataFrame, out: str, checkpoint: str, delay: str = "1 minute",

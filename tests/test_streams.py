@@ -126,3 +126,16 @@ def test_ingest_restart_adds_nothing(spark, small_dir):
     assert ingested.count() == ingested.select("topic", "partition", "offset").distinct().count()
     assert ingested.count() == spark.read.parquet(os.path.join(small_dir, "word_records.parquet")).select(
         "topic", "partition", "offset").distinct().count()
+
+
+def test_ingest_with_redelivery_horizon_matches_exact(spark, small_dir):
+    work = tempfile.mkdtemp(prefix="ingest-horizon-")
+    exact, bounded = os.path.join(work, "exact"), os.path.join(work, "bounded")
+    jobs.ingest_topic(recorded_topic_stream(spark, small_dir, "behavior_records"), exact,
+                      os.path.join(work, "c1")).awaitTermination()
+    jobs.ingest_topic(recorded_topic_stream(spark, small_dir, "behavior_records"), bounded,
+                      os.path.join(work, "c2"), redelivery_horizon="3 hours").awaitTermination()
+    a = spark.read.parquet(exact)
+    b = spark.read.parquet(bounded)
+    assert a.count() == b.count()
+    assert a.exceptAll(b).count() == 0
