@@ -29,11 +29,8 @@ from streamtally.streaming.sinks import latest_per_key, preview, read_epochs, wr
 AVAILABLE_NOW = {"availableNow": True}
 
 
-def _start(writer, checkpoint: str, trigger: dict | None, name: str | None = None) -> StreamingQuery:
-    writer = writer.option("checkpointLocation", checkpoint).trigger(**(trigger or AVAILABLE_NOW))
-    if name:
-        writer = writer.queryName(name)
-    return writer.start()
+def _start(writer, checkpoint: str, trigger: dict | None) -> StreamingQuery:
+    return writer.option("checkpointLocation", checkpoint).trigger(**(trigger or AVAILABLE_NOW)).start()
 
 
 def distinct_topic_records(records: DataFrame, redelivery_horizon: str | None = None) -> DataFrame:
@@ -191,10 +188,10 @@ def merge_page_totals(records: DataFrame, seed: DataFrame, out: str, checkpoint:
     """Maintain a page totals table (page_id, score, updated_at) by merging every micro-batch.
 
     The table is versioned: version 0 is the seed, and micro-batch e writes
-    version e + 1 from version e and the batch's page sums, then records it in
-    a commit log.  A retried batch rewrites its own version from the same
-    inputs, so a replay changes nothing; readers take the newest committed
-    version.
+    version e + 1 from the newest version up to e and the batch's page sums,
+    then records it in a commit log.  A retried batch rewrites its own
+    version from the same inputs, so a replay changes nothing; readers take
+    the newest committed version.
     """
     spark = records.sparkSession
     versions = os.path.join(out, "totals")
@@ -211,7 +208,10 @@ def merge_page_totals(records: DataFrame, seed: DataFrame, out: str, checkpoint:
         delta = (scored.groupBy("page_id")
                  .agg(F.sum("score").alias("d_score"),
                       F.max(tumbling(F.col("ts"), interval).end).alias("d_at")))
-        base = spark.read.parquet(os.path.join(versions, f"v={epoch_id}"))
+        # Base on the newest version committed before this batch, also when an
+        # earlier attempt of this same batch already committed its own.
+        base_version = paths.last_commit(spark, log, at_most=epoch_id)
+        base = spark.read.parquet(os.path.join(versions, f"v={base_version}"))
         merged = (base.join(delta, "page_id", "full_outer")
                   .select("page_id",
                           (F.coalesce("score", F.lit(0.0)) + F.coalesce("d_score", F.lit(0.0))).alias("score"),

@@ -139,3 +139,22 @@ def test_ingest_with_redelivery_horizon_matches_exact(spark, small_dir):
     b = spark.read.parquet(bounded)
     assert a.count() == b.count()
     assert a.exceptAll(b).count() == 0
+
+
+def test_totals_merge_replay_of_a_batch_changes_nothing(spark, small_dir):
+    work = tempfile.mkdtemp(prefix="merge-replay-")
+    out, ckpt = os.path.join(work, "out"), os.path.join(work, "ckpt")
+    seed = spark.read.parquet(os.path.join(small_dir, "initial_totals.parquet"))
+    jobs.merge_page_totals(recorded_topic_stream(spark, small_dir, "behavior_records"), seed, out,
+                           ckpt).awaitTermination()
+    first = jobs.read_page_totals(spark, out).toPandas()
+    # Forget that the last micro-batch committed, as after a crash before its commit was
+    # recorded; the restart replays it on top of the version it started from.
+    last = max(int(n) for n in os.listdir(os.path.join(ckpt, "commits")) if n.isdigit())
+    os.remove(os.path.join(ckpt, "commits", str(last)))
+    crc = os.path.join(ckpt, "commits", f".{last}.crc")
+    if os.path.exists(crc):
+        os.remove(crc)
+    jobs.merge_page_totals(recorded_topic_stream(spark, small_dir, "behavior_records"), seed, out,
+                           ckpt).awaitTermination()
+    assert_same_rows(jobs.read_page_totals(spark, out).toPandas(), first)
