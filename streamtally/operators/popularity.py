@@ -139,23 +139,23 @@ def board_as_of(scored: DataFrame, at, seed: DataFrame | None = None,
 def board_changes(boards: DataFrame, interval: str = BATCH) -> DataFrame:
     """(window_end, pages, entered) for the first tick and each tick whose ordered board changed.
 
-    Boards are small (k rows per tick), so each tick's board is gathered into
-    an array and compared with the previous tick's by an equi-join on time.
-    Score changes alone make no event.
+    Every board row is emitted twice: under its own tick and, as the previous
+    board, under the next tick.  One grouping per tick (at most 2k rows) then
+    has both ordered page lists side by side, so the boards are read once and
+    no join is needed.  Score changes alone make no event.
     """
-    step = interval_seconds(interval)
-    per_tick = (boards.groupBy("window_end")
-                .agg(F.sort_array(F.collect_list(F.struct("rank", "page_id"))).alias("b"))
-                .select("window_end", F.transform("b", lambda x: x["page_id"]).alias("pages")))
-    prev = per_tick.select((F.col("window_end") + F.expr(f"INTERVAL {step} SECONDS")).alias("next_end"),
-                           F.col("pages").alias("prev_pages"))
-    joined = per_tick.join(prev, F.col("next_end") == F.col("window_end"), "left")
-    changed = joined.filter(F.col("prev_pages").isNull() | (F.col("pages") != F.col("prev_pages")))
-    return changed.select(
-        "window_end", "pages",
-        F.when(F.col("prev_pages").isNull(), F.col("pages"))
-        .otherwise(F.filter("pages", lambda p: ~F.array_contains(F.col("prev_pages"), p)))
-        .alias("entered"))
+    step = F.expr(f"INTERVAL {interval_seconds(interval)} SECONDS")
+    roles = boards.select(F.explode(F.array(
+        F.struct(F.col("window_end").alias("t"), F.lit(0).alias("role"), "rank", "page_id"),
+        F.struct((F.col("window_end") + step).alias("t"), F.lit(1).alias("role"), "rank", "page_id"),
+    )).alias("x")).select("x.*")
+    grouped = roles.groupBy("t").agg(F.sort_array(F.collect_list(F.struct("role", "rank", "page_id"))).alias("b"))
+    pages = F.transform(F.filter("b", lambda x: x["role"] == 0), lambda x: x["page_id"])
+    prev = F.transform(F.filter("b", lambda x: x["role"] == 1), lambda x: x["page_id"])
+    ticks = grouped.select(F.col("t").alias("window_end"), pages.alias("pages"), prev.alias("prev"))
+    changed = ticks.filter((F.size("pages") > 0) & ((F.size("prev") == 0) | (F.col("pages") != F.col("prev"))))
+    return changed.select("window_end", "pages",
+                          F.filter("pages", lambda p: ~F.array_contains(F.col("prev"), p)).alias("entered"))
 
 
 def trending(window_scores: DataFrame, k: int = BOARD_SIZE) -> DataFrame:

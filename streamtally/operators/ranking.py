@@ -83,6 +83,23 @@ def _cover_nodes(intervals: DataFrame, keep: list[str]) -> DataFrame:
             .filter(F.col("node").isNotNull()))
 
 
+def _drop_never_ranked(intervals: DataFrame, key: str, value: str, k: int, n_ticks: int) -> DataFrame:
+    """Drop intervals whose value is below a floor that k keys hold at every tick.
+
+    A key whose intervals cover all ticks never falls below its minimum
+    value; if k such keys have minima of at least L, every tick's k-th best
+    value is at least L, so an interval valued below L is never on a board.
+    Only the k largest minima reach the driver.
+    """
+    always = (intervals.groupBy(key)
+              .agg(F.sum(F.col("hi") - F.col("lo")).alias("_covered"), F.min(value).alias("_low"))
+              .filter(F.col("_covered") == n_ticks))
+    lows = [row["_low"] for row in always.orderBy(F.col("_low").desc()).limit(k).collect()]
+    if len(lows) < k or lows[-1] is None:
+        return intervals
+    return intervals.filter(F.col(value) >= F.lit(lows[-1]))
+
+
 def board_per_tick(intervals: DataFrame, key: str, value: str, k: int, n_ticks: int,
                    order_desc: bool = True) -> DataFrame:
     """Top-k keys by value at every tick index 0..n_ticks-1.
@@ -93,11 +110,15 @@ def board_per_tick(intervals: DataFrame, key: str, value: str, k: int, n_ticks:
     only its own top k (a key is at most once per node).  The intervals that
     hold a tick are exactly those on the nodes containing it, so its board is
     the top k of at most k per level.  Work and shuffle grow with the number
-    of intervals and ticks times log T, never with keys times ticks.
+    of intervals and ticks times log T, never with keys times ticks; for a
+    descending board, intervals below a provable floor are dropped first.
     Output: (tick, rank, key, value).
     """
     ordering = [F.col(value).desc() if order_desc else F.col(value).asc(), F.col(key).asc()]
-    nodes = _cover_nodes(intervals.filter(F.col("lo") < F.col("hi")), [key, value])
+    live = intervals.filter(F.col("lo") < F.col("hi"))
+    if order_desc:
+        live = _drop_never_ranked(live, key, value, k, n_ticks)
+    nodes = _cover_nodes(live, [key, value])
     best = top_k_per_group(nodes, ["lvl", "node"], ordering, k, "_node_rank").drop("_node_rank")
     # Every tick under a node receives the node's k candidates.
     first = _shl(F.col("node"), F.col("lvl"))

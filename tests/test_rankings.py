@@ -99,3 +99,36 @@ def test_leaderboard_per_tick_brute_force(spark):
         board = sorted(totals.items(), key=lambda x: (-round(x[1], 9), x[0]))[:5]
         want += [(float(t), i + 1, p, round(s, 9)) for i, (p, s) in enumerate(board)]
     assert got == sorted(want)
+
+
+def test_board_changes_brute_force(spark):
+    import datetime as dt
+    from streamtally.operators.popularity import board_changes
+    base = dt.datetime(2026, 5, 4, tzinfo=dt.timezone.utc)
+    boards = {0: ["a", "b"], 5: ["a", "b"], 10: ["b", "a"], 15: ["b", "a", "c"], 20: ["b", "a", "c"], 25: ["d"]}
+    rows = [(base + dt.timedelta(seconds=t), i + 1, p, float(10 - i)) for t, ps in boards.items()
+            for i, p in enumerate(ps)]
+    df = spark.createDataFrame(rows, "window_end timestamp, rank int, page_id string, score double")
+    got = [(int(r.window_end.timestamp() - base.timestamp()), r.pages, r.entered)
+           for r in board_changes(df).orderBy("window_end").collect()]
+    assert got == [(0, ["a", "b"], ["a", "b"]), (10, ["b", "a"], []), (15, ["b", "a", "c"], ["c"]),
+                   (25, ["d"], ["d"])]
+
+
+def test_board_per_tick_with_full_cover_keys_matches_brute_force(spark):
+    rng = random.Random(23)
+    n_ticks = 90
+    intervals = []
+    for key in range(40):
+        inner = rng.sample(range(1, n_ticks), rng.randint(0, 6))
+        cuts = sorted(set([0, n_ticks] + inner)) if key % 2 == 0 else sorted(rng.sample(range(n_ticks + 1), 3))
+        for lo, hi in zip(cuts, cuts[1:]):
+            intervals.append((f"k{key:02d}", float(rng.randint(-3, 12)), lo, hi))
+    df = spark.createDataFrame(intervals, "key string, value double, lo long, hi long")
+    for k in (1, 3, 5):
+        got = sorted((r.tick, r.rank, r.key, r.value) for r in board_per_tick(df, "key", "value", k, n_ticks).collect())
+        want = []
+        for t in range(n_ticks):
+            live = sorted(((v, key) for key, v, lo, hi in intervals if lo <= t < hi), key=lambda x: (-x[0], x[1]))
+            want += [(t, i + 1, key, v) for i, (v, key) in enumerate(live[:k])]
+        assert got == sorted(want)
