@@ -49,7 +49,9 @@ class _FoldProcessor(StatefulProcessor):
         self.state = handle.getValueState("fold_state", schema)
 
     def _current(self):
-        return self.state.get()[0] if self.state.exists() else None
+        # get() returns None for a key without state: one call to the state store, not two.
+        value = self.state.get()
+        return None if value is None else value[0]
 
     def handleInputRows(self, key, rows: Iterator[pd.DataFrame], timerValues) -> Iterator[pd.DataFrame]:
         current = self._current()
