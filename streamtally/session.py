@@ -15,6 +15,8 @@ DEFAULT_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
+    # Checkpointed intermediates (rank layouts, batch sums) are deleted once unreferenced.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Streaming state grows with keys (words, pages, record ids); RocksDB keeps
     # it off the JVM heap and is required by transformWithStateInPandas.
     "spark.sql.streaming.stateStore.providerClass":
