@@ -38,6 +38,16 @@ def minute_end(ts: Column) -> Column:
     return F.window(ts, "1 minute").end
 
 
+def utc_date(ts: Column) -> Column:
+    """Calendar day of ``ts`` in UTC, whatever the session time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_seconds(ts) / 86400).cast("int"))
+
+
+def utc_hour(ts: Column) -> Column:
+    """Hour 0..23 of ``ts`` in UTC, whatever the session time zone."""
+    return F.floor(F.pmod(F.unix_seconds(ts), F.lit(86400)) / 3600).cast("int")
+
+
 def interval_seconds(interval: str) -> int:
     """Seconds in a 'N unit' interval such as '5 seconds' or '1 hour'."""
     number, unit = interval.split()

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from streamtally.functions.windows import BATCH, interval_seconds, sliding, tumbling
+from streamtally.functions.windows import BATCH, interval_seconds, sliding, tumbling, utc_date
 from streamtally.operators.ranking import board_per_tick, global_rank, top_k, top_k_per_group
 from streamtally.operators.running import running_steps
 from streamtally.session import work_root
@@ -60,7 +60,7 @@ def per_hour(scored: DataFrame) -> DataFrame:
 
 def per_day(scored: DataFrame) -> DataFrame:
     """(day, page_id, messages, score) per UTC calendar day."""
-    return (scored.groupBy(F.to_date("ts").alias("day"), "page_id")
+    return (scored.groupBy(utc_date(F.col("ts")).alias("day"), "page_id")
             .agg(F.count(F.lit(1)).alias("messages"), F.sum("score").alias("score")))
 
 
@@ -83,8 +83,9 @@ def running_changelog(batch_sums: DataFrame, seed: DataFrame | None = None) -> D
 
 
 def tick_bounds(batch_sums: DataFrame) -> tuple | None:
-    """First and last batch end holding a message, or None when there is none."""
-    row = batch_sums.agg(F.min("window_end").alias("a"), F.max("window_end").alias("b")).first()
+    """First and last batch end holding a message, in epoch seconds, or None when there is none."""
+    row = batch_sums.agg(F.min(F.unix_seconds("window_end")).alias("a"),
+                         F.max(F.unix_seconds("window_end")).alias("b")).first()
     return None if row is None or row["a"] is None else (row["a"], row["b"])
 
 
@@ -107,8 +108,8 @@ def leaderboard_per_tick(batch_sums: DataFrame, seed: DataFrame | None = None,
     if bounds is None:
         return spark.createDataFrame([], "window_end timestamp, rank int, page_id string, score double")
     step = interval_seconds(interval)
-    first_s = int(bounds[0].timestamp())
-    n_ticks = (int(bounds[1].timestamp()) - first_s) // step + 1
+    first_s = int(bounds[0])
+    n_ticks = (int(bounds[1]) - first_s) // step + 1
     steps = running_steps(sums, "page_id", "window_end", "score", seed)
 
     def tick_of(ts: Column) -> Column:

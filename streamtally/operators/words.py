@@ -84,12 +84,12 @@ def running_board(batch_counts: DataFrame, k: int = TOP_WORDS, interval: str = B
     spark = batch_counts.sparkSession
     work_root(spark)
     counts = batch_counts.select("window_end", "word", "n").checkpoint(eager=True)
-    row = counts.agg(F.min("window_end"), F.max("window_end")).first()
+    row = counts.agg(F.min(F.unix_seconds("window_end")), F.max(F.unix_seconds("window_end"))).first()
     if row is None or row[0] is None:
         return spark.createDataFrame([], "window_end timestamp, rank int, word string, n long")
     step = interval_seconds(interval)
-    first_s = int(row[0].timestamp())
-    n_ticks = (int(row[1].timestamp()) - first_s) // step + 1
+    first_s = int(row[0])
+    n_ticks = (int(row[1]) - first_s) // step + 1
 
     def tick_of(ts: Column) -> Column:
         return ((F.unix_seconds(ts) - F.lit(first_s)) / F.lit(step)).cast("long")

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from streamtally.functions.behavior import encode
-from streamtally.functions.windows import hour_end, tumbling
+from streamtally.functions.windows import hour_end, tumbling, utc_date, utc_hour
 from streamtally.operators import approx, popularity
 from streamtally.operators.feeds import malformed_summary
 from streamtally.operators.generate import synthetic_behavior
@@ -200,8 +200,8 @@ def behavior_hourly_export(spark: SparkSession, folder: str, out: str | None = N
     split over several tasks.
     """
     out = out or os.path.join(new_job_dir(spark, "behavior_hourly_export"), "behavior")
-    rows = inputs.behavior(spark, folder).withColumn("date", F.to_date("ts")).withColumn(
-        "hour", F.hour("ts"))
+    rows = inputs.behavior(spark, folder).withColumn("date", utc_date(F.col("ts"))).withColumn(
+        "hour", utc_hour(F.col("ts")))
     (rows.repartitionByRange("date", "hour", *RECORD_ID).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy("date", "hour").parquet(out))
     back = spark.read.parquet(out)

@@ -26,6 +26,10 @@ from streamtally.streaming import jobs
 from streamtally.streaming.sinks import read_epochs, write_epoch
 
 
+STATE_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
 def _dirs(spark: SparkSession, name: str) -> tuple[str, str]:
     base = new_job_dir(spark, name)
     return os.path.join(base, "out"), os.path.join(base, "checkpoint")
@@ -165,6 +169,10 @@ def keyed_state_fold(spark: SparkSession, folder: str) -> DataFrame:
     each micro-batch emits the new state of every page with messages in it.
     """
     out, ckpt = _dirs(spark, "keyed_state_fold")
+    # The stateful processor API keeps its state in RocksDB; a session on another
+    # state store provider is switched before this query starts.
+    if "RocksDB" not in (spark.conf.get(STATE_PROVIDER, "") or ""):
+        spark.conf.set(STATE_PROVIDER, ROCKSDB_PROVIDER)
     scored = scored_lines(parse_lines(jobs.distinct_topic_records(_topic(spark, folder, inputs.BEHAVIOR))))
     folded = fold_by_key(scored.select("page_id", "score"), "page_id", sum_fold("score"), "score",
                          T.DoubleType(), initial=inputs.seed_totals(spark, folder))
