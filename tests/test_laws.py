@@ -57,3 +57,20 @@ def test_leaderboard_as_of_equals_the_board_at_that_tick(spark, folder):
     assert [(r.rank, r.page_id) for r in board] == [(r.rank, r.page_id) for r in as_of]
     for a, b in zip(board, as_of):
         assert a.score == pytest.approx(b.score, rel=1e-9)
+
+
+def test_encoded_messages_parse_back_to_the_same_fields(spark, folder):
+    from streamtally.operators.behavior import parse_behavior
+    encoded = popularity_jobs.behavior_encode(spark, folder)
+    records = encoded.select(F.lit(None).cast("binary").alias("key"), F.encode("value", "UTF-8").alias("value"),
+                             "topic", "partition", "offset", F.current_timestamp().alias("timestamp"),
+                             F.lit(0).alias("timestampType"))
+    again = parse_behavior(records).select("topic", "partition", "offset", "page_id", "clicks",
+                                           "stay_minutes", "like_flag")
+    original = popularity_jobs.behavior_parse(spark, folder).select(*again.columns)
+    assert again.count() == original.count() == encoded.count()
+    assert again.exceptAll(original).count() == 0
+    numbers = F.split("value", r"\|")
+    spaced = (numbers.getItem(1).rlike(r"\s") | numbers.getItem(2).rlike(r"\s")
+              | numbers.getItem(3).rlike(r"\s") | (F.size(numbers) != 4))
+    assert encoded.filter(spaced).count() == 0
