@@ -158,3 +158,47 @@ def test_totals_merge_replay_of_a_batch_changes_nothing(spark, small_dir):
     jobs.merge_page_totals(recorded_topic_stream(spark, small_dir, "behavior_records"), seed, out,
                            ckpt).awaitTermination()
     assert_same_rows(jobs.read_page_totals(spark, out).toPandas(), first)
+
+
+def _split_into_arrival_files(spark, source, name, parts, folder):
+    """Copy a table into ``parts`` files in file (arrival) order, oldest modification time first."""
+    df = spark.read.parquet(source).withColumn("_i", F.monotonically_increasing_id())
+    n = df.count()
+    ordered = [r._i for r in df.select("_i").orderBy("_i").collect()]
+    bounds = [ordered[(n * j) // parts] for j in range(parts)] + [ordered[-1] + 1]
+    for j in range(parts):
+        piece = df.filter((F.col("_i") >= bounds[j]) & (F.col("_i") < bounds[j + 1])).drop("_i")
+        tmp = os.path.join(folder, f"piece{j}")
+        piece.coalesce(1).write.parquet(tmp)
+        part = [f for f in os.listdir(tmp) if f.endswith(".parquet")][0]
+        shutil.copy(os.path.join(tmp, part), os.path.join(folder, f"{name}-{j}.parquet"))
+        time.sleep(0.05)
+
+
+def test_late_rows_in_later_micro_batches_update_their_windows(spark, odd_dir):
+    src = tempfile.mkdtemp(prefix="arrival-")
+    _split_into_arrival_files(spark, os.path.join(odd_dir, "word_records.parquet"), "words", 3, src)
+    out, ckpt = os.path.join(src, "out"), os.path.join(src, "ckpt")
+    stream = jobs.distinct_topic_records(recorded_topic_stream(spark, src, "words-*.parquet", 1))
+    query = jobs.word_counts(stream, out, ckpt)
+    query.awaitTermination()
+    assert len(query.recentProgress) >= 3
+    assert_same_rows(jobs.read_word_counts(spark, out).toPandas(),
+                     word_jobs.kafka_word_count(spark, odd_dir).toPandas())
+    assert_same_rows(jobs.word_changelog(spark, out).toPandas(),
+                     word_jobs.kafka_running_word_count(spark, odd_dir).toPandas())
+
+
+def test_page_sums_over_arrival_batches_equal_the_table_form(spark, odd_dir):
+    src = tempfile.mkdtemp(prefix="arrival-pages-")
+    _split_into_arrival_files(spark, os.path.join(odd_dir, "behavior_records.parquet"), "pages", 3, src)
+    out, ckpt = os.path.join(src, "out"), os.path.join(src, "ckpt")
+    seed = spark.read.parquet(os.path.join(odd_dir, "initial_totals.parquet"))
+    for q in jobs.page_batch_sums(recorded_topic_stream(spark, src, "pages-*.parquet", 1), seed, out, ckpt):
+        q.awaitTermination()
+    from streamtally.operators import popularity
+    changelog = popularity.running_changelog(jobs.read_page_batch_sums(spark, out), jobs.read_seed(spark, out))
+    assert_same_rows(changelog.toPandas(), popularity_jobs.popularity_seeded_changelog(spark, odd_dir).toPandas())
+    quarantined = spark.read.parquet(os.path.join(out, "quarantine")).select("topic", "partition", "offset", "reason")
+    want = popularity_jobs.behavior_quarantine(spark, odd_dir).select("topic", "partition", "offset", "reason")
+    assert quarantined.count() == want.count() and quarantined.exceptAll(want).count() == 0
