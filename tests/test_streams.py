@@ -202,3 +202,35 @@ def test_page_sums_over_arrival_batches_equal_the_table_form(spark, odd_dir):
     quarantined = spark.read.parquet(os.path.join(out, "quarantine")).select("topic", "partition", "offset", "reason")
     want = popularity_jobs.behavior_quarantine(spark, odd_dir).select("topic", "partition", "offset", "reason")
     assert quarantined.count() == want.count() and quarantined.exceptAll(want).count() == 0
+
+
+def test_live_board_after_each_micro_batch(spark, small_dir):
+    src = tempfile.mkdtemp(prefix="arrival-live-")
+    _split_into_arrival_files(spark, os.path.join(small_dir, "behavior_records.parquet"), "pages", 3, src)
+    out, ckpt = os.path.join(src, "out"), os.path.join(src, "ckpt")
+    seed = spark.read.parquet(os.path.join(small_dir, "initial_totals.parquet"))
+    jobs.live_leaderboard(recorded_topic_stream(spark, src, "pages-*.parquet", 1), seed, out,
+                          ckpt).awaitTermination()
+    boards = spark.read.parquet(os.path.join(out, "boards"))
+    assert sorted(r.epoch for r in boards.select("epoch").distinct().collect()) == [0, 1, 2]
+    from streamtally.operators import popularity
+    from streamtally.operators.behavior import scored_messages
+    for epoch in range(3):
+        files = [os.path.join(src, f"pages-{j}.parquet") for j in range(epoch + 1)]
+        received = spark.read.parquet(*files)
+        want = popularity.top_pages(popularity.seeded_totals(scored_messages(received), seed))
+        assert_same_rows(boards.filter(F.col("epoch") == epoch).drop("epoch").toPandas(), want.toPandas())
+
+
+def test_watermarked_windows_are_final_and_never_overcount(spark, odd_dir):
+    src = tempfile.mkdtemp(prefix="arrival-wm-")
+    _split_into_arrival_files(spark, os.path.join(odd_dir, "word_records.parquet"), "words", 3, src)
+    out, ckpt = os.path.join(src, "out"), os.path.join(src, "ckpt")
+    texts = jobs.distinct_topic_records(recorded_topic_stream(spark, src, "words-*.parquet", 1))
+    jobs.watermarked_sliding_counts(texts, out, ckpt).awaitTermination()
+    got = spark.read.parquet(out)
+    assert got.count() == got.select("window_end", "word").distinct().count()
+    exact = word_jobs.kafka_sliding_word_count(spark, odd_dir).withColumnRenamed("n", "exact")
+    joined = got.join(exact, ["window_end", "word"], "left")
+    assert joined.filter(F.col("exact").isNull() | (F.col("n") > F.col("exact"))).count() == 0
+    assert joined.filter(F.col("n") == F.col("exact")).count() > 0.9 * got.count()
