@@ -28,7 +28,7 @@ def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="python -m streamtally", description=__doc__)
     parser.add_argument("job", nargs="?")
     parser.add_argument("folder", nargs="?")
-    parser.add_argument("--out", help="write the result here as Parquet")
+    parser.add_argument("--out", help="write the result here as Parquet (must not exist yet)")
     parser.add_argument("--rows", type=int, default=20, help="rows to show without --out")
     parser.add_argument("--master", default=None, help="Spark master, e.g. local[8]")
     parser.add_argument("--list", action="store_true", help="list the job names")
@@ -42,7 +42,7 @@ def main(argv: list[str] | None = None) -> None:
     spark = build_session(args.master)
     result = jobs[args.job](spark, args.folder)
     if args.out:
-        result.write.mode("overwrite").parquet(args.out)
+        result.write.mode("errorifexists").parquet(args.out)
     else:
         result.show(args.rows, truncate=False)
 
