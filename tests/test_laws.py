@@ -74,3 +74,13 @@ def test_encoded_messages_parse_back_to_the_same_fields(spark, folder):
     spaced = (numbers.getItem(1).rlike(r"\s") | numbers.getItem(2).rlike(r"\s")
               | numbers.getItem(3).rlike(r"\s") | (F.size(numbers) != 4))
     assert encoded.filter(spaced).count() == 0
+
+
+def test_hourly_export_twice_leaves_the_same_rows(spark, small_dir, tmp_path):
+    out = str(tmp_path / "export")
+    first = popularity_jobs.behavior_hourly_export(spark, small_dir, out).toPandas()
+    second = popularity_jobs.behavior_hourly_export(spark, small_dir, out)
+    assert second.count() == len(first) == popularity_jobs.behavior_parse(spark, small_dir).count()
+    assert second.select("topic", "partition", "offset").distinct().count() == len(first)
+    hours = {(str(r.date), r.hour) for r in second.select("date", "hour").distinct().collect()}
+    assert all(0 <= h <= 23 for _, h in hours)
