@@ -25,6 +25,7 @@ def named_jobs() -> dict:
 
 
 def main(argv: list[str] | None = None) -> None:
+    """Parse the command line and run one named job."""
     parser = argparse.ArgumentParser(prog="python -m streamtally", description=__doc__)
     parser.add_argument("job", nargs="?")
     parser.add_argument("folder", nargs="?")

@@ -26,8 +26,10 @@ def is_blank(text: Column) -> Column:
 
 
 def has_cr(text: Column) -> Column:
+    """Contains a carriage return (U+000D)."""
     return F.instr(text, "\r") > 0
 
 
 def has_tab(text: Column) -> Column:
+    """Contains a tab (U+0009)."""
     return F.instr(text, "\t") > 0

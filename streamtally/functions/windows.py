@@ -22,6 +22,7 @@ def tumbling(ts: Column, interval: str = BATCH) -> Column:
 
 
 def batch_end(ts: Column, interval: str = BATCH) -> Column:
+    """End of the tumbling window holding ``ts``: the batch label."""
     return F.window(ts, interval).end
 
 
@@ -31,10 +32,12 @@ def sliding(ts: Column, length: str = SLIDING_LENGTH, step: str = SLIDING_STEP)
 
 
 def hour_end(ts: Column) -> Column:
+    """End of the UTC clock hour holding ``ts``."""
     return F.window(ts, "1 hour").end
 
 
 def minute_end(ts: Column) -> Column:
+    """End of the UTC minute holding ``ts``."""
     return F.window(ts, "1 minute").end
 
 

@@ -55,6 +55,7 @@ def per_batch(scored: DataFrame, interval: str = BATCH) -> DataFrame:
 
 
 def per_hour(scored: DataFrame) -> DataFrame:
+    """(window_end, page_id, messages, score) per clock hour and page."""
     return per_batch(scored, "1 hour")
 
 

@@ -30,4 +30,5 @@ def reference_sql(name: str) -> str:
 
 
 def reference_sql_names() -> list[str]:
+    """Names of the jobs that have reference SQL."""
     return sorted(f[:-4] for f in os.listdir(SQL_DIR) if f.endswith(".sql") and not f.startswith("_"))

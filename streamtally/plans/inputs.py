@@ -18,14 +18,17 @@ SEED = "initial_totals"
 
 
 def behavior_records(spark: SparkSession, folder: str) -> DataFrame:
+    """The behavior topic's recorded records."""
     return read_table(spark, folder, BEHAVIOR)
 
 
 def word_records(spark: SparkSession, folder: str) -> DataFrame:
+    """The text topic's recorded records."""
     return read_table(spark, folder, WORDS)
 
 
 def seed_totals(spark: SparkSession, folder: str) -> DataFrame:
+    """Page totals carried over from an earlier run, the seed of the running totals."""
     return read_table(spark, folder, SEED).select("page_id", F.col("score").cast("double"))
 
 
@@ -40,6 +43,7 @@ def scored(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def classified(spark: SparkSession, folder: str) -> DataFrame:
+    """Every distinct behavior record with its invalidity reason (null when valid)."""
     return classify_behavior(behavior_records(spark, folder))
 
 

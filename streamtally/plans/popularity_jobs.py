@@ -85,14 +85,17 @@ def behavior_generate(spark: SparkSession, folder: str, seed: int = 42) -> DataF
 
 
 def popularity_score(spark: SparkSession, folder: str) -> DataFrame:
+    """The popularity score of every distinct valid message."""
     return inputs.scored(spark, folder).select("topic", "partition", "offset", "page_id", "score")
 
 
 def popularity_seeded_totals(spark: SparkSession, folder: str) -> DataFrame:
+    """Final total of every page: seed plus all valid scores."""
     return popularity.seeded_totals(inputs.scored(spark, folder), inputs.seed_totals(spark, folder))
 
 
 def popularity_ranking(spark: SparkSession, folder: str) -> DataFrame:
+    """All pages ranked by seeded total, ties by page id."""
     return popularity.ranking(popularity_seeded_totals(spark, folder))
 
 
@@ -102,55 +105,67 @@ def popularity_top_k(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def page_score_per_batch(spark: SparkSession, folder: str) -> DataFrame:
+    """Messages and score sum per 5-second batch and page, no carry-over."""
     return popularity.per_batch(inputs.scored(spark, folder))
 
 
 def popularity_running(spark: SparkSession, folder: str) -> DataFrame:
+    """Running unseeded total after each batch in which a page has messages."""
     sums = popularity.per_batch(inputs.scored(spark, folder))
     return popularity.running_changelog(sums)
 
 
 def popularity_seeded_changelog(spark: SparkSession, folder: str) -> DataFrame:
+    """Seeded running total after each batch in which a page has messages."""
     sums = popularity.per_batch(inputs.scored(spark, folder))
     return popularity.running_changelog(sums, inputs.seed_totals(spark, folder))
 
 
 def page_popularity_leaderboard(spark: SparkSession, folder: str) -> DataFrame:
+    """The seeded top-five board at every 5-second tick."""
     sums = popularity.per_batch(inputs.scored(spark, folder))
     return popularity.leaderboard_per_tick(sums, inputs.seed_totals(spark, folder))
 
 
 def leaderboard_as_of(spark: SparkSession, folder: str, at: dt.datetime = AS_OF) -> DataFrame:
+    """The seeded top-five board from all messages stamped before ``at``."""
     return popularity.board_as_of(inputs.scored(spark, folder), at, inputs.seed_totals(spark, folder))
 
 
 def leaderboard_change_events(spark: SparkSession, folder: str) -> DataFrame:
+    """The first board and every tick whose ordered top five changed."""
     return popularity.board_changes(page_popularity_leaderboard(spark, folder))
 
 
 def page_totals_merge(spark: SparkSession, folder: str) -> DataFrame:
+    """Totals table: seed plus every batch's page sums, with the last batch touching each page."""
     sums = popularity.per_batch(inputs.scored(spark, folder))
     return popularity.merged_totals(sums, inputs.seed_totals(spark, folder))
 
 
 def page_sliding_popularity(spark: SparkSession, folder: str) -> DataFrame:
+    """Score per page over 10-second windows sliding every 5 seconds."""
     return popularity.sliding_scores(inputs.scored(spark, folder))
 
 
 def trending_pages_sliding(spark: SparkSession, folder: str) -> DataFrame:
+    """The five best pages of each 10-second sliding window."""
     return popularity.trending(popularity.sliding_scores(inputs.scored(spark, folder)))
 
 
 def page_hourly_leaderboard(spark: SparkSession, folder: str) -> DataFrame:
+    """The five best pages by the score earned within each clock hour."""
     hourly = popularity.per_hour(inputs.scored(spark, folder))
     return popularity.trending(hourly.select("window_end", "page_id", "score"))
 
 
 def page_daily_popularity(spark: SparkSession, folder: str) -> DataFrame:
+    """Messages and score per page and UTC day."""
     return popularity.per_day(inputs.scored(spark, folder))
 
 
 def page_activity_stats(spark: SparkSession, folder: str) -> DataFrame:
+    """Per-page engagement profile: counts, sums, likes, dislikes, score, first and last time."""
     return popularity.activity_stats(score_behavior(inputs.behavior(spark, folder)))
 
 
@@ -162,11 +177,13 @@ def distinct_pages_per_hour(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def approx_distinct_pages_per_hour(spark: SparkSession, folder: str) -> DataFrame:
+    """HyperLogLog estimate of the distinct pages with valid messages per hour."""
     rows = inputs.behavior(spark, folder)
     return approx.approx_distinct(rows, hour_end(F.col("ts")), "page_id", "pages")
 
 
 def approx_page_score_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Exact message count and approximate median and 90th percentile score per page."""
     return approx.score_quantiles(inputs.scored(spark, folder))
 
 
@@ -180,6 +197,7 @@ def new_pages_per_hour(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def malformed_message_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Invalid records per hour and reason, with their share of the hour's records."""
     return malformed_summary(inputs.classified(spark, folder))
 
 

@@ -83,22 +83,26 @@ def _counts(spark: SparkSession, name: str, texts: DataFrame, step: str | None =
 
 
 def kafka_word_count(spark: SparkSession, folder: str) -> DataFrame:
+    """Word counts per 5-second batch of the text topic."""
     out = _counts(spark, "kafka_word_count", _topic_texts(spark, folder))
     return jobs.read_word_counts(spark, out)
 
 
 def socket_word_count(spark: SparkSession, folder: str) -> DataFrame:
+    """Word counts per 5-second batch of the socket lines; repeated lines count again."""
     out = _counts(spark, "socket_word_count", _socket_texts(spark, folder))
     return jobs.read_word_counts(spark, out)
 
 
 def kafka_sliding_word_count(spark: SparkSession, folder: str) -> DataFrame:
+    """Word counts over 10-second windows sliding every 5 seconds on the text topic."""
     out = _counts(spark, "kafka_sliding_word_count", _topic_texts(spark, folder),
                   step="5 seconds", length="10 seconds")
     return jobs.read_word_counts(spark, out)
 
 
 def socket_sliding_word_count(spark: SparkSession, folder: str) -> DataFrame:
+    """Word counts over 10-second windows sliding every 5 seconds on the socket lines."""
     out = _counts(spark, "socket_sliding_word_count", _socket_texts(spark, folder),
                   step="5 seconds", length="10 seconds")
     return jobs.read_word_counts(spark, out)
@@ -145,11 +149,13 @@ def live_page_leaderboard(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def popularity_running(spark: SparkSession, folder: str) -> DataFrame:
+    """Running unseeded total after each batch in which a page has messages."""
     out = _page_sums(spark, folder, "popularity_running", seeded=False)
     return popularity.running_changelog(jobs.read_page_batch_sums(spark, out))
 
 
 def popularity_seeded_changelog(spark: SparkSession, folder: str) -> DataFrame:
+    """Seeded running total after each batch in which a page has messages."""
     out = _page_sums(spark, folder, "popularity_seeded_changelog")
     return popularity.running_changelog(jobs.read_page_batch_sums(spark, out), jobs.read_seed(spark, out))
 

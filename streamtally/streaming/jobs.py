@@ -174,12 +174,14 @@ def page_batch_sums(records: DataFrame, seed: DataFrame | None, out: str, checkp
 
 
 def read_page_batch_sums(spark: SparkSession, out: str) -> DataFrame:
+    """Current (window_end, page_id, messages, score) of a ``page_batch_sums`` job."""
     rows = read_epochs(spark, os.path.join(out, "sums"),
                        "window_end timestamp, page_id string, messages long, score double")
     return latest_per_key(rows, ["window_end", "page_id"])
 
 
 def read_seed(spark: SparkSession, out: str) -> DataFrame | None:
+    """The seed totals a ``page_batch_sums`` job wrote, or None when it had none."""
     return paths.read_if_present(spark, os.path.join(out, "seed"))
 
 
