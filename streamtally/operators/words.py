@@ -113,15 +113,15 @@ def first_batches(batch_counts: DataFrame) -> DataFrame:
 def batch_profile(lines: DataFrame, interval: str = BATCH) -> DataFrame:
     """(window_end, lines, words, distinct_words) per batch with at least one line.
 
-    Distinct words are counted exactly by a two-level aggregation (batch and
-    word first), which stays partial-aggregated under hot words.
+    One scan: ``posexplode_outer`` gives every line at least one row, and the
+    row at position 0 (or the single null row of a line without words) marks
+    the line.  Counting per (batch, word) first and then per batch keeps both
+    aggregations partial and exact, however frequent a word is.
     """
-    w_end = tumbling(F.col("ts"), interval).end
-    line_counts = lines.groupBy(w_end.alias("window_end")).agg(F.count(F.lit(1)).alias("lines"))
-    word_counts = (tokenize(lines, ["ts"]).groupBy(w_end.alias("window_end"), "word")
-                   .agg(F.count(F.lit(1)).alias("c"))
-                   .groupBy("window_end")
-                   .agg(F.sum("c").alias("words"), F.count(F.lit(1)).alias("distinct_words")))
-    return (line_counts.join(word_counts, "window_end", "left")
-            .select("window_end", "lines", F.coalesce("words", F.lit(0)).cast("long").alias("words"),
-                    F.coalesce("distinct_words", F.lit(0)).cast("long").alias("distinct_words")))
+    rows = lines.select(tumbling(F.col("ts"), interval).end.alias("window_end"),
+                        F.posexplode_outer(words(F.col("value"))).alias("pos", "word"))
+    starts = F.count(F.when(F.col("pos").isNull() | (F.col("pos") == 0), 1))
+    per_word = rows.groupBy("window_end", "word").agg(F.count("word").alias("c"), starts.alias("starts"))
+    return per_word.groupBy("window_end").agg(
+        F.sum("starts").cast("long").alias("lines"), F.sum("c").cast("long").alias("words"),
+        F.count("word").alias("distinct_words"))
