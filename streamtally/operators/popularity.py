@@ -111,7 +111,7 @@ def leaderboard_per_tick(batch_sums: DataFrame, seed: DataFrame | None = None,
     step = interval_seconds(interval)
     first_s = int(bounds[0])
     n_ticks = (int(bounds[1]) - first_s) // step + 1
-    steps = running_steps(sums, "page_id", "window_end", "score", seed)
+    steps = running_steps(sums, "page_id", "window_end", "score", seed, materialize=False)
 
     def tick_of(ts: Column) -> Column:
         return ((F.unix_seconds(ts) - F.lit(first_s)) / F.lit(step)).cast("long")

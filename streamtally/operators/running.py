@@ -13,17 +13,27 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from streamtally.session import work_root
+
 CHUNK = "day"
 
 
 def running_steps(rows: DataFrame, key: str, order: str, value: str,
-                  start: DataFrame | None = None, chunk: Column | None = None) -> DataFrame:
+                  start: DataFrame | None = None, chunk: Column | None = None,
+                  materialize: bool = True) -> DataFrame:
     """``rows`` (key, order, value, ...) plus ``running`` and ``next_order``.
 
     ``running`` is the key's ``start`` value (0 if none) plus its values up
     to and including this row; ``next_order`` is the key's next ``order``
     value, null for its last row.  ``start`` holds (key, value) offsets.
+    ``rows`` is read by two branches (within chunks and across them), so it
+    is checkpointed once unless ``materialize`` is False because the caller
+    already did; the rows are per-batch aggregates, far smaller than the
+    records they come from.
     """
+    if materialize:
+        work_root(rows.sparkSession)
+        rows = rows.checkpoint(eager=True)
     chunk = F.date_trunc(CHUNK, F.col(order)) if chunk is None else chunk
     with_chunk = rows.withColumn("_chunk", chunk)
     inside = Window.partitionBy(key, "_chunk").orderBy(order)

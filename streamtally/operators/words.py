@@ -94,7 +94,7 @@ def running_board(batch_counts: DataFrame, k: int = TOP_WORDS, interval: str = B
     def tick_of(ts: Column) -> Column:
         return ((F.unix_seconds(ts) - F.lit(first_s)) / F.lit(step)).cast("long")
 
-    steps = running_steps(counts, "word", "window_end", "n")
+    steps = running_steps(counts, "word", "window_end", "n", materialize=False)
     intervals = steps.select("word", F.col("running").alias("n"), tick_of(F.col("window_end")).alias("lo"),
                              F.coalesce(tick_of(F.col("next_order")), F.lit(n_ticks).cast("long")).alias("hi"))
     board = board_per_tick(intervals, "word", "n", k, n_ticks)
