@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from streamtally.llm.exact_dedup import exact_copies
 from streamtally.llm.line_dedup import without_boilerplate
+from streamtally.llm.near_dedup import near_copies
 from streamtally.sources.catalog import read_table
 
 
@@ -18,3 +19,8 @@ def line_dedup(spark: SparkSession, folder: str) -> DataFrame:
     """The documents without the lines that their source repeats on more than a tenth of its pages."""
     docs = read_table(spark, folder, "documents").select("doc_id", "source", "text")
     return without_boilerplate(docs)
+
+
+def near_dedup(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents with at least 80% of their four-word shingles in common."""
+    return near_copies(read_table(spark, folder, "documents"), shingle_words=4, percent=80)
