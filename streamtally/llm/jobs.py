@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from streamtally.llm.exact_dedup import exact_copies
 from streamtally.llm.line_dedup import without_boilerplate
 from streamtally.llm.near_dedup import near_copies
+from streamtally.llm.packing import packed_sequences
 from streamtally.sources.catalog import read_table
 
 
@@ -24,3 +25,8 @@ def line_dedup(spark: SparkSession, folder: str) -> DataFrame:
 def near_dedup(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents with at least 80% of their four-word shingles in common."""
     return near_copies(read_table(spark, folder, "documents"), shingle_words=4, percent=80)
+
+
+def packing(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents packed into training sequences of 4,096 tokens."""
+    return packed_sequences(read_table(spark, folder, "documents"))

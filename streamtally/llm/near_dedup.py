@@ -18,8 +18,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from streamtally.llm.components import components
-from streamtally.llm.shingles import CHAIN, shingle_sets, slices
+from streamtally.llm.shingles import CHAIN, shingle_sets
 from streamtally.llm.storage import stored
+from streamtally.llm.words import slices
 
 #: Two documents with similarity 0.8 share no band with probability (1 - 0.8 ** BAND_ROWS) ** BANDS = 3e-6.
 BANDS = 32

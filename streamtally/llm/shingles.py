@@ -9,37 +9,20 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 
-#: Texts are worked on in slices of about this many bytes, which bounds a task's memory.
-SLICE_BYTES = 4 << 20
+from streamtally.llm.words import coded_words
 
 #: An odd multiplier that chains word hashes into a shingle hash.
 CHAIN = np.uint64(0x9E3779B97F4A7C15)
 
 
-def slices(batch: pa.RecordBatch, text: str) -> Iterator[pa.RecordBatch]:
-    """Parts of ``batch`` with at most ``SLICE_BYTES`` of text each, or one row."""
-    ends = np.cumsum(pc.fill_null(pc.binary_length(batch[text]), 0).to_numpy(zero_copy_only=False))
-    start = 0
-    while start < batch.num_rows:
-        before = ends[start - 1] if start else 0
-        end = max(start + 1, int(np.searchsorted(ends, before + SLICE_BYTES, side="right")))
-        yield batch.slice(start, end - start)
-        start = end
-
-
 def word_lists(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of the words of all texts in a row, and the position where each text's words begin.
 
     Words stand between ASCII white space; A-Z count as a-z.  Null texts have no words.
     """
-    split = pc.ascii_split_whitespace(pc.ascii_lower(pc.fill_null(texts, "")))
-    words, owner = split.flatten(), pc.list_parent_indices(split).to_numpy(zero_copy_only=False)
-    filled = pc.not_equal(pc.binary_length(words), 0).to_numpy(zero_copy_only=False)
-    coded = words.dictionary_encode()
-    known = np.fromiter((xxhash.xxh64_intdigest(w) for w in coded.dictionary.to_pylist()),
-                        np.uint64, len(coded.dictionary))
-    hashes = known[coded.indices.to_numpy(zero_copy_only=False)[filled]] if len(known) else known
-    return hashes, np.searchsorted(owner[filled], np.arange(len(texts) + 1))
+    words, codes, bounds = coded_words(pc.ascii_lower(texts))
+    known = np.fromiter(map(xxhash.xxh64_intdigest, words), np.uint64, len(words))
+    return known[codes], bounds
 
 
 def shingle_sets(texts: pa.Array, size: int) -> Iterator[np.ndarray]:
