@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from streamtally.llm.exact_dedup import exact_copies
+from streamtally.llm.language import identified_languages, learn_languages
 from streamtally.llm.line_dedup import without_boilerplate
 from streamtally.llm.near_dedup import near_copies
 from streamtally.llm.packing import packed_sequences
@@ -30,3 +32,11 @@ def near_dedup(spark: SparkSession, folder: str) -> DataFrame:
 def packing(spark: SparkSession, folder: str) -> DataFrame:
     """All documents packed into training sequences of 4,096 tokens."""
     return packed_sequences(read_table(spark, folder, "documents"))
+
+
+def language_id(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of every document, learned from three quarters of them."""
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
+    docs = read_table(spark, folder, "documents")
+    found = identified_languages(docs, learn_languages(docs.filter(~held_out)))
+    return found.withColumn("held_out", held_out)
