@@ -10,6 +10,7 @@ from streamtally.llm.language import identified_languages, learn_languages
 from streamtally.llm.line_dedup import without_boilerplate
 from streamtally.llm.near_dedup import near_copies
 from streamtally.llm.packing import packed_sequences
+from streamtally.llm.toxicity import learn_toxicity, toxicity_scores
 from streamtally.sources.catalog import read_table
 
 
@@ -40,3 +41,10 @@ def language_id(spark: SparkSession, folder: str) -> DataFrame:
     docs = read_table(spark, folder, "documents")
     found = identified_languages(docs, learn_languages(docs.filter(~held_out)))
     return found.withColumn("held_out", held_out)
+
+
+def toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """The chance that each document is toxic, learned from four fifths of the labelled ones."""
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    docs, labels = read_table(spark, folder, "documents"), read_table(spark, folder, "labels")
+    return toxicity_scores(docs, learn_toxicity(docs, labels.filter(~held_out))).withColumn("held_out", held_out)

@@ -2,26 +2,23 @@
 
 from __future__ import annotations
 
-import unicodedata
 from collections import Counter, defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-import regex
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from streamtally.llm.character_models import CharacterModels, fit
-from streamtally.llm.words import coded_words, slices
+from streamtally.llm.words import coded_words, letter_words, slices
 
 UNKNOWN = "und"
 #: Distinct words whose scores a task remembers.
 KNOWN_WORDS = 200_000
 #: Nats per character above the usual that a rejected text has at least; random letters have 2 or more.
 LEAST_EXCESS = 1.5
-LETTERS = regex.compile(r"\p{M}*\p{L}[\p{L}\p{M}]*")
 
 SCORED = "doc_id long, letters long, entropies array<double>"
 
@@ -36,10 +33,6 @@ class LanguageModel:
     most: np.ndarray
 
 
-def letter_words(word: str) -> list[str]:
-    return LETTERS.findall(unicodedata.normalize("NFC", word).lower())
-
-
 def entropies(part: pa.RecordBatch, models: CharacterModels,
               known: dict[str, np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
     """Of every text: the characters scored, and the cross-entropy per character in each language."""

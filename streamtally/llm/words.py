@@ -2,15 +2,19 @@
 
 from __future__ import annotations
 
+import unicodedata
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import regex
 
 #: Texts are worked on in slices of about this many bytes, which bounds a task's memory.
 SLICE_BYTES = 4 << 20
 
+LETTERS = regex.compile(r"\p{M}*\p{L}[\p{L}\p{M}]*")
+
 
 def slices(batch: pa.RecordBatch, text: str) -> Iterator[pa.RecordBatch]:
     """Parts of ``batch`` with at most ``SLICE_BYTES`` of text each, or one row."""
@@ -37,6 +41,11 @@ def coded_words(texts: pa.Array) -> tuple[list[str], np.ndarray, np.ndarray]:
     return coded.dictionary.to_pylist(), codes, np.searchsorted(owner[filled], np.arange(len(texts) + 1))
 
 
+def letter_words(word: str) -> list[str]:
+    """The runs of letters in a word, in lower case."""
+    return LETTERS.findall(unicodedata.normalize("NFC", word).lower())
+
+
 def expanded(parts: list[np.ndarray], codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """``parts[code]`` for all codes in a row, and the position where each begins (and the end)."""
     sizes = np.fromiter(map(len, parts), np.int64, len(parts))
