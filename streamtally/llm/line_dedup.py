@@ -42,21 +42,21 @@ def without_boilerplate(docs: DataFrame, host_col: str = "source", text_col: str
     """``docs`` with boilerplate lines taken out of ``text_col``, and two counts added.
 
     Adds ``n_lines`` (lines before) and ``n_dropped`` (lines taken out).  All
-    rows and columns stay, also rows left without text; the order of the other
+    rows and columns stay, also rows left without text (columns of these two names
+    are replaced); the order of the other
     lines stays.  Empty lines are never boilerplate.  A null text stays null and
     has no lines.  A null host counts as the host with the empty name.  Rows
     given twice count as two pages.  An empty table gives an empty result.
     """
     # The stored table's size is known, so it is broadcast only while it is small.
     found = stored(boilerplate(docs, host_col, text_col, max_ratio, min_pages), "boilerplate")
-    found = found.select(F.col("host").alias("_host"), F.col("line_keys").alias("_line_keys"))
-    lines = F.split(F.col(text_col), "\n")
-    rest = F.filter(lines, lambda line: ~F.array_contains("_line_keys", _line_key(line)))
-    joined = docs.withColumn("_host", _host(host_col)).join(found, "_host", "left")
-    kept = F.when(F.col("_line_keys").isNull(), lines).otherwise(rest)
-    return (joined.withColumn("_kept", kept)
-            .withColumn("n_lines", F.when(F.col(text_col).isNull(), 0).otherwise(F.size(lines)))
-            .withColumn("n_dropped", F.when(F.col(text_col).isNull(), 0)
-                        .otherwise(F.size(lines) - F.size("_kept")))
-            .withColumn(text_col, F.array_join("_kept", "\n"))
-            .drop("_host", "_line_keys", "_kept"))
+    pages = docs.select(F.struct("*").alias("page"), _host(host_col).alias("host"), F.col(text_col).alias("body"))
+    lines = F.split("body", "\n")
+    rest = F.filter(lines, lambda line: ~F.array_contains("line_keys", _line_key(line)))
+    cleaned = pages.join(found, "host", "left").select(
+        "page", lines.alias("lines"), F.when(F.col("line_keys").isNull(), lines).otherwise(rest).alias("kept"))
+    counts = {"n_lines": F.coalesce(F.array_size("lines"), F.lit(0)),
+              "n_dropped": F.coalesce(F.array_size("lines") - F.array_size("kept"), F.lit(0))}
+    columns = [F.array_join("kept", "\n").alias(c) if c == text_col else F.col("page")[c].alias(c)
+               for c in docs.columns if c not in counts]
+    return cleaned.select(*columns, *(value.alias(name) for name, value in counts.items()))
