@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from streamtally.llm.exact_dedup import exact_copies
 from streamtally.llm.language import identified_languages, learn_languages
+from streamtally.llm.license_scan import license_notices
 from streamtally.llm.line_dedup import without_boilerplate
 from streamtally.llm.near_dedup import near_copies
 from streamtally.llm.packing import packed_sequences
@@ -48,3 +49,8 @@ def toxicity(spark: SparkSession, folder: str) -> DataFrame:
     held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
     docs, labels = read_table(spark, folder, "documents"), read_table(spark, folder, "labels")
     return toxicity_scores(docs, learn_toxicity(docs, labels.filter(~held_out))).withColumn("held_out", held_out)
+
+
+def license_scan(spark: SparkSession, folder: str) -> DataFrame:
+    """The license notices in every document."""
+    return license_notices(read_table(spark, folder, "documents"))
