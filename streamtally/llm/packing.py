@@ -10,6 +10,7 @@ from __future__ import annotations
 import os
 import zlib
 from collections.abc import Iterator
+from unicodedata import is_normalized
 
 import numpy as np
 import pyarrow as pa
@@ -19,14 +20,12 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from streamtally.llm.storage import stored
-from streamtally.llm.words import coded_words, expanded, slices
+from streamtally.llm.words import WordValues, coded_words, slices
 
 #: The emptiest bins that a group hands on to the next round; its other bins are sequences.
 HANDED_ON = 64
 #: Groups packed together in the next round.
 FAN_IN = 8
-#: Distinct words whose ids a task remembers.
-KNOWN_WORDS = 300_000
 
 PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
 PLACED = PIECES + ", sequence_id long, offset long, handed_on boolean"
@@ -66,10 +65,8 @@ def _placed(pieces: pa.Table, bins: np.ndarray, offsets: np.ndarray, capacity: i
 
 def _pack_partition(tokenizer_file: str, capacity: int, end_id: int):
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = Tokenizer.from_file(tokenizer_file)
-        tokenizer.encode_special_tokens = True
-        known: dict[str, np.ndarray] = {}
-        found = [pieces_of(part, tokenizer, known, capacity, end_id)
+        known = WordValues(WordEncoder(Tokenizer.from_file(tokenizer_file)).encode, np.uint32)
+        found = [pieces_of(part, known, capacity, end_id)
                  for batch in batches for part in slices(batch, "body")]
         if found:
             pieces = pa.concat_tables(found)
@@ -79,20 +76,56 @@ def _pack_partition(tokenizer_file: str, capacity: int, end_id: int):
     return pack
 
 
-def pieces_of(part: pa.RecordBatch, tokenizer: Tokenizer, known: dict[str, np.ndarray], capacity: int,
-              end_id: int) -> pa.Table:
-    """The pieces of each document: its ids and the end id, cut where a document is longer than a sequence.
+class ModelLetters(dict):
+    """How a tokenizer's model reads each letter, after its normalizer and pre-tokenizer; for ``str.translate``."""
 
-    The tokenizer never joins what white space separates, so words are encoded once and remembered.
+    def __init__(self, tokenizer: Tokenizer) -> None:
+        super().__init__()
+        self.tokenizer = tokenizer
+
+    def __missing__(self, code: int) -> str:
+        parts = self.tokenizer.pre_tokenizer.pre_tokenize_str(self.tokenizer.normalizer.normalize_str(chr(code)))
+        self[code] = parts[0][0] if len(parts) == 1 else " "  # a letter that falls apart marks its word
+        return self[code]
+
+
+class WordEncoder:
+    """Ids of single words, by a tokenizer that never joins what white space separates.
+
+    Most words are letters with at most one mark after them.  These go to the
+    tokenizer's model directly, which takes a fraction of the time.
     """
+
+    def __init__(self, tokenizer: Tokenizer) -> None:
+        tokenizer.encode_special_tokens = True  # their names in a text are ordinary text
+        self.tokenizer, self.letters = tokenizer, ModelLetters(tokenizer)
+        self.marks = {mark: self._whole([mark])[0] for mark in ".,"}
+
+    def _whole(self, words: list[str]) -> list[list[int]]:
+        return [e.ids for e in self.tokenizer.encode_batch_fast(words, add_special_tokens=False)]
+
+    def encode(self, words: list[str]) -> list[list[int]]:
+        found: list[list[int]] = []
+        others: list[int] = []
+        tokenize, letters, marks = self.tokenizer.model.tokenize, self.letters, self.marks
+        for word in words:
+            after = marks.get(word[-1])
+            core = word if after is None else word[:-1]
+            if core.isalpha() and is_normalized("NFC", core) and " " not in (read := core.translate(letters)):
+                ids = [token.id for token in tokenize(read)]
+                found.append(ids if after is None else ids + after)
+            else:
+                others.append(len(found))
+                found.append([])
+        for at, ids in zip(others, self._whole([words[at] for at in others])):
+            found[at] = ids
+        return found
+
+
+def pieces_of(part: pa.RecordBatch, known: WordValues, capacity: int, end_id: int) -> pa.Table:
+    """The pieces of each document: its ids and the end id, cut where a document is longer than a sequence."""
     words, codes, bounds = coded_words(part["body"])
-    new = [w for w in words if w not in known]
-    if len(known) + len(new) > KNOWN_WORDS:
-        known.clear()
-        new = words
-    encoded = tokenizer.encode_batch(new, add_special_tokens=False)
-    known.update(zip(new, (np.array(e.ids, np.uint32) for e in encoded)))
-    ids, ends = expanded([known[w] for w in words], codes)
+    ids, ends = known.joined(words, codes)
     rows = []
     for doc_id, start, end in zip(part["doc_id"].to_pylist(), ends[bounds[:-1]], ends[bounds[1:]]):
         own = np.append(ids[start:end], end_id).astype("<u4")

@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import unicodedata
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -13,6 +14,9 @@ import regex
 #: Texts are worked on in slices of about this many bytes, which bounds a task's memory.
 SLICE_BYTES = 4 << 20
 
+#: Distinct words whose values a task remembers.
+KNOWN_WORDS = 500_000
+
 LETTERS = regex.compile(r"\p{M}*\p{L}[\p{L}\p{M}]*")
 
 
@@ -35,10 +39,10 @@ def coded_words(texts: pa.Array) -> tuple[list[str], np.ndarray, np.ndarray]:
     """
     split = pc.ascii_split_whitespace(pc.fill_null(texts, ""))
     words, owner = split.flatten(), pc.list_parent_indices(split).to_numpy(zero_copy_only=False)
-    filled = pc.not_equal(pc.binary_length(words), 0).to_numpy(zero_copy_only=False)
-    coded = words.dictionary_encode()
-    codes = coded.indices.to_numpy(zero_copy_only=False)[filled]
-    return coded.dictionary.to_pylist(), codes, np.searchsorted(owner[filled], np.arange(len(texts) + 1))
+    filled = pc.not_equal(pc.binary_length(words), 0)
+    coded = words.filter(filled).dictionary_encode()
+    bounds = np.searchsorted(owner[filled.to_numpy(zero_copy_only=False)], np.arange(len(texts) + 1))
+    return coded.dictionary.to_pylist(), coded.indices.to_numpy(zero_copy_only=False), bounds
 
 
 def letter_words(word: str) -> list[str]:
@@ -46,10 +50,38 @@ def letter_words(word: str) -> list[str]:
     return LETTERS.findall(unicodedata.normalize("NFC", word).lower())
 
 
-def expanded(parts: list[np.ndarray], codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """``parts[code]`` for all codes in a row, and the position where each begins (and the end)."""
-    sizes = np.fromiter(map(len, parts), np.int64, len(parts))
-    values = np.concatenate(parts) if parts else np.empty(0, np.int64)
-    starts = np.cumsum(sizes) - sizes
-    ends = np.concatenate([[0], np.cumsum(sizes[codes])])
-    return values[np.repeat(starts[codes] - ends[:-1], sizes[codes]) + np.arange(ends[-1])], ends
+class WordValues:
+    """Values of the distinct words that a task has met, each computed once.
+
+    ``compute`` returns the values of some words, one sequence per word.  After
+    ``KNOWN_WORDS`` words the table starts anew, which bounds its memory.
+    """
+
+    def __init__(self, compute: Callable[[list[str]], Iterable[Sequence]], dtype: type) -> None:
+        self.compute, self.dtype = compute, dtype
+        self._forget()
+
+    def _forget(self) -> None:
+        self.rows: dict[str, int] = {}
+        self.values, self.ends = np.empty(0, self.dtype), np.zeros(1, np.int64)
+
+    def of(self, words: list[str]) -> np.ndarray:
+        """The row of each word; the values of row r are ``values[ends[r]:ends[r + 1]]``."""
+        new = [w for w in words if w not in self.rows]
+        if self.rows and len(self.rows) + len(new) > KNOWN_WORDS:
+            self._forget()
+            new = words
+        if new:
+            found = list(self.compute(new))
+            ends = self.ends[-1] + np.cumsum(np.fromiter(map(len, found), np.int64, len(found)))
+            values = np.fromiter(chain.from_iterable(found), self.dtype, ends[-1] - self.ends[-1])
+            self.rows.update(zip(new, range(len(self.rows), len(self.rows) + len(new))))
+            self.values, self.ends = np.concatenate([self.values, values]), np.concatenate([self.ends, ends])
+        return np.fromiter(map(self.rows.__getitem__, words), np.int64, len(words))
+
+    def joined(self, words: list[str], codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The values of ``words[code]`` for all codes in a row, and where each begins (and the end)."""
+        rows = self.of(words)[codes]
+        starts, sizes = self.ends[rows], self.ends[rows + 1] - self.ends[rows]
+        ends = np.concatenate([[0], np.cumsum(sizes)])
+        return self.values[np.repeat(starts - ends[:-1], sizes) + np.arange(ends[-1])], ends
