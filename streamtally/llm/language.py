@@ -12,11 +12,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from streamtally.llm.character_models import CharacterModels, fit
-from streamtally.llm.words import coded_words, letter_words, slices
+from streamtally.llm.storage import stored
+from streamtally.llm.words import WordValues, coded_words, letter_words, slices
 
 UNKNOWN = "und"
-#: Distinct words whose scores a task remembers.
-KNOWN_WORDS = 200_000
 #: Nats per character above the usual that a rejected text has at least; random letters have 2 or more.
 LEAST_EXCESS = 1.5
 
@@ -33,21 +32,24 @@ class LanguageModel:
     most: np.ndarray
 
 
-def entropies(part: pa.RecordBatch, models: CharacterModels,
-              known: dict[str, np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+def _scores_of(models: CharacterModels) -> WordValues:
+    """For every word: the characters scored, and its log probability in each language."""
+    def score(words: list[str]) -> np.ndarray:
+        rows = np.zeros((len(words), len(models.languages) + 1), np.float32)
+        for start in range(0, len(words), 20_000):
+            parts = [letter_words(w) for w in words[start:start + 20_000]]
+            scores, sizes = models.word_scores([p for ps in parts for p in ps])
+            owner = start + np.repeat(np.arange(len(parts)), [len(ps) for ps in parts])
+            np.add.at(rows, owner, np.column_stack([sizes, scores]))
+        return rows
+    return WordValues(score, np.float32)
+
+
+def entropies(part: pa.RecordBatch, known: WordValues, languages: int) -> tuple[np.ndarray, np.ndarray]:
     """Of every text: the characters scored, and the cross-entropy per character in each language."""
     words, codes, bounds = coded_words(part["body"])
-    new = [w for w in words if w not in known]
-    if len(known) + len(new) > KNOWN_WORDS:
-        known.clear()
-        new = words
-    parts = [letter_words(w) for w in new]
-    scores, sizes = models.word_scores([p for ps in parts for p in ps])
-    owner = np.repeat(np.arange(len(new)), [len(ps) for ps in parts])
-    both = np.column_stack([np.bincount(owner, weights=column, minlength=len(new))
-                            for column in (sizes, *scores.T)])
-    known.update(zip(new, both))
-    table = np.array([known[w] for w in words]).reshape(len(words), len(models.languages) + 1)
+    rows = known.of(words)
+    table = known.values.reshape(-1, languages + 1)[rows]
     owner = np.repeat(np.arange(part.num_rows), np.diff(bounds))
     sums = np.column_stack([np.bincount(owner, weights=column[codes], minlength=part.num_rows)
                             for column in table.T])
@@ -78,12 +80,13 @@ def learn_languages(labelled: DataFrame, id_col: str = "doc_id", text_col: str =
     it is kept from the models and sets how sure their votes are and which
     cross-entropies are usual.
     """
+    texts = labelled.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("body"),
+                            F.col(lang_col).alias("lang")).filter("body is not null and lang is not null")
     order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
-    sample = (labelled.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("body"),
-                              F.col(lang_col).alias("lang"))
-              .filter("body is not null and lang is not null")
-              .withColumn("at", F.row_number().over(order)).filter(F.col("at") <= sample_docs)
-              .withColumn("aside", F.col("at") % 5 == 0))
+    chosen = stored(texts.select("doc_id", "lang").distinct().withColumn("at", F.row_number().over(order))
+                    .filter(F.col("at") <= sample_docs), "language-sample")
+    # At most sample_docs rows for each language.
+    sample = texts.join(F.broadcast(chosen), ["doc_id", "lang"]).withColumn("aside", F.col("at") % 5 == 0)
     often = Window.partitionBy("lang").orderBy(F.desc("n"), "word")
     counts = (sample.filter("not aside").select("body", "lang")
               .mapInArrow(_count_words, "lang string, word string, n long")
@@ -127,10 +130,10 @@ def _votes(found: np.ndarray, sharpness: float) -> np.ndarray:
 
 def _entropies_of(models: CharacterModels):
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known: dict[str, np.ndarray] = {}
+        known = _scores_of(models)
         for batch in batches:
             for part in slices(batch, "body"):
-                letters, found = entropies(part, models, known)
+                letters, found = entropies(part, known, len(models.languages))
                 yield pa.RecordBatch.from_pydict({"doc_id": part["doc_id"], "letters": letters,
                                                   "entropies": pa.array(list(found), pa.list_(pa.float64())),
                                                   "lang": part["lang"]})
@@ -141,13 +144,13 @@ def _identify(shared):
     def identify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model: LanguageModel = shared.value
         names = np.array([*model.models.languages, UNKNOWN], object)
-        known: dict[str, np.ndarray] = {}
+        known = _scores_of(model.models)
         for batch in batches:
             for part in slices(batch, "body"):
                 if len(names) == 1:
                     letters, found = np.zeros(part.num_rows, np.int64), np.zeros((part.num_rows, 1))
                 else:
-                    letters, found = entropies(part, model.models, known)
+                    letters, found = entropies(part, known, len(names) - 1)
                 best = np.where(letters > 0, found.argmin(axis=1), len(names) - 1)
                 lowest = found.min(axis=1)
                 language = np.minimum(best, max(len(names) - 2, 0))
