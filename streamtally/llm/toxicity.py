@@ -17,14 +17,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from streamtally.llm.neighbours import NeighbourIndex
-from streamtally.llm.words import coded_words, expanded, letter_words, slices
+from streamtally.llm.words import WordValues, coded_words, letter_words, slices
 
 #: Lengths of the word beginnings that may be terms.
 STEMS = range(3, 9)
 #: Examples that vote.
 NEAREST = 15
-#: Distinct words whose terms, and distinct vectors whose votes, a task remembers.
-KNOWN = 200_000
+#: Distinct vectors whose votes a task remembers.
+KNOWN = 100_000
 
 
 @dataclass
@@ -47,15 +47,14 @@ def word_terms(word: str) -> set[str]:
     return {*parts, *(part[:n] + "-" for part in parts for n in STEMS if len(part) > n)}
 
 
-def _term_counts(part: pa.RecordBatch, terms: dict[str, int], known: dict[str, np.ndarray]):
+def _terms_of(terms: dict[str, int]) -> WordValues:
+    return WordValues(lambda words: [sorted(terms[t] for t in word_terms(w) if t in terms) for w in words], np.int64)
+
+
+def _term_counts(part: pa.RecordBatch, terms: dict[str, int], known: WordValues):
     """For each text in order: its terms, how often each occurs, and where the text's terms begin."""
     words, codes, bounds = coded_words(part["body"])
-    if len(known) + len(words) > KNOWN:
-        known.clear()
-    for word in words:
-        if word not in known:
-            known[word] = np.array(sorted(terms[t] for t in word_terms(word) if t in terms), np.int64)
-    found, ends = expanded([known[w] for w in words], codes)
+    found, ends = known.joined(words, codes)
     text = np.repeat(np.arange(part.num_rows), np.diff(ends[bounds]))
     pairs, counts = np.unique(text * max(len(terms), 1) + found, return_counts=True)
     text, found = np.divmod(pairs, max(len(terms), 1))
@@ -85,7 +84,7 @@ def _sample_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 
 def _texts_with_terms(terms: dict[str, int]):
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known: dict[str, np.ndarray] = {}
+        known = _terms_of(terms)
         for batch in batches:
             texts = np.zeros(len(terms) + 1, np.int64)
             for part in slices(batch, "body"):
@@ -98,7 +97,7 @@ def _texts_with_terms(terms: dict[str, int]):
 
 def _example_terms(terms: dict[str, int]):
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known: dict[str, np.ndarray] = {}
+        known = _terms_of(terms)
         for batch in batches:
             for part in slices(batch, "body"):
                 found, counts, bounds = _term_counts(part, terms, known)
@@ -146,17 +145,18 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", t
         held[row["term"]] = row["texts"]
     idf = 1 + np.log((1 + held[-1]) / (1 + held[:-1]))
     examples = (sample.mapInArrow(_example_terms(terms), "doc_id long, toxic boolean, terms array<long>, counts array<long>")
-                .toPandas().sort_values("doc_id"))
+                .toArrow().to_pylist())
     return _model(terms, idf, examples)
 
 
-def _model(terms: dict[str, int], idf: np.ndarray, examples) -> ToxicityModel:
+def _model(terms: dict[str, int], idf: np.ndarray, examples: list[dict]) -> ToxicityModel:
     """Examples with the same vector become one, which votes with the weight of all."""
     same: dict[tuple, list] = {}
-    for doc_id, toxic, found, counts in examples.itertuples(index=False):
-        entry = same.setdefault((found.tobytes(), counts.tobytes()), [doc_id, 0, 0, _vector(found, counts, idf)])
+    for row in sorted(examples, key=lambda r: r["doc_id"]):
+        found, counts = (np.array(row[c], np.int64) for c in ("terms", "counts"))
+        entry = same.setdefault((found.tobytes(), counts.tobytes()), [row["doc_id"], 0, 0, _vector(found, counts, idf)])
         entry[1] += 1
-        entry[2] += toxic
+        entry[2] += row["toxic"]
     entries = sorted(same.values(), key=lambda e: (e[3][0].tolist(), e[0]))  # alike examples share blocks
     index = NeighbourIndex.build([e[3] for e in entries], len(idf) + 1)
     ids, counts, toxic = (np.array([e[k] for e in entries]) for k in range(3))
@@ -188,7 +188,7 @@ def _votes(model: ToxicityModel, terms: np.ndarray, weights: np.ndarray, without
 def _score(shared):
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model: ToxicityModel = shared.value
-        known: dict[str, np.ndarray] = {}
+        known = _terms_of(model.terms)
         judged: dict[tuple, tuple[float, list[int]]] = {}
         for batch in batches:
             for part in slices(batch, "body"):
