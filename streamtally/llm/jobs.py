@@ -9,8 +9,10 @@ from streamtally.llm.exact_dedup import exact_copies
 from streamtally.llm.language import identified_languages, learn_languages
 from streamtally.llm.license_scan import license_notices
 from streamtally.llm.line_dedup import without_boilerplate
+from streamtally.llm.main_text import learn_scores, main_texts
 from streamtally.llm.near_dedup import near_copies
 from streamtally.llm.packing import packed_sequences
+from streamtally.llm.pieces import piece_ids
 from streamtally.llm.toxicity import learn_toxicity, toxicity_scores
 from streamtally.sources.catalog import read_table
 
@@ -54,3 +56,14 @@ def toxicity(spark: SparkSession, folder: str) -> DataFrame:
 def license_scan(spark: SparkSession, folder: str) -> DataFrame:
     """The license notices in every document."""
     return license_notices(read_table(spark, folder, "documents"))
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every web page."""
+    pages = read_table(spark, folder, "pages")
+    return main_texts(pages, learn_scores(pages))
+
+
+def piece_encoding(spark: SparkSession, folder: str) -> DataFrame:
+    """The SentencePiece ids of every document."""
+    return piece_ids(read_table(spark, folder, "documents"))
