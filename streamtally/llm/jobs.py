@@ -14,6 +14,7 @@ from streamtally.llm.near_dedup import near_copies
 from streamtally.llm.packing import packed_sequences
 from streamtally.llm.pieces import piece_ids
 from streamtally.llm.toxicity import learn_toxicity, toxicity_scores
+from streamtally.llm.vector_search import largest_products
 from streamtally.sources.catalog import read_table
 
 
@@ -67,3 +68,9 @@ def page_texts(spark: SparkSession, folder: str) -> DataFrame:
 def piece_encoding(spark: SparkSession, folder: str) -> DataFrame:
     """The SentencePiece ids of every document."""
     return piece_ids(read_table(spark, folder, "documents"))
+
+
+def vector_search(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 nearest embeddings by inner product of every twentieth one."""
+    vectors = read_table(spark, folder, "embeddings")
+    return largest_products(vectors, vectors.filter("vec_id % 20 = 0"))
