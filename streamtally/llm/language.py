@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from streamtally.llm.character_models import CharacterModels, fit
-from streamtally.llm.storage import stored
+from streamtally.llm.storage import shared_value, stored
 from streamtally.llm.words import WordValues, coded_words, letter_words, slices
 
 UNKNOWN = "und"
@@ -142,7 +142,7 @@ def _entropies_of(models: CharacterModels):
 
 def _identify(shared):
     def identify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model: LanguageModel = shared.value
+        model: LanguageModel = shared()
         names = np.array([*model.models.languages, UNKNOWN], object)
         known = _scores_of(model.models)
         for batch in batches:
@@ -176,7 +176,7 @@ def identified_languages(docs: DataFrame, model: LanguageModel, id_col: str = "d
     rejected; so is every text if nothing was learned.  Ties go to the language
     whose name sorts first.  Repeated rows are scored each; other columns are ignored.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(model)  # bounded by the sample it was learned from
+    shared = shared_value(docs.sparkSession, model)  # bounded by the sample it was learned from
     return (docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("body"))
             .mapInArrow(_identify(shared), "doc_id long, lang_pred string, score double, "
                                            "cross_entropy double, accepted boolean"))

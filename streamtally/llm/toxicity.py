@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from streamtally.llm.neighbours import NeighbourIndex
+from streamtally.llm.storage import shared_value
 from streamtally.llm.words import WordValues, coded_words, letter_words, slices
 
 #: Lengths of the word beginnings that may be terms.
@@ -187,7 +188,7 @@ def _votes(model: ToxicityModel, terms: np.ndarray, weights: np.ndarray, without
 
 def _score(shared):
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model: ToxicityModel = shared.value
+        model: ToxicityModel = shared()
         known = _terms_of(model.terms)
         judged: dict[tuple, tuple[float, list[int]]] = {}
         for batch in batches:
@@ -221,6 +222,6 @@ def toxicity_scores(docs: DataFrame, model: ToxicityModel, id_col: str = "doc_id
     Without labelled examples every score is 0.  Repeated rows are scored each;
     other columns are ignored.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(model)  # bounded by the sample it was learned from
+    shared = shared_value(docs.sparkSession, model)  # bounded by the sample it was learned from
     return (docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("body"))
             .mapInArrow(_score(shared), "doc_id long, score double, predicted int, evidence array<long>"))
