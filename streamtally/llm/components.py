@@ -34,7 +34,7 @@ def _state(edges: DataFrame) -> tuple:
 
 
 def components(links: DataFrame) -> DataFrame:
-    """The component of every linked node: ``node``, ``component`` (its smallest node).
+    """The component of the linked nodes: ``node``, ``component`` (its smallest node, which has no row of its own).
 
     ``links`` has two columns of node numbers in any order; repeated links and
     links of a node with itself do no harm.  Nodes without a link to another
