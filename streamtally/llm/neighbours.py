@@ -15,9 +15,11 @@ class NeighbourIndex:
 
     Examples stand in blocks of ``BLOCK``.  ``most[term, block]`` is the largest
     weight of a term within a block, so a block's best possible similarity is
-    known before any of its postings are read.
+    known before any of its postings are read.  The postings of a term in a
+    block begin at ``starts[term, block]`` and end where the next block's begin.
     """
 
+    count: int
     starts: np.ndarray
     examples: np.ndarray
     weights: np.ndarray
@@ -30,25 +32,34 @@ class NeighbourIndex:
         term = np.concatenate([v[0] for v in vectors]) if vectors else np.empty(0, np.int64)
         weight = np.concatenate([v[1] for v in vectors]) if vectors else np.empty(0)
         order = np.lexsort((example, term))
-        most = np.zeros((terms, -(-len(vectors) // BLOCK)))
+        blocks = -(-len(vectors) // BLOCK)
+        most = np.zeros((terms, blocks))
         np.maximum.at(most, (term, example // BLOCK), weight)
-        return NeighbourIndex(np.searchsorted(term[order], np.arange(terms + 1)), example[order], weight[order], most)
+        places = np.add.outer(np.arange(terms) * blocks, np.arange(blocks + 1))
+        starts = np.searchsorted((term * blocks + example // BLOCK)[order], places)
+        return NeighbourIndex(len(vectors), starts, example[order], weight[order], most)
+
+    def cosines(self, terms: np.ndarray, weights: np.ndarray, blocks: np.ndarray) -> np.ndarray:
+        """The similarity of every example in some blocks; 0 for those in others."""
+        starts = self.starts[np.ix_(terms, blocks)]
+        sizes = self.starts[np.ix_(terms, blocks + 1)] - starts
+        each = np.repeat(weights, sizes.sum(axis=1))
+        starts, sizes = starts.ravel(), sizes.ravel()
+        postings = np.repeat(starts - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
+        return np.bincount(self.examples[postings], weights=each * self.weights[postings], minlength=self.count)
 
     def nearest(self, terms: np.ndarray, weights: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
-        """The ``count`` most similar examples and their cosines; ties go to the earlier example."""
+        """The ``count`` most similar examples and their cosines; ties go to the earlier example.
+
+        The most promising block sets a bar, and only blocks that may pass it are read.
+        """
+        if not self.count:
+            return np.empty(0, np.int64), np.empty(0)
         bounds = weights @ self.most[terms]
-        found, cosines = np.empty(0, np.int64), np.empty(0)
-        for block in np.argsort(-bounds, kind="stable"):
-            if len(found) == count and bounds[block] < cosines[-1] - 1e-12:
-                break
-            sums = np.zeros(BLOCK)
-            for term, weight in zip(terms, weights):
-                start, end = self.starts[term], self.starts[term + 1]
-                start, end = start + np.searchsorted(self.examples[start:end], (block * BLOCK, (block + 1) * BLOCK))
-                sums[self.examples[start:end] - block * BLOCK] += weight * self.weights[start:end]
-            near = np.flatnonzero(sums)
-            found = np.concatenate([found, near + block * BLOCK])
-            cosines = np.concatenate([cosines, sums[near]])
-            best = np.lexsort((found, -np.round(cosines, 12)))[:count]
-            found, cosines = found[best], cosines[best]
-        return found, cosines
+        first = self.cosines(terms, weights, np.array([bounds.argmax()]))
+        bar = np.partition(first, -count)[-count] if self.count > count else 0.0
+        found = np.round(self.cosines(terms, weights, np.flatnonzero(bounds >= bar - 1e-9)), 12)
+        last = np.partition(found, -count)[-count] if self.count > count else 0.0
+        near = np.flatnonzero((found >= last) & (found > 0))
+        near = near[np.argsort(-found[near], kind="stable")][:count]
+        return near, found[near]

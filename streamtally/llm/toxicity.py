@@ -49,7 +49,13 @@ def word_terms(word: str) -> set[str]:
 
 
 def _terms_of(terms: dict[str, int]) -> WordValues:
-    return WordValues(lambda words: [sorted(terms[t] for t in word_terms(w) if t in terms) for w in words], np.int64)
+    heads = {term[:min(STEMS)] for term in terms}  # most words begin like no term
+
+    def find(word: str) -> list[int]:
+        if not any(part[:min(STEMS)] in heads for part in letter_words(word)):
+            return []
+        return sorted(terms[t] for t in word_terms(word) if t in terms)
+    return WordValues(lambda words: map(find, words), np.int64)
 
 
 def _term_counts(part: pa.RecordBatch, terms: dict[str, int], known: WordValues):
@@ -122,10 +128,11 @@ def _rising(votes: np.ndarray, toxic: np.ndarray, weights: np.ndarray) -> tuple[
 
 
 def learn_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                   label_col: str = "toxic", sample_docs: int = 12_000, most_terms: int = 3_000) -> ToxicityModel:
+                   label_col: str = "toxic", sample_docs: int = 12_000, most_terms: int = 500,
+                   least_share: float = 0.01) -> ToxicityModel:
     """Learn from at most ``sample_docs`` labelled documents, those whose ids have the smallest hashes.
 
-    How many texts hold each term is counted over all of ``docs``.
+    Terms stand in ``least_share`` of the toxic ones at least.  How many texts hold each term is counted over all of ``docs``.
     """
     texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("body"))
     chosen = (labels.select(F.col(id_col).cast("long").alias("doc_id"), (F.col(label_col) == 1).alias("toxic"))
@@ -136,7 +143,7 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", t
               .groupBy("term").agg(F.sum("toxic").alias("toxic"), F.sum("harmless").alias("harmless")))
     toxic_docs, all_docs = sample.agg(F.count_if("toxic"), F.count("toxic")).first()
     expected = (F.col("toxic") + F.col("harmless")) * (toxic_docs / max(all_docs, 1))
-    telling = (counts.filter(F.col("toxic") >= 3)
+    telling = (counts.filter(F.col("toxic") >= max(3, least_share * toxic_docs))
                .withColumn("surplus", (F.col("toxic") - expected) / F.sqrt(expected)).filter("surplus >= 4")
                .orderBy(F.desc("surplus"), "term").limit(most_terms))
     terms = {row["term"]: at for at, row in enumerate(telling.select("term").collect())}

@@ -47,6 +47,8 @@ def coded_words(texts: pa.Array) -> tuple[list[str], np.ndarray, np.ndarray]:
 
 def letter_words(word: str) -> list[str]:
     """The runs of letters in a word, in lower case."""
+    if word.isascii() and word.isalpha():
+        return [word.lower()]
     return LETTERS.findall(unicodedata.normalize("NFC", word).lower())
 
 
