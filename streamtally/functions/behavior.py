@@ -79,7 +79,7 @@ def float_text(x: Column) -> Column:
     Integral values are written without a fraction ('3', '-1'); others use
     the shortest round-trip form ('1.5119122', '5.0E-4').
     """
-    integral = x == F.floor(x)
+    integral = (F.abs(x) >= 2**24) | (x == F.floor(x))  # floor ends at the largest BIGINT
     return F.when(integral, F.format_string("%.0f", x.cast("double"))).otherwise(x.cast("string"))
 
 

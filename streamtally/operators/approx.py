@@ -59,14 +59,16 @@ def _misra_gries(counters: int):
 
 
 def _prune(summary: pd.Series, counters: int) -> pd.Series:
-    """Keep the counters largest counts minus the next largest one (a Misra-Gries summary)."""
+    """Keep the counters largest counts minus the next largest one (a Misra-Gries summary).
+
+    Words whose count falls to zero stay, so that equally rare words still fill a list.
+    """
     if len(summary) <= counters:
         return summary
     # Ties are broken by word so that a retried task builds the same summary.
     ordered = summary.sort_index().sort_values(ascending=False, kind="stable")
     cut = ordered.iloc[counters]
-    kept = ordered.iloc[:counters] - cut
-    return kept[kept > 0]
+    return ordered.iloc[:counters] - cut
 
 
 def heavy_hitters(words: DataFrame, k: int = 10, counters: int = HEAVY_HITTER_COUNTERS) -> DataFrame:

@@ -50,7 +50,9 @@ def late_records(records: DataFrame) -> DataFrame:
     in_chunk = (Window.partitionBy("topic", "partition", "chunk").orderBy("offset")
                 .rowsBetween(Window.unboundedPreceding, -1))
     rows = rows.withColumn("prev_max", F.max("timestamp").over(in_chunk))
-    chunk_max = rows.groupBy("topic", "partition", "chunk").agg(F.max("timestamp").alias("cmax"))
+    # Copies do not change a maximum, so the chunks' maxima come from the records as they are.
+    chunk_max = (records.groupBy("topic", "partition", F.floor(F.col("offset") / F.lit(OFFSET_CHUNK)).alias("chunk"))
+                 .agg(F.max("timestamp").alias("cmax")))
     earlier = (Window.partitionBy("topic", "partition").orderBy("chunk")
                .rowsBetween(Window.unboundedPreceding, -1))
     carry = chunk_max.select("topic", "partition", "chunk",

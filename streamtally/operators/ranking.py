@@ -115,7 +115,9 @@ def board_per_tick(intervals: DataFrame, key: str, value: str, k: int, n_ticks:
     Output: (tick, rank, key, value).
     """
     ordering = [F.col(value).desc() if order_desc else F.col(value).asc(), F.col(key).asc()]
-    live = intervals.filter(F.col("lo") < F.col("hi"))
+    work_root(intervals.sparkSession)
+    # The floor and the board both read the intervals, so these are worked out once.
+    live = intervals.filter(F.col("lo") < F.col("hi")).checkpoint(eager=True)
     if order_desc:
         live = _drop_never_ranked(live, key, value, k, n_ticks)
     nodes = _cover_nodes(live, [key, value])

@@ -57,8 +57,11 @@ class _FoldProcessor(StatefulProcessor):
         current = self._current()
         for chunk in rows:
             current = self.fold(current, chunk)
-        self.state.update((current,))
-        yield pd.DataFrame({self.key: [key[0]], self.state_name: [current]})
+        if current is None:
+            self.state.clear()
+        else:
+            self.state.update((current,))
+            yield pd.DataFrame({self.key: [key[0]], self.state_name: [current]})
 
     def handleInitialState(self, key, initialState: pd.DataFrame, timerValues) -> None:
         self.state.update((initialState[self.state_name].iloc[0],))
@@ -72,7 +75,8 @@ def keyed_state_fold(stream: DataFrame, key: str, fold: Fold, state_name: str,
     """(key, state_name) after each micro-batch, for keys with input in it.
 
     ``fold(state, rows)`` gets the previous state (None for a new key) and a
-    pandas chunk of the key's new rows, and returns the new state; it may be
+    pandas chunk of the key's new rows, and returns the new state, or None to
+    forget the key, which then has no row in this micro-batch; it may be
     called several times per micro-batch when the key has many rows.
     """
     out = T.StructType([T.StructField(key, stream.schema[key].dataType),

@@ -23,27 +23,28 @@ CLEAN_TOPIC = "page-activity-clean"
 AS_OF = dt.datetime(2026, 5, 4, 12, 0, 0, tzinfo=dt.timezone.utc)
 
 
-def land_behavior(spark: SparkSession, folder: str, out: str) -> str:
+def land_behavior(spark: SparkSession, folder: str, out: str) -> DataFrame:
     """One pass over the behavior topic: valid rows and quarantined records into one table.
 
     The table at ``out`` is partitioned by status ('valid', 'quarantine'), so
-    nothing is parsed twice and invalid records are kept, never dropped.
+    nothing is parsed twice and invalid records are kept, never dropped.  The
+    table is read back with its schema, as either partition may be missing.
     """
-    split_behavior(inputs.behavior_records(spark, folder)).write.partitionBy("status").parquet(out)
-    return out
+    rows = split_behavior(inputs.behavior_records(spark, folder))
+    rows.write.partitionBy("status").parquet(out)
+    return spark.read.schema(rows.schema).parquet(out)
 
 
 def behavior_parse(spark: SparkSession, folder: str) -> DataFrame:
     """Typed rows of every valid distinct message, landed in a table beside the quarantine."""
-    out = land_behavior(spark, folder, os.path.join(new_job_dir(spark, "behavior_parse"), "landed"))
-    return spark.read.parquet(os.path.join(out, "status=valid")).select(*PARSED_COLUMNS)
+    landed = land_behavior(spark, folder, os.path.join(new_job_dir(spark, "behavior_parse"), "landed"))
+    return landed.filter("status = 'valid'").select(*PARSED_COLUMNS)
 
 
 def behavior_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     """Every distinct record that does not parse, with its text and reason, landed in a table."""
-    out = land_behavior(spark, folder, os.path.join(new_job_dir(spark, "behavior_quarantine"), "landed"))
-    return spark.read.parquet(os.path.join(out, "status=quarantine")).select(
-        "topic", "partition", "offset", "ts", "value", "reason")
+    landed = land_behavior(spark, folder, os.path.join(new_job_dir(spark, "behavior_quarantine"), "landed"))
+    return landed.filter("status = 'quarantine'").select("topic", "partition", "offset", "ts", "value", "reason")
 
 
 def behavior_encode(spark: SparkSession, folder: str) -> DataFrame:
@@ -222,6 +223,6 @@ def behavior_hourly_export(spark: SparkSession, folder: str, out: str | None = N
         "hour", utc_hour(F.col("ts")))
     (rows.repartitionByRange("date", "hour", *RECORD_ID).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy("date", "hour").parquet(out))
-    back = spark.read.parquet(out)
+    back = spark.read.schema(rows.schema).parquet(out)
     return back.select(*[c for c in rows.columns if c not in ("date", "hour")],
                        F.col("date").cast("date"), F.col("hour").cast("int"))

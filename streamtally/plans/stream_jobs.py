@@ -14,14 +14,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from streamtally.operators import popularity
+from streamtally.operators import popularity, words
 from streamtally.operators.state import keyed_state_fold as fold_by_key
 from streamtally.operators.state import sum_fold
 from streamtally.operators.behavior import parse_lines, scored_lines
 from streamtally.plans import inputs
 from streamtally.session import new_job_dir
 from streamtally.sources.lines import as_lines, line_table_stream
-from streamtally.sources.topics import recorded_topic_stream
+from streamtally.sources.topics import kafka_subscribe, recorded_topic_stream
 from streamtally.streaming import jobs
 from streamtally.streaming.sinks import read_epochs, write_epoch
 
@@ -42,7 +42,17 @@ def _run(queries) -> None:
             raise q.exception()
 
 
+TOPICS = {inputs.BEHAVIOR: "page-activity", inputs.WORDS: "chat-lines"}
+
+
 def _topic(spark: SparkSession, folder: str, table: str) -> DataFrame:
+    """The table's topic in Kafka when ``streamtally.kafka.source`` names its servers, else the recorded table.
+
+    ``streamtally.kafka.startingOffsets`` says where a first start begins: ``latest`` unless set.
+    """
+    servers = spark.conf.get("streamtally.kafka.source", None)
+    if servers:
+        return kafka_subscribe(spark, servers, TOPICS[table], spark.conf.get("streamtally.kafka.startingOffsets", "latest"))
     return recorded_topic_stream(spark, folder, table)
 
 
@@ -120,6 +130,12 @@ def kafka_running_word_count(spark: SparkSession, folder: str) -> DataFrame:
     return jobs.word_changelog(spark, out)
 
 
+def running_top_words(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten words with the highest running count at every tick; batch counts live in the checkpoint."""
+    out = _counts(spark, "running_top_words", _topic_texts(spark, folder))
+    return words.running_board(jobs.read_word_counts(spark, out))
+
+
 def kafka_sliding_word_count_watermarked(spark: SparkSession, folder: str) -> DataFrame:
     """Sliding counts finalised once a one-minute watermark passes each window."""
     out, ckpt = _dirs(spark, "kafka_sliding_word_count_watermarked")
@@ -175,16 +191,19 @@ def keyed_state_fold(spark: SparkSession, folder: str) -> DataFrame:
     each micro-batch emits the new state of every page with messages in it.
     """
     out, ckpt = _dirs(spark, "keyed_state_fold")
-    # The stateful processor API keeps its state in RocksDB; a session on another
-    # state store provider is switched before this query starts.
-    if "RocksDB" not in (spark.conf.get(STATE_PROVIDER, "") or ""):
-        spark.conf.set(STATE_PROVIDER, ROCKSDB_PROVIDER)
     scored = scored_lines(parse_lines(jobs.distinct_topic_records(_topic(spark, folder, inputs.BEHAVIOR))))
     folded = fold_by_key(scored.select("page_id", "score"), "page_id", sum_fold("score"), "score",
                          T.DoubleType(), initial=inputs.seed_totals(spark, folder))
     path = os.path.join(out, "changelog")
-    _run(folded.writeStream.outputMode("update")
-         .foreachBatch(lambda batch, epoch: write_epoch(batch, path, epoch))
-         .option("checkpointLocation", ckpt).trigger(availableNow=True).start())
+    # The stateful processor API keeps its state in RocksDB; a query reads the setting when it starts.
+    before = spark.conf.get(STATE_PROVIDER)
+    spark.conf.set(STATE_PROVIDER, ROCKSDB_PROVIDER)
+    try:
+        query = (folded.writeStream.outputMode("update")
+                 .foreachBatch(lambda batch, epoch: write_epoch(batch, path, epoch))
+                 .option("checkpointLocation", ckpt).trigger(availableNow=True).start())
+    finally:
+        spark.conf.set(STATE_PROVIDER, before)
+    _run(query)
     return read_epochs(spark, path, "page_id string, score double").select(
         "epoch", "page_id", F.col("score").cast("double"))

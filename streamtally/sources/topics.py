@@ -30,24 +30,25 @@ _KAFKA_MANAGED = {"key.deserializer", "value.deserializer", "auto.offset.reset",
                   "enable.auto.commit", "group.id"}
 
 
+def kafka_options(servers: str, topics: str | list[str], starting_offsets: str = "latest",
+                  **options: str) -> dict[str, str]:
+    """The Kafka source's options for a subscription."""
+    for key in options:
+        if key.removeprefix("kafka.") in _KAFKA_MANAGED:
+            raise ValueError(f"option {key} is managed by the Kafka source")
+    return {"kafka.bootstrap.servers": servers,
+            "subscribe": topics if isinstance(topics, str) else ",".join(topics),
+            "startingOffsets": starting_offsets, "failOnDataLoss": "true", **options}
+
+
 def kafka_subscribe(spark: SparkSession, servers: str, topics: str | list[str],
-                    starting_offsets: str = "earliest", **options: str) -> DataFrame:
-    """Subscribe to Kafka topics as a stream of records.
+                    starting_offsets: str = "latest", **options: str) -> DataFrame:
+    """Subscribe to Kafka topics as a stream of records, from new ones on unless told otherwise.
 
     Offsets live in the query checkpoint, so a restart resumes where the last
     committed batch ended.  Needs the spark-sql-kafka package on the classpath.
     """
-    if isinstance(topics, (list, tuple)):
-        topics = ",".join(topics)
-    reader = (spark.readStream.format("kafka")
-              .option("kafka.bootstrap.servers", servers)
-              .option("subscribe", topics)
-              .option("startingOffsets", starting_offsets)
-              .option("failOnDataLoss", "true"))
-    for key, value in options.items():
-        if key.removeprefix("kafka.") in _KAFKA_MANAGED:
-            raise ValueError(f"option {key} is managed by the Kafka source")
-        reader = reader.option(key, value)
+    reader = spark.readStream.format("kafka").options(**kafka_options(servers, topics, starting_offsets, **options))
     try:
         return reader.load()
     except Exception as err:

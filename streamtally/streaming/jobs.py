@@ -128,7 +128,8 @@ def watermarked_sliding_counts(texts: DataFrame, out: str, checkpoint: str, dela
 
     Append mode writes every window exactly once, when ``ts`` has advanced
     ``delay`` past its end; records arriving behind the watermark are dropped
-    and window state is evicted, so state stays bounded for open vocabularies.
+    and window state is evicted, so the counts' state stays bounded for open
+    vocabularies (de-duplicating ``texts`` keeps state of its own).
     """
     counts = (words.tokenize(texts.withWatermark("ts", delay), ["ts"])
               .groupBy(sliding(F.col("ts"), length, step).alias("w"), "word")
@@ -150,34 +151,32 @@ def page_batch_sums(records: DataFrame, seed: DataFrame | None, out: str, checkp
                     redelivery_horizon: str | None = None) -> list[StreamingQuery]:
     """Popularity per 5-second batch and page, with invalid records set aside.
 
-    Two queries share the topic: one keeps (window_end, page_id) sums and
-    message counts in its checkpoint state and writes changed keys to
-    ``out/sums`` each micro-batch; the other appends every invalid record,
-    with its reason, to ``out/quarantine``.  The seed totals are written to
-    ``out/seed`` when the job first starts, together with its checkpoint; a
+    Each micro-batch is parsed once.  Its sums per (window_end, page_id) go to
+    ``out/sums`` and its invalid records, with the reason, to
+    ``out/quarantine``.  Readers add the sums up, so late messages only add
+    rows and no sums are kept in the query's state.  The seed totals are written
+    to ``out/seed`` when the job first starts, together with its checkpoint; a
     restart finds them and never applies them twice.
     """
-    spark = records.sparkSession
-    _seed_once(spark, seed, out)
-    parsed = parse_lines(distinct_topic_records(records, redelivery_horizon))
-    sums = (scored_lines(parsed).groupBy(tumbling(F.col("ts"), interval).alias("w"), "page_id")
-            .agg(F.count(F.lit(1)).alias("messages"), F.sum("score").alias("score"))
-            .select(F.col("w.end").alias("window_end"), "page_id", "messages", "score"))
-    sums_path = os.path.join(out, "sums")
-    q1 = _start(sums.writeStream.outputMode("update")
-                .foreachBatch(lambda batch, epoch: write_epoch(batch, sums_path, epoch)),
-                os.path.join(checkpoint, "sums"), trigger)
-    bad = invalid_lines(parse_lines(distinct_topic_records(records, redelivery_horizon)))
-    q2 = _start(bad.writeStream.format("parquet").option("path", os.path.join(out, "quarantine"))
-                .outputMode("append"), os.path.join(checkpoint, "quarantine"), trigger)
-    return [q1, q2]
+    _seed_once(records.sparkSession, seed, out)
+
+    def sink(batch: DataFrame, epoch_id: int) -> None:
+        parsed = parse_lines(batch).persist()
+        sums = (scored_lines(parsed).groupBy(tumbling(F.col("ts"), interval).end.alias("window_end"), "page_id")
+                .agg(F.count(F.lit(1)).alias("messages"), F.sum("score").alias("score")))
+        write_epoch(sums, os.path.join(out, "sums"), epoch_id)
+        write_epoch(invalid_lines(parsed), os.path.join(out, "quarantine"), epoch_id)
+        parsed.unpersist()
+
+    rows = distinct_topic_records(records, redelivery_horizon)
+    return [_start(rows.writeStream.foreachBatch(sink), checkpoint, trigger)]
 
 
 def read_page_batch_sums(spark: SparkSession, out: str) -> DataFrame:
     """Current (window_end, page_id, messages, score) of a ``page_batch_sums`` job."""
     rows = read_epochs(spark, os.path.join(out, "sums"),
                        "window_end timestamp, page_id string, messages long, score double")
-    return latest_per_key(rows, ["window_end", "page_id"])
+    return rows.groupBy("window_end", "page_id").agg(F.sum("messages").alias("messages"), F.sum("score").alias("score"))
 
 
 def read_seed(spark: SparkSession, out: str) -> DataFrame | None:

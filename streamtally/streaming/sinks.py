@@ -37,27 +37,21 @@ def read_epochs(spark: SparkSession, path: str, schema: str | None = None) -> Da
 def latest_per_key(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The row of the latest epoch for every key (the current value of an update-mode table)."""
     values = [c for c in rows.columns if c not in keys and c != "epoch"]
-    latest = rows.groupBy(*keys).agg(F.max_by(F.struct(*values), "epoch").alias("v"))
-    return latest.select(*keys, *[F.col(f"v.{c}").alias(c) for c in values])
-
-
-CONSOLE_LINES = 200
+    return rows.groupBy(*keys).agg(*[F.max_by(c, "epoch").alias(c) for c in values])
 
 
 def preview(batch: DataFrame, group: str, order: Sequence[Column], rows: int = 10,
-            path: str | None = None, epoch_id: int | None = None,
-            console_lines: int = CONSOLE_LINES) -> None:
-    """Print at most ``rows`` rows of each group of a micro-batch, and optionally keep them.
-
-    The per-group limit is planned as a partial limit before the shuffle.
-    ``path`` keeps every previewed row; the console gets the first
-    ``console_lines`` of them in group order, since a replayed backlog can
-    put thousands of windows into one micro-batch.
+            path: str | None = None, epoch_id: int | None = None) -> None:
+    """Print up to ``rows`` rows of each group of a micro-batch, and optionally keep them.
+
+    The per-group limit is planned as a partial limit before the shuffle.  The
+    printed rows reach the driver one partition at a time, so a replayed backlog
+    with thousands of windows is printed whole.
     """
-    shown = top_k_per_group(batch, [group], order, rows, "_preview_rank").drop("_preview_rank")
+    shown = top_k_per_group(batch, [group], order, rows, "_preview_rank").drop("_preview_rank").persist()
     if path is not None:
-        shown = shown.persist()
         write_epoch(shown, path, epoch_id)
-    shown.orderBy(group, *order).show(console_lines, truncate=False)
-    if path is not None:
-        shown.unpersist()
+    print(*shown.columns, sep=" | ")
+    for row in shown.orderBy(group, *order).toLocalIterator():
+        print(*row, sep=" | ")
+    shown.unpersist()
