@@ -11,6 +11,11 @@ from pyspark.sql import functions as F
 from streamtally.session import new_job_dir
 
 
+#: Rows that a Python worker gets at once while a table is written; whole texts can be long.
+BATCH_ROWS = 1_000
+_BATCH_SETTING = "spark.sql.execution.arrow.maxRecordsPerBatch"
+
+
 def stored(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` to a new folder under the shared checkpoint folder and read it back.
 
@@ -18,7 +23,12 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     executor never causes the steps before to run again.
     """
     path = new_job_dir(df.sparkSession, name)
-    df.write.parquet(path)
+    before = df.sparkSession.conf.get(_BATCH_SETTING)
+    df.sparkSession.conf.set(_BATCH_SETTING, BATCH_ROWS)
+    try:
+        df.write.parquet(path)
+    finally:
+        df.sparkSession.conf.set(_BATCH_SETTING, before)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
