@@ -26,6 +26,11 @@ from streamtally.streaming import jobs
 from streamtally.streaming.sinks import read_epochs, write_epoch
 
 
+# Tables are read with their schema, as a stream without rows writes no file.
+RECORDS = "topic string, partition int, offset long, ts timestamp, value string"
+LINES = "ts timestamp, value string"
+COUNTS = "window_end timestamp, word string, n long"
+
 STATE_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
@@ -60,21 +65,21 @@ def word_topic_ingest(spark: SparkSession, folder: str) -> DataFrame:
     """Land the text topic as decoded lines, each record once."""
     out, ckpt = _dirs(spark, "word_topic_ingest")
     _run(jobs.ingest_topic(_topic(spark, folder, inputs.WORDS), out, ckpt))
-    return spark.read.parquet(out)
+    return spark.read.schema(RECORDS).parquet(out)
 
 
 def behavior_topic_ingest(spark: SparkSession, folder: str) -> DataFrame:
     """Land the behavior topic as decoded lines, each record once."""
     out, ckpt = _dirs(spark, "behavior_topic_ingest")
     _run(jobs.ingest_topic(_topic(spark, folder, inputs.BEHAVIOR), out, ckpt))
-    return spark.read.parquet(out)
+    return spark.read.schema(RECORDS).parquet(out)
 
 
 def line_stream_ingest(spark: SparkSession, folder: str) -> DataFrame:
     """Land the socket line stream as (ts, value), every line kept."""
     out, ckpt = _dirs(spark, "line_stream_ingest")
     _run(jobs.ingest_lines(line_table_stream(spark, folder, inputs.SOCKET), out, ckpt))
-    return spark.read.parquet(out)
+    return spark.read.schema(LINES).parquet(out)
 
 
 def _topic_texts(spark: SparkSession, folder: str) -> DataFrame:
@@ -140,7 +145,7 @@ def kafka_sliding_word_count_watermarked(spark: SparkSession, folder: str) -> Da
     """Sliding counts finalised once a one-minute watermark passes each window."""
     out, ckpt = _dirs(spark, "kafka_sliding_word_count_watermarked")
     _run(jobs.watermarked_sliding_counts(_topic_texts(spark, folder), out, ckpt))
-    return spark.read.parquet(out)
+    return spark.read.schema(COUNTS).parquet(out)
 
 
 def _page_sums(spark: SparkSession, folder: str, name: str, seeded: bool = True) -> str:

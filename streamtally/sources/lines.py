@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from streamtally.sources.catalog import stream_path
+
 LINE_SCHEMA = T.StructType([
     T.StructField("value", T.StringType()),
     T.StructField("timestamp", T.TimestampType()),
@@ -25,11 +27,10 @@ def socket_line_stream(spark: SparkSession, host: str, port: int) -> DataFrame:
 def line_table_stream(spark: SparkSession, folder: str, table: str,
                       max_files_per_trigger: int | None = None) -> DataFrame:
     """Replay recorded lines (value STRING, timestamp TIMESTAMP) from Parquet files."""
-    reader = (spark.readStream.schema(LINE_SCHEMA)
-              .option("pathGlobFilter", f"{table}.parquet" if not table.endswith(".parquet") else table))
+    reader = spark.readStream.schema(LINE_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(folder)
+    return reader.parquet(stream_path(folder, table))
 
 
 def as_lines(df: DataFrame) -> DataFrame:

@@ -13,6 +13,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from streamtally.sources.catalog import stream_path
+
 RECORD_SCHEMA = T.StructType([
     T.StructField("key", T.BinaryType()),
     T.StructField("value", T.BinaryType()),
@@ -68,11 +70,10 @@ def recorded_topic_stream(spark: SparkSession, folder: str, table: str,
     Files are taken in modification-time order, each once; progress is kept in
     the query checkpoint, as Kafka offsets are.
     """
-    reader = (spark.readStream.schema(RECORD_SCHEMA)
-              .option("pathGlobFilter", f"{table}.parquet" if not table.endswith(".parquet") else table))
+    reader = spark.readStream.schema(RECORD_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(folder)
+    return reader.parquet(stream_path(folder, table))
 
 
 def decoded_value(value: Column) -> Column:
