@@ -97,7 +97,9 @@ class WordEncoder:
     """
 
     def __init__(self, tokenizer: Tokenizer) -> None:
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a task has one core
         tokenizer.encode_special_tokens = True  # their names in a text are ordinary text
+        tokenizer.model._resize_cache(0)  # words come once, and a worker process never gives the cache back
         self.tokenizer, self.letters = tokenizer, ModelLetters(tokenizer)
         self.marks = {mark: self._whole([mark])[0] for mark in ".,"}
 
