@@ -21,7 +21,10 @@ LETTERS = regex.compile(r"\p{M}*\p{L}[\p{L}\p{M}]*")
 
 
 def slices(batch: pa.RecordBatch, text: str) -> Iterator[pa.RecordBatch]:
-    """Parts of ``batch`` with at most ``SLICE_BYTES`` of text each, or one row."""
+    """Parts of ``batch`` with at most ``SLICE_BYTES`` of text each, or one row.
+
+    Arrow gives the memory of finished parts back, as worker processes outlive their tasks.
+    """
     ends = np.cumsum(pc.fill_null(pc.binary_length(batch[text]), 0).to_numpy(zero_copy_only=False))
     start = 0
     while start < batch.num_rows:
@@ -29,6 +32,7 @@ def slices(batch: pa.RecordBatch, text: str) -> Iterator[pa.RecordBatch]:
         end = max(start + 1, int(np.searchsorted(ends, before + SLICE_BYTES, side="right")))
         yield batch.slice(start, end - start)
         start = end
+        pa.default_memory_pool().release_unused()
 
 
 def coded_words(texts: pa.Array) -> tuple[list[str], np.ndarray, np.ndarray]:
