@@ -1,8 +1,8 @@
-"""Feed reports over a few records, with every expected row written out."""
+"""Feed reports and boards over a few records, with every expected row written out."""
 
 from pyspark.sql import functions as F
 
-from streamtally.operators import feeds
+from streamtally.operators import feeds, popularity, words
 
 HOUR = 3600
 TOPIC = "topic string, partition int, offset long, at double"
@@ -45,8 +45,7 @@ def test_line_quality_per_source_and_hour(spark):
     assert by_hour.keys() == {("socket", HOUR), ("socket", 2 * HOUR), ("topic", HOUR)}
     assert by_hour["socket", 2 * HOUR] == (1, 0, 0, 0, 1, 0, 1, 0)
     assert by_hour["topic", HOUR] == (3, 1, 0, 0, 0, 0, 0, 1)
-    n, nulls, empty, _, with_cr, with_tab, long, bad = by_hour["socket", HOUR]
-    assert (n, nulls, empty, with_cr, with_tab, long, bad) == (3, 1, 1, 0, 1, 0, 0)
+    assert by_hour["socket", HOUR] == (3, 1, 1, 1, 0, 1, 0, 0)
 
 
 def test_malformed_share_is_of_all_records_of_the_hour(spark):
@@ -55,3 +54,18 @@ def test_malformed_share_is_of_all_records_of_the_hour(spark):
     got = feeds.malformed_summary(classified.select(F.timestamp_seconds("s").alias("ts"), "reason"))
     assert rows_of(got, "window_end") == [
         (HOUR, "fields", 1, 0.25), (HOUR, "number", 1, 0.25), (2 * HOUR, "fields", 1, 1.0)]
+
+
+def test_running_word_board_at_every_batch_end(spark):
+    counts = spark.createDataFrame([(5, "a", 2), (5, "b", 1), (15, "b", 2), (15, "c", 1)], "s long, word string, n long")
+    board = words.running_board(counts.select(F.timestamp_seconds("s").alias("window_end"), "word", "n"), k=2)
+    assert rows_of(board.select("window_end", "rank", "word", "n"), "window_end") == [
+        (5, 1, "a", 2), (5, 2, "b", 1), (10, 1, "a", 2), (10, 2, "b", 1), (15, 1, "b", 3), (15, 2, "a", 2)]
+
+
+def test_board_changes_name_the_pages_that_came_in(spark):
+    boards = {5: "ab", 10: "ab", 15: "ba", 20: "bc"}
+    rows = [(t, rank, page, 1.0) for t, pages in boards.items() for rank, page in enumerate(pages, 1)]
+    df = spark.createDataFrame(rows, "s long, rank int, page_id string, score double")
+    got = popularity.board_changes(df.withColumn("window_end", F.timestamp_seconds("s")).drop("s"))
+    assert rows_of(got, "window_end") == [(5, ["a", "b"], ["a", "b"]), (15, ["b", "a"], []), (20, ["b", "c"], ["c"])]
