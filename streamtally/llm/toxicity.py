@@ -22,6 +22,8 @@ from streamtally.llm.words import WordValues, coded_words, letter_words, slices
 
 #: Lengths of the word beginnings that may be terms.
 STEMS = range(3, 9)
+#: Toxic examples that a term stands in at least.
+LEAST_TOXIC = 3
 #: Examples that vote.
 NEAREST = 15
 #: Distinct vectors whose votes a task remembers.
@@ -128,11 +130,12 @@ def _rising(votes: np.ndarray, toxic: np.ndarray, weights: np.ndarray) -> tuple[
 
 
 def learn_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                   label_col: str = "toxic", sample_docs: int = 12_000, most_terms: int = 500,
-                   least_share: float = 0.01) -> ToxicityModel:
+                   label_col: str = "toxic", sample_docs: int = 12_000) -> ToxicityModel:
     """Learn from at most ``sample_docs`` labelled documents, those whose ids have the smallest hashes.
 
-    Terms stand in ``least_share`` of the toxic ones at least.  How many texts hold each term is counted over all of ``docs``.
+    Terms stand in three of the toxic ones at least, however many there are, so
+    that more labels teach rarer words.  How many texts hold each term is counted
+    over all of ``docs``.
     """
     texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("body"))
     chosen = (labels.select(F.col(id_col).cast("long").alias("doc_id"), (F.col(label_col) == 1).alias("toxic"))
@@ -143,9 +146,9 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", t
               .groupBy("term").agg(F.sum("toxic").alias("toxic"), F.sum("harmless").alias("harmless")))
     toxic_docs, all_docs = sample.agg(F.count_if("toxic"), F.count("toxic")).first()
     expected = (F.col("toxic") + F.col("harmless")) * (toxic_docs / max(all_docs, 1))
-    telling = (counts.filter(F.col("toxic") >= max(3, least_share * toxic_docs))
+    telling = (counts.filter(F.col("toxic") >= LEAST_TOXIC)
                .withColumn("surplus", (F.col("toxic") - expected) / F.sqrt(expected)).filter("surplus >= 4")
-               .orderBy(F.desc("surplus"), "term").limit(most_terms))
+               .orderBy(F.desc("surplus"), "term"))
     terms = {row["term"]: at for at, row in enumerate(telling.select("term").collect())}
     held = np.zeros(len(terms) + 1)
     for row in (texts.select("body").mapInArrow(_texts_with_terms(terms), "term long, texts long")

@@ -67,6 +67,18 @@ def test_toxicity_of_unseen_texts(spark):
     assert {e % 4 for e in got[104].evidence[:1]} == {0}
 
 
+def test_toxicity_by_words_that_are_each_rare(spark):
+    draw = random.Random(3)
+    insults = ["".join(draw.choices("abcdefghijklmnopqrstuvwxyz", k=8)) for _ in range(150)]  # made up for the test
+    texts = [prose("en", draw, 20) + (" " + insults[i // 10 % 150] if i % 10 == 0 else "") for i in range(5000)]
+    docs = table(spark, texts)
+    labels = spark.createDataFrame([(i, int(i % 10 == 0)) for i in range(4500)], "doc_id long, toxic int")
+    model = learn_toxicity(docs, labels)
+    assert set(insults) <= set(model.terms) and len(model.terms) > 500
+    got = {r.doc_id: r.predicted for r in toxicity_scores(docs, model).collect()}
+    assert all(got[i] == int(i % 10 == 0) for i in range(4500, 5000))
+
+
 def test_toxicity_without_labels(spark):
     docs = table(spark, ["a"])
     model = learn_toxicity(docs, spark.createDataFrame([], "doc_id long, toxic int"))
