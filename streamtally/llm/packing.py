@@ -1,8 +1,9 @@
 """Token sequences of a fixed length, packed from documents with little space left over.
 
-Partitions pack their own pieces by best fit, and most bins come out full.  Only
-the emptiest bins of each partition go on; groups of partitions pack these
-again, as items, until one group is left.
+Files and sources often hold documents of like lengths, which do not fit each
+other.  Pieces are therefore dealt out to groups that all have the same mix of
+lengths, and each group packs its own by best fit.  The emptiest bins are taken
+apart again and dealt out to fewer groups, until one group is left.
 """
 
 from __future__ import annotations
@@ -10,6 +11,7 @@ from __future__ import annotations
 import os
 import zlib
 from collections.abc import Iterator
+from functools import reduce
 from unicodedata import is_normalized
 
 import numpy as np
@@ -22,13 +24,14 @@ from tokenizers import Tokenizer
 from streamtally.llm.storage import stored
 from streamtally.llm.words import WordValues, coded_words, slices
 
-#: The emptiest bins that a group hands on to the next round; its other bins are sequences.
-HANDED_ON = 64
-#: Groups packed together in the next round.
-FAN_IN = 8
+#: Pieces of a group, which bound a task's memory.
+GROUP_PIECES = 100_000
+#: Bins filled to this share are sequences at once.
+FULL = 0.995
 
-PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
-PLACED = PIECES + ", sequence_id long, offset long, handed_on boolean"
+PIECES = ["doc_id", "piece", "start", "length", "ids_crc32"]
+DEALT = "doc_id long, piece int, start long, length long, ids_crc32 long, turn long"
+PLACED = DEALT + ", sequence_id long, offset long, handed_on boolean"
 
 
 def best_fit(lengths: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray]:
@@ -52,28 +55,29 @@ def best_fit(lengths: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray
     return bins, offsets
 
 
-def _placed(pieces: pa.Table, bins: np.ndarray, offsets: np.ndarray, capacity: int, first_id: int,
-            last: bool) -> pa.Table:
-    fill = np.bincount(bins, weights=pieces["length"].to_numpy()).astype(np.int64)
-    emptiest = np.zeros(len(fill), bool)
-    if not last:
-        emptiest[np.argsort(fill, kind="stable")[:HANDED_ON]] = True
-    return pa.table({**{c: pieces[c] for c in ("doc_id", "piece", "start", "length", "ids_crc32")},
-                     "sequence_id": first_id + bins, "offset": offsets,
-                     "handed_on": (emptiest & (fill < capacity))[bins]})
+def _turns(lengths: np.ndarray, first: int) -> np.ndarray:
+    """Numbers from ``first`` on in order of length: taken modulo the groups, they give each the same mix."""
+    turns = np.empty(len(lengths), np.int64)
+    turns[np.argsort(-lengths, kind="stable")] = first + np.arange(len(lengths))
+    return turns
 
 
-def _pack_partition(tokenizer_file: str, capacity: int, end_id: int):
-    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _first_turn(dealer: int) -> int:
+    """Where a dealer begins; many dealers with few pieces each must not all begin with the same group."""
+    return zlib.crc32(dealer.to_bytes(8, "little"))
+
+
+def _dealt_pieces(tokenizer_file: str, capacity: int, end_id: int):
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = WordValues(WordEncoder(Tokenizer.from_file(tokenizer_file)).encode, np.uint32)
-        found = [pieces_of(part, known, capacity, end_id)
-                 for batch in batches for part in slices(batch, "body")]
-        if found:
-            pieces = pa.concat_tables(found)
-            bins, offsets = best_fit(pieces["length"].to_numpy(), capacity)
-            first_id = TaskContext.get().partitionId() << 32
-            yield from _placed(pieces, bins, offsets, capacity, first_id, last=False).to_batches()
-    return pack
+        turn = _first_turn(TaskContext.get().partitionId())
+        for batch in batches:
+            for part in slices(batch, "body"):
+                pieces = pieces_of(part, known, capacity, end_id)
+                turns = _turns(pieces["length"].to_numpy(), turn)
+                turn += len(turns)
+                yield from pieces.append_column("turn", pa.array(turns)).to_batches()
+    return deal
 
 
 class ModelLetters(dict):
@@ -140,16 +144,24 @@ def pieces_of(part: pa.RecordBatch, known: WordValues, capacity: int, end_id: in
                     names=["doc_id", "piece", "start", "length", "ids_crc32"])
 
 
-def _pack_again(capacity: int, rounds: int, last: bool):
+def _pack_group(capacity: int, rounds: int, last: bool):
     def pack(key: tuple, pieces: pa.Table) -> pa.Table:
-        """Bins over half full are items; emptier ones are taken apart, as small items fill gaps better."""
-        ids, owner = np.unique(pieces["sequence_id"].to_numpy(), return_inverse=True)
-        lengths, inside = pieces["length"].to_numpy(), pieces["offset"].to_numpy()
-        whole = (2 * np.bincount(owner, weights=lengths) > capacity)[owner]
-        item = np.unique(np.where(whole, owner, len(ids) + np.arange(len(owner))), return_inverse=True)[1]
-        bins, offsets = best_fit(np.bincount(item, weights=lengths).astype(np.int64), capacity)
-        first_id = (rounds << 56) + (key[0].as_py() << 32)
-        return _placed(pieces, bins[item], offsets[item] + np.where(whole, inside, 0), capacity, first_id, last)
+        """Hands on the emptiest bins, with at most half of the pieces, so that every round has fewer.
+
+        As all groups have the same mix, the fuller bins would come out alike again.
+        """
+        group, lengths = key[0].as_py(), pieces["length"].to_numpy()
+        bins, offsets = best_fit(lengths, capacity)
+        fill = np.bincount(bins, weights=lengths)
+        emptiest = np.argsort(fill, kind="stable")
+        going = np.zeros(len(fill), bool)
+        if not last:
+            going[emptiest[2 * np.cumsum(np.bincount(bins)[emptiest]) <= len(bins)]] = True
+        handed_on = (going & (fill < FULL * capacity))[bins]
+        turns = np.zeros(len(bins), np.int64)
+        turns[handed_on] = _turns(lengths[handed_on], _first_turn(group))
+        return pa.table({**{c: pieces[c] for c in PIECES}, "turn": turns,
+                         "sequence_id": (rounds << 56) + (group << 32) + bins, "offset": offsets, "handed_on": handed_on})
     return pack
 
 
@@ -170,13 +182,13 @@ def packed_sequences(docs: DataFrame, tokenizer_file: str | None = None, id_col:
     """
     path = tokenizer_file or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     rows = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("body"))
-    placed = stored(rows.mapInArrow(_pack_partition(path, capacity, end_id), PLACED), "packed")
-    groups = (placed.agg(F.max(F.shiftright("sequence_id", 32))).first()[0] or 0) + 1
-    done, rounds = placed.filter("not handed_on"), 0
-    while rounds == 0 or groups > 1:
-        rounds, groups = rounds + 1, -(-groups // FAN_IN)
-        group = F.expr(f"shiftright(sequence_id & {(1 << 56) - 1}, 32) div {FAN_IN}")
-        placed = stored(placed.filter("handed_on").withColumn("g", group).groupBy("g")
-                        .applyInArrow(_pack_again(capacity, rounds, groups == 1), PLACED), "packed")
-        done = done.union(placed.filter("not handed_on"))
-    return done.drop("handed_on")
+    left = stored(rows.mapInArrow(_dealt_pieces(path, capacity, end_id), DEALT), "pieces")
+    done, rounds, groups = [], 0, 0
+    while groups != 1:
+        # A bin has at most capacity pieces, so every group but the last has several bins.
+        groups = max(1, -(-left.count() // max(GROUP_PIECES, 4 * capacity)))
+        placed = stored(left.withColumn("g", F.col("turn") % groups).groupBy("g")
+                        .applyInArrow(_pack_group(capacity, rounds, groups == 1), PLACED), "packed")
+        done.append(placed.filter("not handed_on"))
+        left, rounds = placed.filter("handed_on").select(*PIECES, "turn"), rounds + 1
+    return reduce(DataFrame.union, done).drop("handed_on", "turn")

@@ -42,6 +42,15 @@ def test_packing_places_every_token_once(spark, capacity):
     assert rows.sequence_id.nunique() <= 1.02 * rows.length.sum() / capacity + 1
 
 
+@pytest.mark.parametrize("group_pieces", [100_000, 500])
+def test_packing_joins_lengths_that_lie_in_different_partitions(spark, monkeypatch, group_pieces):
+    monkeypatch.setattr("streamtally.llm.packing.GROUP_PIECES", group_pieces)
+    texts = ["tree " * 24] * 2000 + ["tree " * 14] * 2000  # 25 and 15 tokens with the end id
+    rows = packed_sequences(docs_table(spark, texts).repartitionByRange(4, "doc_id"), capacity=41).toPandas()
+    assert len(rows) == 4000 and rows.groupby("sequence_id").length.sum().max() <= 41
+    assert rows.sequence_id.nunique() == 2000
+
+
 def test_best_fit_prefers_the_fullest_bin():
     bins, offsets = best_fit(np.array([6, 5, 4, 5, 10]), 10)
     assert bins[0] == bins[2] and bins[1] == bins[3] and bins[4] not in (bins[0], bins[1])
