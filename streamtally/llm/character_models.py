@@ -12,6 +12,10 @@ CHARACTERS = 1000
 _BASE = np.uint64(0xD6E8FEB86659FD93)
 
 
+def _codes(text: str) -> np.ndarray:
+    return np.frombuffer(text.encode("utf-32-le", "surrogatepass"), "<u4").astype(np.uint64) + np.uint64(1)
+
+
 def ngram_keys(words: list[str]) -> tuple[list[np.ndarray], np.ndarray]:
     """Keys of the n-grams of orders 1 to ORDER that end at each character, and each character's word.
 
@@ -20,7 +24,7 @@ def ngram_keys(words: list[str]) -> tuple[list[np.ndarray], np.ndarray]:
     """
     lengths = np.fromiter(map(len, words), np.int64, len(words)) + ORDER
     flat = "".join(" " * (ORDER - 1) + w + " " for w in words)
-    codes = np.frombuffer(flat.encode("utf-32-le", "surrogatepass"), "<u4").astype(np.uint64) + np.uint64(1)
+    codes = _codes(flat)
     owner = np.repeat(np.arange(len(words)), lengths)
     owner[np.arange(len(codes)) - np.repeat(np.cumsum(lengths) - lengths, lengths) < ORDER - 1] = -1
     keys, factor = [codes], np.ones(1, np.uint64)
@@ -80,25 +84,41 @@ def _grouped(keys: np.ndarray, weights: np.ndarray | None = None) -> tuple[np.nd
     return found, first, np.bincount(codes, weights=weights, minlength=len(found))
 
 
-def fit(words: dict[str, dict[str, int]]) -> CharacterModels:
-    """Models from the word counts of each language.
+def longest_ngrams(word: str) -> list[str]:
+    """The n-grams of the highest order that end at each character of a word and at the boundary after it."""
+    padded = " " * (ORDER - 1) + word + " "
+    return [padded[at:at + ORDER] for at in range(len(word) + 1)]
+
+
+def _ending_keys(codes: np.ndarray) -> list[np.ndarray]:
+    """Keys, as in ``ngram_keys``, of the last 1, 2 and more characters of each row."""
+    keys, factor = [codes[:, -1]], np.ones(1, np.uint64)
+    for back in range(1, codes.shape[1]):
+        factor = factor * _BASE
+        keys.append(keys[-1] + codes[:, -1 - back] * factor)
+    return keys
+
+
+def fit(ngrams_of: dict[str, dict[str, int]]) -> CharacterModels:
+    """Models from the counts of each language's n-grams of the highest order.
 
     The highest order uses counts and the lower ones the number of different
     characters seen before the n-gram; what discounting frees goes to the next lower order.
     """
-    languages = sorted(words)
+    languages = sorted(ngrams_of)
     counted = []  # per language and order: keys, suffix keys, context keys, counts
     for language in languages:
-        keys, owner = ngram_keys(list(words[language]))
-        at = np.flatnonzero(owner >= 0)
-        weights = np.fromiter(words[language].values(), np.float64, len(words[language]))[owner[at]]
+        codes = _codes("".join(ngrams_of[language])).reshape(-1, ORDER)
+        keys, earlier = _ending_keys(codes), _ending_keys(codes[:, :-1])
+        at = np.arange(len(codes))
+        weights = np.fromiter(ngrams_of[language].values(), np.float64, len(codes))
         orders = []
         for order in range(ORDER, 0, -1):
             found, first, counts = _grouped(keys[order - 1][at], weights)
             at, weights = at[first], None
             none = np.zeros(len(at), np.uint64)
             orders.append((found, keys[order - 2][at] if order > 1 else none,
-                           keys[order - 2][at - 1] if order > 1 else none, counts))
+                           earlier[order - 2][at] if order > 1 else none, counts))
         counted.append(orders[::-1])
     ngrams, contexts = [], []
     for order in range(ORDER):

@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from streamtally.llm.character_models import CharacterModels, fit
+from streamtally.llm.character_models import CharacterModels, fit, longest_ngrams
 from streamtally.llm.storage import shared_value, stored
 from streamtally.llm.words import WordValues, coded_words, letter_words, slices
 
@@ -56,7 +56,7 @@ def entropies(part: pa.RecordBatch, known: WordValues, languages: int) -> tuple[
     return sums[:, 0].astype(np.int64), -sums[:, 1:] / np.maximum(sums[:, :1], 1)
 
 
-def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _count_ngrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for part in slices(batch, "body"):
             words, codes, bounds = coded_words(part["body"])
@@ -67,14 +67,19 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for pair, times in zip(pairs.tolist(), n.tolist()):
                 for word in letter_words(words[pair & 0xFFFFFFFF]):
                     counts[pair >> 32][word] += times
-            rows = [(langs.dictionary[k].as_py(), w, c) for k, ws in counts.items() for w, c in ws.items()]
-            yield pa.RecordBatch.from_pylist([dict(zip(("lang", "word", "n"), r)) for r in rows],
-                                             pa.schema({"lang": pa.string(), "word": pa.string(), "n": pa.int64()}))
+            for lang, times_of in counts.items():
+                ngrams: Counter = Counter()
+                for word, times in times_of.items():
+                    for ngram in longest_ngrams(word):
+                        ngrams[ngram] += times
+                yield pa.RecordBatch.from_pydict({"lang": pa.array([langs.dictionary[lang].as_py()] * len(ngrams), pa.string()),
+                                                  "ngram": pa.array(list(ngrams), pa.string()),
+                                                  "n": pa.array(list(ngrams.values()), pa.int64())})
 
 
 def learn_languages(labelled: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang",
-                    sample_docs: int = 1500, sample_words: int = 30_000) -> LanguageModel:
-    """Learn from at most ``sample_docs`` documents and ``sample_words`` distinct words of each language.
+                    sample_docs: int = 1500) -> LanguageModel:
+    """Learn from all words of at most ``sample_docs`` documents of each language.
 
     The sample is the documents whose ids have the smallest hashes.  A fifth of
     it is kept from the models and sets how sure their votes are and which
@@ -87,17 +92,15 @@ def learn_languages(labelled: DataFrame, id_col: str = "doc_id", text_col: str =
                     .filter(F.col("at") <= sample_docs), "language-sample")
     # At most sample_docs rows for each language.
     sample = texts.join(F.broadcast(chosen), ["doc_id", "lang"]).withColumn("aside", F.col("at") % 5 == 0)
-    often = Window.partitionBy("lang").orderBy(F.desc("n"), "word")
     counts = (sample.filter("not aside").select("body", "lang")
-              .mapInArrow(_count_words, "lang string, word string, n long")
-              .groupBy("lang", "word").agg(F.sum("n").alias("n"))
-              .withColumn("rank", F.row_number().over(often)).filter(F.col("rank") <= sample_words))
-    words: dict[str, dict[str, int]] = defaultdict(dict)
-    for batch in counts.select("lang", "word", "n").toArrow().to_batches():
-        for lang, word, n in zip(*(batch[c].to_pylist() for c in ("lang", "word", "n"))):
-            words[lang][word] = n
-    models = fit(words) if words else CharacterModels([], [(np.empty(0, np.uint64), np.empty((0, 0)))] * 5,
-                                                      [(np.empty(0, np.uint64), np.empty((0, 0)))] * 5)
+              .mapInArrow(_count_ngrams, "lang string, ngram string, n long")
+              .groupBy("lang", "ngram").agg(F.sum("n").alias("n")))
+    ngrams: dict[str, dict[str, int]] = defaultdict(dict)
+    for batch in counts.toArrow().to_batches():
+        for lang, ngram, n in zip(*(batch[c].to_pylist() for c in ("lang", "ngram", "n"))):
+            ngrams[lang][ngram] = n
+    models = fit(ngrams) if ngrams else CharacterModels([], [(np.empty(0, np.uint64), np.empty((0, 0)))] * 5,
+                                                        [(np.empty(0, np.uint64), np.empty((0, 0)))] * 5)
     return _calibrated(models, sample.filter("aside"))
 
 

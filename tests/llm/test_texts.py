@@ -1,6 +1,7 @@
 """Scans and learned judgements of texts, on small tables."""
 
 import random
+from itertools import islice, product
 
 import pytest
 
@@ -51,6 +52,14 @@ def test_languages_of_unseen_texts(spark):
     assert all(0 <= r.score <= 1 for r in got.values())
 
 
+def test_languages_by_words_that_come_after_many_others(spark):
+    shared = " ".join(map("".join, islice(product("abcdef", repeat=6), 31_000)))
+    learned = [(i, f"{shared} {rare}", lang) for i in range(10) for lang, rare in (("de", "wvwvw"), ("en", "zyzyz"))]
+    model = learn_languages(spark.createDataFrame(learned, "doc_id long, text string, lang string"))
+    got = {r.doc_id: r.lang_pred for r in identified_languages(table(spark, ["wvwvw", "zyzyz"]), model).collect()}
+    assert got == {0: "de", 1: "en"}
+
+
 def test_languages_without_anything_learned(spark):
     model = learn_languages(spark.createDataFrame([], "doc_id long, text string, lang string"))
     assert [r.lang_pred for r in identified_languages(table(spark, ["a b"]), model).collect()] == ["und"]
