@@ -12,7 +12,7 @@ from streamtally.llm.line_dedup import without_boilerplate
 from streamtally.llm.main_text import learn_scores, main_texts
 from streamtally.llm.near_dedup import near_copies
 from streamtally.llm.packing import packed_sequences
-from streamtally.llm.pieces import piece_ids
+from streamtally.llm.pieces import piece_ids, piece_texts
 from streamtally.llm.toxicity import learn_toxicity, toxicity_scores
 from streamtally.llm.vector_search import largest_products
 from streamtally.sources.catalog import read_table
@@ -66,8 +66,9 @@ def page_texts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def piece_encoding(spark: SparkSession, folder: str) -> DataFrame:
-    """The SentencePiece ids of every document."""
-    return piece_ids(read_table(spark, folder, "documents"))
+    """The SentencePiece ids of every document, and the checksum of the UTF-8 text that they decode to."""
+    decoded = piece_texts(piece_ids(read_table(spark, folder, "documents")))
+    return decoded.withColumn("text_crc32", F.crc32("text")).drop("text")
 
 
 def vector_search(spark: SparkSession, folder: str) -> DataFrame:

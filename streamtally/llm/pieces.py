@@ -17,8 +17,10 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 from sentencepiece import SentencePieceProcessor
 
 from streamtally.llm.words import WordValues, slices
@@ -28,6 +30,8 @@ SPACE = "▁"
 PARTS = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
 #: Pairs of pieces whose fit is remembered.
 KNOWN_PAIRS = 1_000_000
+#: Documents decoded at once, which bounds a task's memory.
+DECODED_ROWS = 500
 
 
 class PieceEncoder:
@@ -129,11 +133,22 @@ class PieceEncoder:
                     found[at].extend(self.bytes[b] for b in piece.encode())
         return found
 
-    def decode(self, ids: list[int]) -> str:
-        """The text of ids, without the space that encoding puts in front."""
-        of_byte = {i: bytes([b]) for b, i in self.bytes.items()}
-        text = b"".join(of_byte.get(i) or self.pieces[i].encode() for i in ids).decode("utf-8", "replace")
-        return text.replace(SPACE, " ").removeprefix(" ")
+
+class PieceDecoder:
+    """Texts of ids under a SentencePiece model with byte fallback."""
+
+    def __init__(self, model_file: str) -> None:
+        model = SentencePieceProcessor(model_file=model_file)
+        pieces = [model.id_to_piece(i) for i in range(model.get_piece_size())]
+        self.pieces = pa.array([bytes([int(p[3:5], 16)]) if model.is_byte(i) else p.encode() for i, p in enumerate(pieces)],
+                               pa.binary())
+
+    def decode(self, ids: pa.ListArray) -> list[str]:
+        """The text of each list of ids, without the space that encoding puts in front."""
+        bounds = np.cumsum([0, *pc.fill_null(pc.list_value_length(ids), 0).to_pylist()])
+        pieces = pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), self.pieces.take(ids.flatten()))
+        return [text.decode("utf-8", "replace").replace(SPACE, " ").removeprefix(" ")
+                for text in pc.binary_join(pieces, b"").to_pylist()]
 
 
 def _parts(text: str) -> list[str]:
@@ -175,13 +190,13 @@ def piece_ids(docs: DataFrame, model_file: str | None = None, id_col: str = "doc
 
 
 def piece_texts(encoded: DataFrame, model_file: str | None = None) -> DataFrame:
-    """The texts of encoded documents: ``doc_id``, ``text``.  No ids give an empty text."""
+    """Encoded documents with their ``text``, decoded from ``ids``; other columns stay.  No ids give an empty text."""
     path = _model_file(model_file)
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = PieceEncoder(path)
+        decoder = PieceDecoder(path)
         for batch in batches:
-            yield pa.RecordBatch.from_pydict({
-                "doc_id": batch["doc_id"],
-                "text": pa.array([encoder.decode(ids or []) for ids in batch["ids"].to_pylist()], pa.string())})
-    return encoded.select("doc_id", "ids").mapInArrow(decode, "doc_id long, text string")
+            for start in range(0, batch.num_rows, DECODED_ROWS):
+                part = batch.slice(start, DECODED_ROWS)
+                yield part.append_column("text", pa.array(decoder.decode(part["ids"]), pa.string()))
+    return encoded.mapInArrow(decode, StructType([*encoded.schema, StructField("text", StringType())]))

@@ -9,9 +9,11 @@ import pytest
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
+from streamtally.llm.jobs import piece_encoding
 from streamtally.llm.packing import best_fit, packed_sequences
 from streamtally.llm.pieces import piece_ids, piece_texts
 from streamtally.llm.vector_search import largest_products
+from streamtally.sources.catalog import read_table
 
 TEXTS = ["Hello, world.", None, "", "it's 2024!! ÀÉ ΣΑΣ İx é", "a b c\x1cd", "日本語 text 😀", "word " * 3000,
          "x" * 5000, "<|endoftext|> a", "a  b   c ", "ﬁ ß Ǆ"]
@@ -72,6 +74,12 @@ def test_piece_ids_equal_the_library_and_decode_to_the_text(spark):
     assert {r.doc_id: r.text for r in piece_texts(encoded).collect()} == {i: t or "" for i, t in enumerate(texts)}
 
 
+def test_every_document_decodes_to_its_text(spark, small_dir):
+    docs = read_table(spark, small_dir, "documents").selectExpr("doc_id", "crc32(coalesce(text, '')) as text_crc32")
+    want = sorted(map(tuple, docs.collect()))
+    assert sorted(map(tuple, piece_encoding(spark, small_dir).select("doc_id", "text_crc32").collect())) == want
+
+
 def test_search_finds_what_brute_force_finds(spark, monkeypatch):
     monkeypatch.setattr("streamtally.llm.vector_search.TREE_ROWS", 300)
     monkeypatch.setattr("streamtally.llm.vector_search.PAGE_ROWS", 16)
