@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from streamtally.llm.divergence import source_divergences
 from streamtally.llm.exact_dedup import exact_copies
 from streamtally.llm.language import identified_languages, learn_languages
 from streamtally.llm.license_scan import license_notices
@@ -75,3 +76,8 @@ def vector_search(spark: SparkSession, folder: str) -> DataFrame:
     """The 20 nearest embeddings by inner product of every twentieth one."""
     vectors = read_table(spark, folder, "embeddings")
     return largest_products(vectors, vectors.filter("vec_id % 20 = 0"))
+
+
+def source_divergence(spark: SparkSession, folder: str) -> DataFrame:
+    """How the sources of each language differ in the words of their documents."""
+    return source_divergences(read_table(spark, folder, "documents"))
