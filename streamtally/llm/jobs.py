@@ -14,6 +14,7 @@ from streamtally.llm.main_text import learn_scores, main_texts
 from streamtally.llm.near_dedup import near_copies
 from streamtally.llm.packing import packed_sequences
 from streamtally.llm.pieces import piece_ids, piece_texts
+from streamtally.llm.repeats import without_repeats
 from streamtally.llm.toxicity import learn_toxicity, toxicity_scores
 from streamtally.llm.vector_search import largest_products
 from streamtally.sources.catalog import read_table
@@ -81,3 +82,11 @@ def vector_search(spark: SparkSession, folder: str) -> DataFrame:
 def source_divergence(spark: SparkSession, folder: str) -> DataFrame:
     """How the sources of each language differ in the words of their documents."""
     return source_divergences(read_table(spark, folder, "documents"))
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of every document is left without passages of 400 bytes that also begin elsewhere."""
+    removed = F.aggregate("spans", F.lit(0).cast("long"), lambda total, span: total + span["end"] - span["start"])
+    return (without_repeats(read_table(spark, folder, "documents")).withColumn("n_removed", removed)
+            .select("doc_id", (F.length("kept") + F.col("n_removed")).alias("n_bytes"), "n_removed",
+                    F.size("spans").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256")))
