@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from streamtally.functions import behavior as B
+from streamtally.functions.windows import BATCH, batch_end
 from streamtally.sources.topics import decode_records, distinct_records
 
 PARSED_COLUMNS = ["topic", "partition", "offset", "ts", "page_id", "clicks", "stay_minutes",
@@ -29,6 +30,15 @@ def scored_lines(parsed: DataFrame) -> DataFrame:
                     .alias("score")))
 
 
+def scored_or_invalid(parsed: DataFrame, interval: str = BATCH) -> DataFrame:
+    """Every row of ``parse_lines`` once: its batch, page and score, or its text and the reason why it is invalid."""
+    valid = F.col("p.reason").isNull()
+    score = B.score(F.col("p.clicks"), F.col("p.stay_minutes"), F.col("p.like_flag"))
+    return parsed.select("topic", "partition", "offset", "ts", batch_end(F.col("ts"), interval).alias("window_end"),
+                         F.when(valid, F.col("p.page_id")).alias("page_id"), F.when(valid, score).alias("score"),
+                         F.when(~valid, F.col("value")).alias("value"), F.col("p.reason").alias("reason"))
+
+
 def invalid_lines(parsed: DataFrame) -> DataFrame:
     """(topic, partition, offset, ts, value, reason) of the invalid rows of ``parse_lines``."""
     return (parsed.filter(F.col("p.reason").isNotNull())

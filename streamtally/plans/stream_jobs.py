@@ -19,7 +19,7 @@ from streamtally.operators.state import keyed_state_fold as fold_by_key
 from streamtally.operators.state import sum_fold
 from streamtally.operators.behavior import parse_lines, scored_lines
 from streamtally.plans import inputs
-from streamtally.session import new_job_dir
+from streamtally.session import new_job_dir, rocksdb_state
 from streamtally.sources.lines import as_lines, line_table_stream
 from streamtally.sources.topics import kafka_subscribe, recorded_topic_stream
 from streamtally.streaming import jobs
@@ -31,12 +31,15 @@ RECORDS = "topic string, partition int, offset long, ts timestamp, value string"
 LINES = "ts timestamp, value string"
 COUNTS = "window_end timestamp, word string, n long"
 
-STATE_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
-ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-
 
 def _dirs(spark: SparkSession, name: str) -> tuple[str, str]:
-    base = new_job_dir(spark, name)
+    """Where a job keeps its table and its checkpoint.
+
+    With ``streamtally.jobs.dir`` each job has a lasting folder there, so a
+    second run goes on where the first one ended.  Else every run is a new one.
+    """
+    lasting = spark.conf.get("streamtally.jobs.dir", None)
+    base = os.path.join(lasting, name) if lasting else new_job_dir(spark, name)
     return os.path.join(base, "out"), os.path.join(base, "checkpoint")
 
 
@@ -53,12 +56,17 @@ TOPICS = {inputs.BEHAVIOR: "page-activity", inputs.WORDS: "chat-lines"}
 def _topic(spark: SparkSession, folder: str, table: str) -> DataFrame:
     """The table's topic in Kafka when ``streamtally.kafka.source`` names its servers, else the recorded table.
 
-    ``streamtally.kafka.startingOffsets`` says where a first start begins: ``latest`` unless set.
+    ``streamtally.kafka.startingOffsets`` says where a first start begins:
+    ``latest`` unless set.  A run reads what has been written since the one
+    before, which it only knows in a lasting folder (``streamtally.jobs.dir``).
     """
     servers = spark.conf.get("streamtally.kafka.source", None)
-    if servers:
-        return kafka_subscribe(spark, servers, TOPICS[table], spark.conf.get("streamtally.kafka.startingOffsets", "latest"))
-    return recorded_topic_stream(spark, folder, table)
+    if not servers:
+        return recorded_topic_stream(spark, folder, table)
+    starting = spark.conf.get("streamtally.kafka.startingOffsets", "latest")
+    if starting == "latest" and not spark.conf.get("streamtally.jobs.dir", None):
+        raise ValueError("a job that starts at the latest offsets needs streamtally.jobs.dir, or it never reads a record")
+    return kafka_subscribe(spark, servers, TOPICS[table], starting)
 
 
 def word_topic_ingest(spark: SparkSession, folder: str) -> DataFrame:
@@ -75,6 +83,22 @@ def behavior_topic_ingest(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.schema(RECORDS).parquet(out)
 
 
+#: When the live topics were first subscribed to, for replaying that subscription.
+FIRST_SUBSCRIBED = "2026-05-04 12:00:00+00:00"
+
+
+def latest_offset_ingest(spark: SparkSession, folder: str) -> DataFrame:
+    """Land both topics from the moment of the first subscription on; nothing written before is read."""
+    out, ckpt = _dirs(spark, "latest_offset_ingest")
+    both = _topic(spark, folder, inputs.BEHAVIOR).unionByName(_topic(spark, folder, inputs.WORDS))
+    if spark.conf.get("streamtally.kafka.source", None):
+        _run(jobs.ingest_topic(both, out, ckpt))
+    else:
+        recorded = inputs.behavior_records(spark, folder).unionByName(inputs.word_records(spark, folder))
+        _run(jobs.ingest_since(both, recorded, FIRST_SUBSCRIBED, out, ckpt))
+    return spark.read.schema(RECORDS).parquet(out)
+
+
 def line_stream_ingest(spark: SparkSession, folder: str) -> DataFrame:
     """Land the socket line stream as (ts, value), every line kept."""
     out, ckpt = _dirs(spark, "line_stream_ingest")
@@ -91,9 +115,9 @@ def _socket_texts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _counts(spark: SparkSession, name: str, texts: DataFrame, step: str | None = None,
-            length: str = "5 seconds") -> str:
+            length: str = "5 seconds", preview_rows: int = 10) -> str:
     out, ckpt = _dirs(spark, name)
-    _run(jobs.word_counts(texts, out, ckpt, length=length, step=step))
+    _run(jobs.word_counts(texts, out, ckpt, length=length, step=step, preview_rows=preview_rows))
     return out
 
 
@@ -131,13 +155,13 @@ def console_preview(spark: SparkSession, folder: str) -> DataFrame:
 
 def kafka_running_word_count(spark: SparkSession, folder: str) -> DataFrame:
     """Running count per word after each batch it occurs in; batch counts live in the checkpoint."""
-    out = _counts(spark, "kafka_running_word_count", _topic_texts(spark, folder))
+    out = _counts(spark, "kafka_running_word_count", _topic_texts(spark, folder), preview_rows=0)
     return jobs.word_changelog(spark, out)
 
 
 def running_top_words(spark: SparkSession, folder: str) -> DataFrame:
     """The ten words with the highest running count at every tick; batch counts live in the checkpoint."""
-    out = _counts(spark, "running_top_words", _topic_texts(spark, folder))
+    out = _counts(spark, "running_top_words", _topic_texts(spark, folder), preview_rows=0)
     return words.running_board(jobs.read_word_counts(spark, out))
 
 
@@ -148,17 +172,17 @@ def kafka_sliding_word_count_watermarked(spark: SparkSession, folder: str) -> Da
     return spark.read.schema(COUNTS).parquet(out)
 
 
-def _page_sums(spark: SparkSession, folder: str, name: str, seeded: bool = True) -> str:
+def _page_sums(spark: SparkSession, folder: str, name: str, seeded: bool = True) -> tuple[str, str]:
     out, ckpt = _dirs(spark, name)
     seed = inputs.seed_totals(spark, folder) if seeded else None
-    _run(jobs.page_batch_sums(_topic(spark, folder, inputs.BEHAVIOR), seed, out, ckpt))
-    return out
+    _run(jobs.page_batch_sums(_topic(spark, folder, inputs.BEHAVIOR), seed, ckpt))
+    return out, ckpt
 
 
 def page_popularity_leaderboard(spark: SparkSession, folder: str) -> DataFrame:
     """Seeded top-five board at every 5-second tick, from checkpointed per-batch page sums."""
-    out = _page_sums(spark, folder, "page_popularity_leaderboard")
-    return jobs.page_leaderboard(spark, out)
+    out, ckpt = _page_sums(spark, folder, "page_popularity_leaderboard")
+    return jobs.page_leaderboard(spark, ckpt, out)
 
 
 def live_page_leaderboard(spark: SparkSession, folder: str) -> DataFrame:
@@ -171,14 +195,14 @@ def live_page_leaderboard(spark: SparkSession, folder: str) -> DataFrame:
 
 def popularity_running(spark: SparkSession, folder: str) -> DataFrame:
     """Running unseeded total after each batch in which a page has messages."""
-    out = _page_sums(spark, folder, "popularity_running", seeded=False)
-    return popularity.running_changelog(jobs.read_page_batch_sums(spark, out))
+    _, ckpt = _page_sums(spark, folder, "popularity_running", seeded=False)
+    return popularity.running_changelog(jobs.read_page_batch_sums(spark, ckpt))
 
 
 def popularity_seeded_changelog(spark: SparkSession, folder: str) -> DataFrame:
     """Seeded running total after each batch in which a page has messages."""
-    out = _page_sums(spark, folder, "popularity_seeded_changelog")
-    return popularity.running_changelog(jobs.read_page_batch_sums(spark, out), jobs.read_seed(spark, out))
+    _, ckpt = _page_sums(spark, folder, "popularity_seeded_changelog")
+    return popularity.running_changelog(jobs.read_page_batch_sums(spark, ckpt), jobs.read_seed(spark, ckpt))
 
 
 def page_totals_merge(spark: SparkSession, folder: str) -> DataFrame:
@@ -200,15 +224,10 @@ def keyed_state_fold(spark: SparkSession, folder: str) -> DataFrame:
     folded = fold_by_key(scored.select("page_id", "score"), "page_id", sum_fold("score"), "score",
                          T.DoubleType(), initial=inputs.seed_totals(spark, folder))
     path = os.path.join(out, "changelog")
-    # The stateful processor API keeps its state in RocksDB; a query reads the setting when it starts.
-    before = spark.conf.get(STATE_PROVIDER)
-    spark.conf.set(STATE_PROVIDER, ROCKSDB_PROVIDER)
-    try:
+    with rocksdb_state(spark):
         query = (folded.writeStream.outputMode("update")
                  .foreachBatch(lambda batch, epoch: write_epoch(batch, path, epoch))
                  .option("checkpointLocation", ckpt).trigger(availableNow=True).start())
-    finally:
-        spark.conf.set(STATE_PROVIDER, before)
     _run(query)
     return read_epochs(spark, path, "page_id string, score double").select(
         "epoch", "page_id", F.col("score").cast("double"))

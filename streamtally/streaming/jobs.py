@@ -12,6 +12,7 @@ job with the same checkpoint resumes after the last committed micro-batch.
 from __future__ import annotations
 
 import os
+import time
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,7 +22,9 @@ from pyspark.sql.streaming import StreamingQuery
 from streamtally.functions.windows import BATCH, SLIDING_LENGTH, SLIDING_STEP, sliding, tumbling
 from streamtally.operators import popularity, words
 from streamtally import paths
-from streamtally.operators.behavior import invalid_lines, parse_lines, scored_lines
+from streamtally.operators.behavior import parse_lines, scored_lines, scored_or_invalid
+from streamtally.operators.ledger import new_records
+from streamtally.session import rocksdb_state
 from streamtally.sources.lines import as_lines
 from streamtally.sources.topics import RECORD_ID, decode_records
 from streamtally.streaming.sinks import latest_per_key, preview, read_epochs, write_epoch
@@ -48,16 +51,44 @@ def distinct_topic_records(records: DataFrame, redelivery_horizon: str | None =
     return decoded.dropDuplicates(RECORD_ID)
 
 
-def ingest_topic(records: DataFrame, out: str, checkpoint: str, trigger: dict | None = None,
-                 redelivery_horizon: str | None = None) -> StreamingQuery:
-    """Land a topic as decoded lines (topic, partition, offset, ts, value), each record once.
+def ingest_topic(records: DataFrame, out: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+    """Land topics as decoded lines (topic, partition, offset, ts, value), each record once.
 
-    The file sink commits each micro-batch's files in its own log, so a
-    restart adds no row twice and loses none.
+    The offsets read are kept as ranges, so the state grows with the gaps in a
+    topic and not with its records.  The file sink commits each micro-batch's
+    files in its own log, so a restart adds no row twice and loses none.
     """
-    rows = distinct_topic_records(records, redelivery_horizon)
-    return _start(rows.writeStream.format("parquet").option("path", out).outputMode("append"),
-                  checkpoint, trigger)
+    rows = new_records(decode_records(records))
+    with rocksdb_state(records.sparkSession):
+        return _start(rows.writeStream.format("parquet").option("path", out).outputMode("append"),
+                      checkpoint, trigger)
+
+
+def first_positions(records: DataFrame, since: str) -> DataFrame:
+    """Where a subscription made at ``since`` begins: ``topic``, ``partition``, ``start``.
+
+    A partition is read from its least offset with that time or a later one, or
+    from the end of ``records`` if it has none.
+    """
+    later = F.min(F.when(F.col("timestamp") >= F.lit(since).cast("timestamp"), F.col("offset")))
+    return records.groupBy("topic", "partition").agg(F.coalesce(later, F.max("offset") + 1).alias("start"))
+
+
+def ingest_since(records: DataFrame, recorded: DataFrame, since: str, out: str, checkpoint: str,
+                 trigger: dict | None = None) -> StreamingQuery:
+    """Land recorded topics from the moment ``since`` on, as a subscription made then would.
+
+    The first start finds the position of every partition in ``recorded`` and
+    keeps it beside the checkpoint; later starts go on from there, whatever time
+    it is.  Partitions that appear later are read from their first offset.
+    """
+    spark, kept = records.sparkSession, os.path.join(checkpoint, "positions")
+    if not paths.exists(spark, os.path.join(checkpoint, "query", "metadata")):
+        first_positions(recorded, since).write.mode("overwrite").parquet(kept)
+    positions = F.broadcast(spark.read.parquet(kept))  # one row for each partition of a topic
+    wanted = (records.join(positions, ["topic", "partition"], "left")
+              .filter(F.col("start").isNull() | (F.col("offset") >= F.col("start"))).select(records.columns))
+    return ingest_topic(wanted, out, os.path.join(checkpoint, "query"), trigger)
 
 
 def ingest_lines(lines: DataFrame, out: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
@@ -139,49 +170,66 @@ def watermarked_sliding_counts(texts: DataFrame, out: str, checkpoint: str, dela
                   checkpoint, trigger)
 
 
-def _seed_once(spark: SparkSession, seed: DataFrame | None, out: str) -> None:
-    """Write the seed totals when the job first starts; a restart finds them and leaves them."""
-    seed_path = os.path.join(out, "seed")
-    if seed is not None and paths.read_if_present(spark, seed_path) is None:
-        seed.select("page_id", F.col("score").cast("double")).write.mode("overwrite").parquet(seed_path)
+MESSAGES = ("topic string, partition int, offset long, ts timestamp, window_end timestamp, "
+            "page_id string, score double, value string, reason string")
+SEED = "page_id string, score double"
 
 
-def page_batch_sums(records: DataFrame, seed: DataFrame | None, out: str, checkpoint: str,
-                    interval: str = BATCH, trigger: dict | None = None,
-                    redelivery_horizon: str | None = None) -> list[StreamingQuery]:
-    """Popularity per 5-second batch and page, with invalid records set aside.
+def page_batch_sums(records: DataFrame, seed: DataFrame | None, checkpoint: str,
+                    interval: str = BATCH, trigger: dict | None = None) -> list[StreamingQuery]:
+    """Keep the popularity per 5-second batch and page in a checkpoint, on top of seed totals.
 
-    Each micro-batch is parsed once.  Its sums per (window_end, page_id) go to
-    ``out/sums`` and its invalid records, with the reason, to
-    ``out/quarantine``.  Readers add the sums up, so late messages only add
-    rows and no sums are kept in the query's state.  The seed totals are written
-    to ``out/seed`` when the job first starts, together with its checkpoint; a
-    restart finds them and never applies them twice.
+    One query parses each message once and lands it, scored or with the reason
+    why it is invalid.  A second one sums up the landed scores per (window_end,
+    page_id) in its state, which late messages correct.  The seed totals enter
+    the same state as rows without a window, when the job first starts; a
+    restart never applies them again.  All that a restart needs, and all that
+    ``read_page_batch_sums``, ``read_seed`` and ``read_quarantine`` read, lies
+    under ``checkpoint``.
     """
-    _seed_once(records.sparkSession, seed, out)
-
-    def sink(batch: DataFrame, epoch_id: int) -> None:
-        parsed = parse_lines(batch).persist()
-        sums = (scored_lines(parsed).groupBy(tumbling(F.col("ts"), interval).end.alias("window_end"), "page_id")
-                .agg(F.count(F.lit(1)).alias("messages"), F.sum("score").alias("score")))
-        write_epoch(sums, os.path.join(out, "sums"), epoch_id)
-        write_epoch(invalid_lines(parsed), os.path.join(out, "quarantine"), epoch_id)
-        parsed.unpersist()
-
-    rows = distinct_topic_records(records, redelivery_horizon)
-    return [_start(rows.writeStream.foreachBatch(sink), checkpoint, trigger)]
-
-
-def read_page_batch_sums(spark: SparkSession, out: str) -> DataFrame:
-    """Current (window_end, page_id, messages, score) of a ``page_batch_sums`` job."""
-    rows = read_epochs(spark, os.path.join(out, "sums"),
-                       "window_end timestamp, page_id string, messages long, score double")
-    return rows.groupBy("window_end", "page_id").agg(F.sum("messages").alias("messages"), F.sum("score").alias("score"))
-
-
-def read_seed(spark: SparkSession, out: str) -> DataFrame | None:
-    """The seed totals a ``page_batch_sums`` job wrote, or None when it had none."""
-    return paths.read_if_present(spark, os.path.join(out, "seed"))
+    spark = records.sparkSession
+    landed, seeds, totals = (os.path.join(checkpoint, d) for d in ("messages", "seed", "totals"))
+    if not paths.exists(spark, os.path.join(totals, "metadata")):
+        first = seed.select("page_id", F.col("score").cast("double")) if seed is not None else spark.createDataFrame([], SEED)
+        first.write.mode("overwrite").parquet(seeds)
+    messages = scored_or_invalid(parse_lines(new_records(decode_records(records))), interval)
+    with rocksdb_state(spark):
+        landing = _start(messages.writeStream.format("parquet").option("path", landed).outputMode("append"),
+                         os.path.join(checkpoint, "landing"), trigger)
+    if trigger in (None, AVAILABLE_NOW):
+        landing.awaitTermination()
+        if not paths.exists(spark, landed):
+            spark.createDataFrame([], MESSAGES).write.parquet(landed)
+    while landing.isActive and not paths.exists(spark, landed):
+        time.sleep(1)  # a live topic without a first message yet
+    valid = spark.readStream.schema(MESSAGES).parquet(landed).filter("reason is null").select("window_end", "page_id", "score")
+    start = spark.readStream.schema(SEED).parquet(seeds).select(F.lit(None).cast("timestamp").alias("window_end"), "page_id", "score")
+    sums = valid.union(start).groupBy("window_end", "page_id").agg(F.count(F.lit(1)).alias("messages"), F.sum("score").alias("score"))
+    return [landing, _start(sums.writeStream.format("noop").outputMode("update"), totals, trigger)]
+
+
+def _page_state(spark: SparkSession, checkpoint: str) -> DataFrame:
+    totals = os.path.join(checkpoint, "totals")
+    if not paths.exists(spark, os.path.join(totals, "state")):  # neither seed totals nor messages so far
+        return spark.createDataFrame([], "window_end timestamp, page_id string, messages long, score double")
+    return (spark.read.format("statestore").load(totals)
+            .select("key.window_end", "key.page_id", F.col("value.count").alias("messages"), F.col("value.sum").alias("score")))
+
+
+def read_page_batch_sums(spark: SparkSession, checkpoint: str) -> DataFrame:
+    """Current (window_end, page_id, messages, score) in the state of a ``page_batch_sums`` job."""
+    return _page_state(spark, checkpoint).filter("window_end is not null")
+
+
+def read_seed(spark: SparkSession, checkpoint: str) -> DataFrame:
+    """The seed totals (page_id, score) in the state of a ``page_batch_sums`` job."""
+    return _page_state(spark, checkpoint).filter("window_end is null").select("page_id", "score")
+
+
+def read_quarantine(spark: SparkSession, checkpoint: str) -> DataFrame:
+    """The invalid records that a ``page_batch_sums`` job set aside, with the reason."""
+    return (spark.read.schema(MESSAGES).parquet(os.path.join(checkpoint, "messages")).filter("reason is not null")
+            .select("topic", "partition", "offset", "ts", "value", "reason"))
 
 
 def merge_page_totals(records: DataFrame, seed: DataFrame, out: str, checkpoint: str,
@@ -254,7 +302,7 @@ def live_leaderboard(records: DataFrame, seed: DataFrame | None, out: str, check
                   checkpoint, trigger)
 
 
-def page_leaderboard(spark: SparkSession, out: str, k: int = popularity.BOARD_SIZE) -> DataFrame:
-    """The seeded top-k board at every tick from a ``page_batch_sums`` job, written to ``out/board``."""
-    board = popularity.leaderboard_per_tick(read_page_batch_sums(spark, out), read_seed(spark, out), k)
-    return save_table(board, os.path.join(out, "board"))
+def page_leaderboard(spark: SparkSession, checkpoint: str, out: str, k: int = popularity.BOARD_SIZE) -> DataFrame:
+    """The seeded top-k board at every tick from the state of a ``page_batch_sums`` job, written to ``out``."""
+    board = popularity.leaderboard_per_tick(read_page_batch_sums(spark, checkpoint), read_seed(spark, checkpoint), k)
+    return save_table(board, out)

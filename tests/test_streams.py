@@ -79,14 +79,14 @@ def test_popularity_stream_seed_once_and_resume(spark):
                                       (8, "page10|2|0.5|1"), (9, "page6|1|1.5|0"), (9, "bad")], 2)
     seed = spark.createDataFrame([("page1", 0.0), ("page2", 10.0)], "page_id string, score double")
     out, ckpt = os.path.join(work, "out"), os.path.join(work, "ckpt")
-    for q in jobs.page_batch_sums(recorded_topic_stream(spark, src, "topic-*", 1), seed, out, ckpt):
+    for q in jobs.page_batch_sums(recorded_topic_stream(spark, src, "topic-*", 1), seed, ckpt):
         q.awaitTermination()
     # Batch 3 arrives after a restart, with a redelivered copy of an earlier record.
     _write_records(spark, src, "b3", [(16, "page3|1|0|-1")], 8)
     _write_records(spark, src, "b3copy", [(9, "page6|1|1.5|0")], 6)
-    for q in jobs.page_batch_sums(recorded_topic_stream(spark, src, "topic-*", 1), seed, out, ckpt):
+    for q in jobs.page_batch_sums(recorded_topic_stream(spark, src, "topic-*", 1), seed, ckpt):
         q.awaitTermination()
-    boards = jobs.page_leaderboard(spark, out)
+    boards = jobs.page_leaderboard(spark, ckpt, out)
     got = {}
     for r in boards.collect():
         got.setdefault(r.window_end.timestamp() - BASE.timestamp(), []).append((r.rank, r.page_id, round(r.score, 9)))
@@ -95,7 +95,7 @@ def test_popularity_stream_seed_once_and_resume(spark):
                        (5, "page6", 2.0)]
     assert got[15] == got[10]
     assert got[20][:2] == [(1, "page2", 16.2), (2, "page3", 4.8)]
-    bad = spark.read.parquet(os.path.join(out, "quarantine")).collect()
+    bad = jobs.read_quarantine(spark, ckpt).collect()
     assert [(r.offset, r.reason) for r in bad] == [(7, "too_few_fields")]
 
 
@@ -128,17 +128,35 @@ def test_ingest_restart_adds_nothing(spark, small_dir):
         "topic", "partition", "offset").distinct().count()
 
 
-def test_ingest_with_redelivery_horizon_matches_exact(spark, small_dir):
-    work = tempfile.mkdtemp(prefix="ingest-horizon-")
-    exact, bounded = os.path.join(work, "exact"), os.path.join(work, "bounded")
-    jobs.ingest_topic(recorded_topic_stream(spark, small_dir, "behavior_records"), exact,
-                      os.path.join(work, "c1")).awaitTermination()
-    jobs.ingest_topic(recorded_topic_stream(spark, small_dir, "behavior_records"), bounded,
-                      os.path.join(work, "c2"), redelivery_horizon="3 hours").awaitTermination()
-    a = spark.read.parquet(exact)
-    b = spark.read.parquet(bounded)
-    assert a.count() == b.count()
-    assert a.exceptAll(b).count() == 0
+def test_totals_survive_in_the_checkpoint_alone(spark, odd_dir):
+    src = tempfile.mkdtemp(prefix="arrival-restart-")
+    halves = os.path.join(src, "later")
+    os.mkdir(halves)
+    _split_into_arrival_files(spark, os.path.join(odd_dir, "behavior_records.parquet"), "pages", 2, halves)
+    out, ckpt = os.path.join(src, "out"), os.path.join(src, "ckpt")
+    seed = spark.read.parquet(os.path.join(odd_dir, "initial_totals.parquet"))
+    for half in range(2):
+        shutil.copy(os.path.join(halves, f"pages-{half}.parquet"), os.path.join(src, f"pages-{half}.parquet"))
+        # A second start is given another seed, which must not count.
+        for q in jobs.page_batch_sums(recorded_topic_stream(spark, src, "pages-*.parquet"), seed.limit(1 + 9999 * (1 - half)), ckpt):
+            q.awaitTermination()
+        board = jobs.page_leaderboard(spark, ckpt, out).toPandas()
+        shutil.rmtree(out)
+    totals = jobs.read_page_batch_sums(spark, ckpt).select("page_id", "score").unionByName(jobs.read_seed(spark, ckpt))
+    assert_same_rows(totals.groupBy("page_id").agg(F.sum("score").alias("score")).toPandas(),
+                     popularity_jobs.popularity_seeded_totals(spark, odd_dir).toPandas())
+    assert_same_rows(board, popularity_jobs.page_popularity_leaderboard(spark, odd_dir).toPandas())
+
+
+def test_page_sums_of_a_topic_without_records(spark):
+    work = tempfile.mkdtemp(prefix="silent-topic-")
+    seed = spark.createDataFrame([("page1", 2.0)], "page_id string, score double")
+    for start in (seed, None):
+        ckpt = os.path.join(work, str(start is None))
+        for q in jobs.page_batch_sums(recorded_topic_stream(spark, work, "topic-*"), start, ckpt):
+            q.awaitTermination()
+        assert jobs.read_page_batch_sums(spark, ckpt).count() == jobs.read_quarantine(spark, ckpt).count() == 0
+        assert [tuple(r) for r in jobs.read_seed(spark, ckpt).collect()] == ([("page1", 2.0)] if start else [])
 
 
 def test_totals_merge_replay_of_a_batch_changes_nothing(spark, small_dir):
@@ -194,12 +212,12 @@ def test_page_sums_over_arrival_batches_equal_the_table_form(spark, odd_dir):
     _split_into_arrival_files(spark, os.path.join(odd_dir, "behavior_records.parquet"), "pages", 3, src)
     out, ckpt = os.path.join(src, "out"), os.path.join(src, "ckpt")
     seed = spark.read.parquet(os.path.join(odd_dir, "initial_totals.parquet"))
-    for q in jobs.page_batch_sums(recorded_topic_stream(spark, src, "pages-*.parquet", 1), seed, out, ckpt):
+    for q in jobs.page_batch_sums(recorded_topic_stream(spark, src, "pages-*.parquet", 1), seed, ckpt):
         q.awaitTermination()
     from streamtally.operators import popularity
-    changelog = popularity.running_changelog(jobs.read_page_batch_sums(spark, out), jobs.read_seed(spark, out))
+    changelog = popularity.running_changelog(jobs.read_page_batch_sums(spark, ckpt), jobs.read_seed(spark, ckpt))
     assert_same_rows(changelog.toPandas(), popularity_jobs.popularity_seeded_changelog(spark, odd_dir).toPandas())
-    quarantined = spark.read.parquet(os.path.join(out, "quarantine")).select("topic", "partition", "offset", "reason")
+    quarantined = jobs.read_quarantine(spark, ckpt).select("topic", "partition", "offset", "reason")
     want = popularity_jobs.behavior_quarantine(spark, odd_dir).select("topic", "partition", "offset", "reason")
     assert quarantined.count() == want.count() and quarantined.exceptAll(want).count() == 0
 
