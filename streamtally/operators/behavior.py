@@ -95,6 +95,32 @@ def split_behavior(records: DataFrame) -> DataFrame:
     return distinct_records(rows)
 
 
+def repair_quarantine(quarantine: DataFrame) -> DataFrame:
+    """Quarantined records with an ``outcome``: 'repaired' with their typed fields and score, or 'rejected'.
+
+    Numbers written with Arabic-Indic digits, or stay minutes with a decimal
+    comma, are rewritten; a record that is valid then is repaired.
+    """
+    parts = F.split("value", r"\|", -1)
+    digits = [F.translate(F.get(parts, i), "٠١٢٣٤٥٦٧٨٩", "0123456789") for i in (1, 2, 3)]
+    rewritten = F.concat_ws("|", F.get(parts, 0), digits[0], F.translate(digits[1], ",", "."), digits[2])
+    tried = B.parse(quarantine.withColumn("value", F.when(F.col("reason") == B.REASON_BAD_NUMBER, rewritten)), "value", "p")
+    repaired = F.col("p.reason").isNull()
+    typed = [F.when(repaired, F.col(f"p.{c}")).alias(c) for c in ("page_id", "clicks", "stay_minutes", "like_flag")]
+    return score_behavior(tried.select("topic", "partition", "offset", "ts",
+                                       F.when(repaired, "repaired").otherwise("rejected").alias("outcome"), *typed))
+
+
+def routed(parsed: DataFrame) -> DataFrame:
+    """Rows of ``parse_lines`` with a ``route``: tombstone, behavior, malformed or text.
+
+    A malformed message has enough fields to be a behavior message; anything with fewer is text.
+    """
+    route = (F.when(F.col("p.reason").isNull(), "behavior").when(F.col("p.reason") == B.REASON_NULL, "tombstone")
+             .when(F.col("p.reason") == B.REASON_BAD_NUMBER, "malformed").otherwise("text"))
+    return parsed.select("topic", "partition", "offset", "ts", "value", route.alias("route"))
+
+
 def classify_behavior(records: DataFrame, dedup: bool = True) -> DataFrame:
     """(topic, partition, offset, ts, reason) for every record; reason is null when valid."""
     rows = _parsed(records).select("topic", "partition", "offset", "ts",

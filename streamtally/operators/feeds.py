@@ -38,31 +38,28 @@ def redeliveries(records: DataFrame) -> DataFrame:
             .filter(F.col("copies") > 1))
 
 
-def late_records(records: DataFrame) -> DataFrame:
-    """Records stamped before the latest timestamp at a lower offset of the same partition.
+def with_arrival(rows: DataFrame, time: str = "timestamp") -> DataFrame:
+    """``rows`` plus ``arrival``: the latest ``time`` in their topic partition up to and including their offset.
 
     The running maximum is computed per chunk of offsets (bounded rows) and
     the maxima of earlier chunks are carried in from a small per-chunk table,
     so a hot partition is spread over many tasks instead of one.
     """
-    rows = distinct_records(records.select(*RECORD_ID, "timestamp"))
     rows = rows.withColumn("chunk", F.floor(F.col("offset") / F.lit(OFFSET_CHUNK)))
-    in_chunk = (Window.partitionBy("topic", "partition", "chunk").orderBy("offset")
-                .rowsBetween(Window.unboundedPreceding, -1))
-    rows = rows.withColumn("prev_max", F.max("timestamp").over(in_chunk))
-    # Copies do not change a maximum, so the chunks' maxima come from the records as they are.
-    chunk_max = (records.groupBy("topic", "partition", F.floor(F.col("offset") / F.lit(OFFSET_CHUNK)).alias("chunk"))
-                 .agg(F.max("timestamp").alias("cmax")))
+    in_chunk = Window.partitionBy("topic", "partition", "chunk").orderBy("offset")
     earlier = (Window.partitionBy("topic", "partition").orderBy("chunk")
                .rowsBetween(Window.unboundedPreceding, -1))
-    carry = chunk_max.select("topic", "partition", "chunk",
-                             F.max("cmax").over(earlier).alias("carry_max"))
-    m = F.greatest(F.col("prev_max"), F.col("carry_max"))
-    return (rows.join(carry, ["topic", "partition", "chunk"], "left")
-            .filter(F.col("timestamp") < m)
-            .select("topic", "partition", "offset", "timestamp",
-                    ((F.unix_micros(m) - F.unix_micros("timestamp")) / 1000).cast("long")
-                    .alias("lateness_ms")))
+    carry = (rows.groupBy("topic", "partition", "chunk").agg(F.max(time).alias("latest"))
+             .select("topic", "partition", "chunk", F.max("latest").over(earlier).alias("before")))
+    return (rows.withColumn("here", F.max(time).over(in_chunk)).join(carry, ["topic", "partition", "chunk"])
+            .withColumn("arrival", F.greatest("here", "before")).drop("chunk", "here", "before"))
+
+
+def late_records(records: DataFrame) -> DataFrame:
+    """Records stamped before the latest timestamp at a lower offset of the same partition."""
+    lateness = F.unix_micros("arrival") - F.unix_micros("timestamp")
+    return (with_arrival(distinct_records(records.select(*RECORD_ID, "timestamp"))).filter("timestamp < arrival")
+            .select(*RECORD_ID, "timestamp", (lateness / 1000).cast("long").alias("lateness_ms")))
 
 
 def throughput_per_minute(records: DataFrame) -> DataFrame:

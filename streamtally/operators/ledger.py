@@ -79,6 +79,21 @@ class _Ledger(StatefulProcessor):
         pass
 
 
+def joined_ranges(ranges: DataFrame) -> DataFrame:
+    """(topic, partition, first_offset, last_offset, copies, missing_before), joined where blocks meet.
+
+    ``ranges`` are (topic, partition, first, last, copies), one row for each gap in a block.
+    """
+    in_order = Window.partitionBy("topic", "partition").orderBy("first")
+    begins = (F.col("first") != F.lag("last").over(in_order) + 1) | F.lag("last").over(in_order).isNull()
+    whole = (ranges.withColumn("begins", begins.cast("long")).withColumn("nth", F.sum("begins").over(in_order))
+             .groupBy("topic", "partition", "nth")
+             .agg(F.min("first").alias("first_offset"), F.max("last").alias("last_offset"), F.sum("copies").alias("copies")))
+    before = F.lag("last_offset").over(Window.partitionBy("topic", "partition").orderBy("first_offset"))
+    return whole.select("topic", "partition", "first_offset", "last_offset", "copies",
+                        F.coalesce(F.col("first_offset") - before - 1, F.lit(0)).alias("missing_before"))
+
+
 def new_records(stream: DataFrame) -> DataFrame:
     """The rows of a topic stream whose offset was not read before, each (topic, partition, offset) once.
 

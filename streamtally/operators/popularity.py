@@ -11,10 +11,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from streamtally.functions.behavior import score
 from streamtally.functions.windows import BATCH, interval_seconds, sliding, tumbling, utc_date
+from streamtally.operators.feeds import with_arrival
 from streamtally.operators.ranking import board_per_tick, global_rank, top_k, top_k_per_group
 from streamtally.operators.running import running_steps
 from streamtally.session import work_root
+from streamtally.sources.topics import RECORD_ID
 
 BOARD_SIZE = 5
 
@@ -186,3 +189,38 @@ def merged_totals(batch_sums: DataFrame, seed: DataFrame | None = None) -> DataF
                                               F.lit(None).cast("timestamp").alias("updated_at")))
     return parts.groupBy("page_id").agg(F.sum("score").alias("score"),
                                         F.max("updated_at").alias("updated_at"))
+
+
+def late_corrections(messages: DataFrame) -> DataFrame:
+    """(window_end, page_id, late_messages, published, corrected) for each batch that late messages changed.
+
+    ``messages`` are rows of ``scored_or_invalid``.  A batch closes in a topic
+    partition when a record as late as the batch's end arrives there, valid or
+    not; ``published`` is the page's score without the messages after that.
+    """
+    timed = with_arrival(messages.select(*RECORD_ID, "ts", "window_end", "page_id", "score", "reason"), "ts").filter("reason is null")
+    late = F.col("arrival") >= F.col("window_end")
+    return (timed.groupBy("window_end", "page_id")
+            .agg(F.count(F.when(late, 1)).alias("late_messages"),
+                 F.sum(F.when(late, 0.0).otherwise(F.col("score"))).alias("published"), F.sum("score").alias("corrected"))
+            .filter("late_messages > 0"))
+
+
+def weight_trial(behavior: DataFrame, seed: DataFrame, click_weight: float, stay_weight: float) -> DataFrame:
+    """(page_id, score, trial_score): each page's total with the usual weights and with others.
+
+    Seed totals enter both as they are, since their clicks and minutes are not known.
+    """
+    trial = score(F.col("clicks"), F.col("stay_minutes"), F.col("like_flag"), click_weight, stay_weight)
+    parts = behavior.select("page_id", score(F.col("clicks"), F.col("stay_minutes"), F.col("like_flag")).alias("score"),
+                            trial.alias("trial_score"))
+    parts = parts.union(seed.select("page_id", F.col("score").cast("double"), (F.col("score") + 0.0).alias("trial_score")))
+    return parts.groupBy("page_id").agg(F.sum("score").alias("score"), F.sum("trial_score").alias("trial_score"))
+
+
+def rank_changes(totals: DataFrame) -> DataFrame:
+    """``weight_trial`` totals with both ranks and how far each page would rise."""
+    before = ranking(totals.select("page_id", "score"))
+    after = ranking(totals.select("page_id", F.col("trial_score").alias("score"))).toDF("trial_rank", "page_id", "trial_score")
+    return before.join(after, "page_id").select("page_id", "score", "rank", "trial_score", "trial_rank",
+                                                (F.col("rank") - F.col("trial_rank")).alias("rank_change"))

@@ -7,7 +7,7 @@ frequent word costs no more shuffle than a rare one.  Text inputs are
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from streamtally.functions.text import words
@@ -32,6 +32,32 @@ def tokenize(texts: DataFrame, keep: list[str] | None = None, with_pos: bool = F
     return texts.select(*keep, F.explode(words(F.col("value"))).alias("word"))
 
 
+def pair_counts(texts: DataFrame) -> DataFrame:
+    """(word, next_word, n): how often one word follows another within a text; pairs overlap."""
+    listed = texts.select(words(F.col("value")).alias("w")).filter(F.size("w") > 1)
+    pairs = F.zip_with(F.slice("w", F.lit(1), F.size("w") - 1), F.slice("w", F.lit(2), F.size("w") - 1),
+                       lambda word, after: F.struct(word.alias("word"), after.alias("next_word")))
+    return listed.select(F.inline(pairs)).groupBy("word", "next_word").agg(F.count(F.lit(1)).alias("n"))
+
+
+def surging_words(hourly_counts: DataFrame, k: int = TOP_WORDS) -> DataFrame:
+    """(window_end, rank, word, n, usual, surge): the k words of each hour that surge most over all hours before.
+
+    ``hourly_counts`` are (window_end, word, n).  ``usual`` is the mean count of
+    the word in the clock hours from the first one on; the first hour has no rows.
+    """
+    first = hourly_counts.agg(F.min("window_end").alias("first"))
+    so_far = Window.partitionBy("word").orderBy("window_end").rowsBetween(Window.unboundedPreceding, -1)
+    hours = (F.unix_seconds("window_end") - F.unix_seconds("first")) / 3600
+    usual = F.coalesce(F.sum("n").over(so_far), F.lit(0)) / F.col("hours")
+    surging = (hourly_counts.crossJoin(F.broadcast(first)).withColumn("hours", hours)  # one row
+               .withColumn("usual", F.when(F.col("hours") > 0, usual))
+               .withColumn("surge", F.round((F.col("n") - F.col("usual")) / F.sqrt(F.col("usual") + 1), 9))
+               .filter("surge > 0"))
+    return top_k_per_group(surging, ["window_end"], [F.col("surge").desc(), F.col("word").asc()], k).select(
+        "window_end", "rank", "word", "n", "usual", "surge")
+
+
 def per_batch(texts: DataFrame, interval: str = BATCH) -> DataFrame:
     """(window_end, word, n) per tumbling window; no rows for absent words or empty windows."""
     return (tokenize(texts, ["ts"]).groupBy(tumbling(F.col("ts"), interval).alias("w"), "word")

@@ -13,8 +13,9 @@ from streamtally.functions.windows import hour_end, tumbling, utc_date, utc_hour
 from streamtally.operators import approx, popularity
 from streamtally.operators.feeds import malformed_summary
 from streamtally.operators.generate import synthetic_behavior
-from streamtally.operators.behavior import (PARSED_COLUMNS, encode_behavior, score_behavior,
-                                            split_behavior)
+from streamtally.operators.behavior import (PARSED_COLUMNS, encode_behavior, repair_quarantine,
+                                            score_behavior, split_behavior)
+from streamtally.operators.spellings import merged_spellings, with_page
 from streamtally.plans import inputs
 from streamtally.session import new_job_dir
 from streamtally.sources.topics import RECORD_ID, distinct_records, publish
@@ -226,3 +227,36 @@ def behavior_hourly_export(spark: SparkSession, folder: str, out: str | None = N
     back = spark.read.schema(rows.schema).parquet(out)
     return back.select(*[c for c in rows.columns if c not in ("date", "hour")],
                        F.col("date").cast("date"), F.col("hour").cast("int"))
+
+
+def page_spelling_merge(spark: SparkSession, folder: str) -> DataFrame:
+    """Totals of pages whose ids are spelled in different ways, from a stored map of all spellings."""
+    totals = popularity_seeded_totals(spark, folder).withColumnRenamed("page_id", "spelling")
+    stored = os.path.join(new_job_dir(spark, "page_spelling_merge"), "spellings")
+    with_page(totals).write.parquet(stored)
+    return merged_spellings(spark.read.parquet(stored))
+
+
+def popularity_weight_trial(spark: SparkSession, folder: str, click_weight: float = 0.5, stay_weight: float = 1.0) -> DataFrame:
+    """How other weights for clicks and stay time would change each page's total and rank.
+
+    The trial totals are also written as a table (page_id, score) that a live board can start from.
+    """
+    base = new_job_dir(spark, "popularity_weight_trial")
+    totals = popularity.weight_trial(inputs.behavior(spark, folder), inputs.seed_totals(spark, folder), click_weight, stay_weight)
+    totals.write.parquet(os.path.join(base, "totals"))
+    totals = spark.read.parquet(os.path.join(base, "totals"))
+    totals.select("page_id", F.col("trial_score").alias("score")).write.parquet(os.path.join(base, "trial_seed"))
+    return popularity.rank_changes(totals)
+
+
+def behavior_quarantine_repair(spark: SparkSession, folder: str) -> DataFrame:
+    """Quarantined records whose numbers could be repaired, with their score, and the rejected rest.
+
+    Repaired records join the landed messages as a partition of their own, which
+    a second run replaces; the rejected ones are kept beside them.
+    """
+    out = os.path.join(new_job_dir(spark, "behavior_quarantine_repair"), "landed")
+    tried = repair_quarantine(land_behavior(spark, folder, out).filter("status = 'quarantine'"))
+    tried.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("outcome").parquet(f"{out}-repairs")
+    return spark.read.schema(tried.schema).parquet(f"{out}-repairs").select(tried.columns)

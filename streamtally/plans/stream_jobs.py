@@ -90,7 +90,7 @@ FIRST_SUBSCRIBED = "2026-05-04 12:00:00+00:00"
 def latest_offset_ingest(spark: SparkSession, folder: str) -> DataFrame:
     """Land both topics from the moment of the first subscription on; nothing written before is read."""
     out, ckpt = _dirs(spark, "latest_offset_ingest")
-    both = _topic(spark, folder, inputs.BEHAVIOR).unionByName(_topic(spark, folder, inputs.WORDS))
+    both = _both_topics(spark, folder)
     if spark.conf.get("streamtally.kafka.source", None):
         _run(jobs.ingest_topic(both, out, ckpt))
     else:
@@ -99,6 +99,24 @@ def latest_offset_ingest(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.schema(RECORDS).parquet(out)
 
 
+def _both_topics(spark: SparkSession, folder: str) -> DataFrame:
+    return _topic(spark, folder, inputs.BEHAVIOR).unionByName(_topic(spark, folder, inputs.WORDS))
+
+
+def shared_topic_split(spark: SparkSession, folder: str) -> DataFrame:
+    """Behavior messages, text, malformed messages and tombstones of both topics, each landed in its own folder."""
+    out, ckpt = _dirs(spark, "shared_topic_split")
+    _run(jobs.split_topics(_both_topics(spark, folder), out, ckpt))
+    return spark.read.schema(f"{RECORDS}, route string").parquet(out)
+
+
+def topic_offset_ledger(spark: SparkSession, folder: str) -> DataFrame:
+    """The ranges of offsets read from each topic partition, with their copies and the gaps between them."""
+    out, ckpt = _dirs(spark, "topic_offset_ledger")
+    _run(jobs.ingest_topic(_both_topics(spark, folder), out, ckpt))
+    return jobs.read_ledger(spark, ckpt)
+
+
 def line_stream_ingest(spark: SparkSession, folder: str) -> DataFrame:
     """Land the socket line stream as (ts, value), every line kept."""
     out, ckpt = _dirs(spark, "line_stream_ingest")
@@ -165,6 +183,12 @@ def running_top_words(spark: SparkSession, folder: str) -> DataFrame:
     return words.running_board(jobs.read_word_counts(spark, out))
 
 
+def trending_words(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten words of each hour that surge most over all hours before; hourly counts live in the checkpoint."""
+    out = _counts(spark, "trending_words", _topic_texts(spark, folder), length="1 hour", preview_rows=0)
+    return words.surging_words(jobs.read_word_counts(spark, out))
+
+
 def kafka_sliding_word_count_watermarked(spark: SparkSession, folder: str) -> DataFrame:
     """Sliding counts finalised once a one-minute watermark passes each window."""
     out, ckpt = _dirs(spark, "kafka_sliding_word_count_watermarked")
@@ -185,6 +209,20 @@ def page_popularity_leaderboard(spark: SparkSession, folder: str) -> DataFrame:
     return jobs.page_leaderboard(spark, ckpt, out)
 
 
+def late_score_corrections(spark: SparkSession, folder: str) -> DataFrame:
+    """What each batch with late messages showed when it closed, and what they made of it."""
+    _, ckpt = _dirs(spark, "late_score_corrections")
+    _run(jobs.land_messages(_topic(spark, folder, inputs.BEHAVIOR), ckpt))
+    return popularity.late_corrections(jobs.read_messages(spark, ckpt))
+
+
+def page_activity_sessions(spark: SparkSession, folder: str) -> DataFrame:
+    """Sessions of activity per page, each ending after 30 minutes without a message."""
+    _, ckpt = _dirs(spark, "page_activity_sessions")
+    _run(jobs.page_sessions(_topic(spark, folder, inputs.BEHAVIOR), ckpt))
+    return jobs.read_sessions(spark, ckpt)
+
+
 def live_page_leaderboard(spark: SparkSession, folder: str) -> DataFrame:
     """The seeded top five printed after every micro-batch, as (epoch, rank, page_id, score)."""
     out, ckpt = _dirs(spark, "live_page_leaderboard")

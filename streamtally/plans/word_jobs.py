@@ -113,3 +113,8 @@ def sliding_window_assign(spark: SparkSession, folder: str) -> DataFrame:
 def text_feed_quality_report(spark: SparkSession, folder: str) -> DataFrame:
     """Hourly line-quality profile of the socket feed and the text topic."""
     return text_quality(read_table(spark, folder, inputs.SOCKET), inputs.word_records(spark, folder))
+
+
+def word_pair_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """How often each word follows another in the text topic."""
+    return words.pair_counts(inputs.topic_texts(spark, folder))

@@ -22,8 +22,9 @@ from pyspark.sql.streaming import StreamingQuery
 from streamtally.functions.windows import BATCH, SLIDING_LENGTH, SLIDING_STEP, sliding, tumbling
 from streamtally.operators import popularity, words
 from streamtally import paths
-from streamtally.operators.behavior import parse_lines, scored_lines, scored_or_invalid
-from streamtally.operators.ledger import new_records
+from streamtally.operators.behavior import parse_lines, routed, scored_lines, scored_or_invalid
+from streamtally.operators.ledger import STATE as RANGES_STATE
+from streamtally.operators.ledger import joined_ranges, new_records
 from streamtally.session import rocksdb_state
 from streamtally.sources.lines import as_lines
 from streamtally.sources.topics import RECORD_ID, decode_records
@@ -175,12 +176,40 @@ MESSAGES = ("topic string, partition int, offset long, ts timestamp, window_end
 SEED = "page_id string, score double"
 
 
+def land_messages(records: DataFrame, checkpoint: str, interval: str = BATCH, trigger: dict | None = None) -> StreamingQuery:
+    """Parse each message once and land it under ``checkpoint``: scored, or with the reason why it is invalid.
+
+    Returns when the landed table can be read: after the run, or for a live
+    trigger once the first message is there.
+    """
+    spark, landed = records.sparkSession, os.path.join(checkpoint, "messages")
+    messages = scored_or_invalid(parse_lines(new_records(decode_records(records))), interval)
+    with rocksdb_state(spark):
+        landing = _start(messages.writeStream.format("parquet").option("path", landed).outputMode("append"),
+                         os.path.join(checkpoint, "landing"), trigger)
+    if trigger in (None, AVAILABLE_NOW):
+        landing.awaitTermination()
+        if not paths.exists(spark, landed):
+            spark.createDataFrame([], MESSAGES).write.parquet(landed)
+    while landing.isActive and not paths.exists(spark, landed):
+        time.sleep(1)
+    return landing
+
+
+def read_messages(spark: SparkSession, checkpoint: str) -> DataFrame:
+    """All messages that ``land_messages`` landed."""
+    return spark.read.schema(MESSAGES).parquet(os.path.join(checkpoint, "messages"))
+
+
+def _valid_stream(spark: SparkSession, checkpoint: str) -> DataFrame:
+    return spark.readStream.schema(MESSAGES).parquet(os.path.join(checkpoint, "messages")).filter("reason is null")
+
+
 def page_batch_sums(records: DataFrame, seed: DataFrame | None, checkpoint: str,
                     interval: str = BATCH, trigger: dict | None = None) -> list[StreamingQuery]:
     """Keep the popularity per 5-second batch and page in a checkpoint, on top of seed totals.
 
-    One query parses each message once and lands it, scored or with the reason
-    why it is invalid.  A second one sums up the landed scores per (window_end,
+    One query lands the messages (``land_messages``).  A second one sums up the landed scores per (window_end,
     page_id) in its state, which late messages correct.  The seed totals enter
     the same state as rows without a window, when the job first starts; a
     restart never applies them again.  All that a restart needs, and all that
@@ -188,21 +217,12 @@ def page_batch_sums(records: DataFrame, seed: DataFrame | None, checkpoint: str,
     under ``checkpoint``.
     """
     spark = records.sparkSession
-    landed, seeds, totals = (os.path.join(checkpoint, d) for d in ("messages", "seed", "totals"))
+    seeds, totals = (os.path.join(checkpoint, d) for d in ("seed", "totals"))
     if not paths.exists(spark, os.path.join(totals, "metadata")):
         first = seed.select("page_id", F.col("score").cast("double")) if seed is not None else spark.createDataFrame([], SEED)
         first.write.mode("overwrite").parquet(seeds)
-    messages = scored_or_invalid(parse_lines(new_records(decode_records(records))), interval)
-    with rocksdb_state(spark):
-        landing = _start(messages.writeStream.format("parquet").option("path", landed).outputMode("append"),
-                         os.path.join(checkpoint, "landing"), trigger)
-    if trigger in (None, AVAILABLE_NOW):
-        landing.awaitTermination()
-        if not paths.exists(spark, landed):
-            spark.createDataFrame([], MESSAGES).write.parquet(landed)
-    while landing.isActive and not paths.exists(spark, landed):
-        time.sleep(1)  # a live topic without a first message yet
-    valid = spark.readStream.schema(MESSAGES).parquet(landed).filter("reason is null").select("window_end", "page_id", "score")
+    landing = land_messages(records, checkpoint, interval, trigger)
+    valid = _valid_stream(spark, checkpoint).select("window_end", "page_id", "score")
     start = spark.readStream.schema(SEED).parquet(seeds).select(F.lit(None).cast("timestamp").alias("window_end"), "page_id", "score")
     sums = valid.union(start).groupBy("window_end", "page_id").agg(F.count(F.lit(1)).alias("messages"), F.sum("score").alias("score"))
     return [landing, _start(sums.writeStream.format("noop").outputMode("update"), totals, trigger)]
@@ -228,10 +248,47 @@ def read_seed(spark: SparkSession, checkpoint: str) -> DataFrame:
 
 def read_quarantine(spark: SparkSession, checkpoint: str) -> DataFrame:
     """The invalid records that a ``page_batch_sums`` job set aside, with the reason."""
-    return (spark.read.schema(MESSAGES).parquet(os.path.join(checkpoint, "messages")).filter("reason is not null")
+    return (read_messages(spark, checkpoint).filter("reason is not null")
             .select("topic", "partition", "offset", "ts", "value", "reason"))
 
 
+def page_sessions(records: DataFrame, checkpoint: str, gap: str = "30 minutes", trigger: dict | None = None) -> list[StreamingQuery]:
+    """Keep sessions of activity per page in a checkpoint; a session ends after more than ``gap`` without a message.
+
+    Late messages count at their own time, so one can join two sessions in the state.
+    """
+    landing = land_messages(records, checkpoint, trigger=trigger)
+    sessions = (_valid_stream(records.sparkSession, checkpoint).groupBy("page_id", F.session_window("ts", gap))
+                .agg(F.min("ts"), F.max("ts"), F.count(F.lit(1)), F.sum("score")))
+    return [landing, _start(sessions.writeStream.format("noop").outputMode("complete"), os.path.join(checkpoint, "sessions"), trigger)]
+
+
+def read_sessions(spark: SparkSession, checkpoint: str) -> DataFrame:
+    """(page_id, session_start, session_end, messages, score) in the state of a ``page_sessions`` job."""
+    sessions = os.path.join(checkpoint, "sessions")
+    if not paths.exists(spark, os.path.join(sessions, "state")):
+        return spark.createDataFrame([], "page_id string, session_start timestamp, session_end timestamp, messages long, score double")
+    return spark.read.format("statestore").load(sessions).select(
+        "value.page_id", F.col("value.min").alias("session_start"), F.col("value.max").alias("session_end"),
+        F.col("value.count").alias("messages"), F.col("value.sum").alias("score"))
+
+
+def split_topics(records: DataFrame, out: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+    """Land the records of shared topics in one folder per route under ``out``, in one pass."""
+    rows = routed(parse_lines(new_records(decode_records(records))))
+    with rocksdb_state(records.sparkSession):
+        return _start(rows.writeStream.format("parquet").option("path", out).partitionBy("route").outputMode("append"),
+                      checkpoint, trigger)
+
+
+def read_ledger(spark: SparkSession, checkpoint: str) -> DataFrame:
+    """The ranges of offsets that an ``ingest_topic`` job has read, from its state."""
+    if not paths.exists(spark, os.path.join(checkpoint, "state")):
+        return joined_ranges(spark.createDataFrame([], "topic string, partition int, first long, last long, copies long"))
+    blocks = spark.read.format("statestore").option("stateVarName", RANGES_STATE).load(checkpoint)
+    return joined_ranges(blocks.select("key.topic", "key.partition", F.inline(F.arrays_zip("value.first", "value.last", "value.copies"))))
+
+
 def merge_page_totals(records: DataFrame, seed: DataFrame, out: str, checkpoint: str,
                       interval: str = BATCH, trigger: dict | None = None) -> StreamingQuery:
     """Maintain a page totals table (page_id, score, updated_at) by merging every micro-batch.
