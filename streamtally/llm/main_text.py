@@ -18,16 +18,20 @@ from pyspark.sql import functions as F
 
 from streamtally.llm.words import slices
 
-#: Comments, elements whose content is never text, other tags, and text.
-TOKENS = re.compile(r"<!--.*?(?:-->|$)|<(script|style|template|noscript|head|iframe|select|svg)\b.*?(?:</\1\s*>|$)"
-                    r"|<(/?)([a-zA-Z][a-zA-Z0-9-]*)([^>]*)(?:>|$)|<[!?][^>]*>|([^<]+|<)", re.S | re.I)
-NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*["']?\s*([\w-]+)""", re.I)
-INLINE = {"a", "abbr", "b", "bdi", "bdo", "cite", "code", "em", "font", "i", "kbd", "mark", "q", "s", "small", "span",
-          "strong", "sub", "sup", "time", "tt", "u", "var", "wbr"}
+#: Comments, elements whose content is never text, other tags with their attributes, and text.
+TOKENS = re.compile(r"<!--.*?(?:-->|$)|<(script|style|template|noscript|title|iframe|textarea)\b.*?(?:</\1\s*>|$)"
+                    r"""|<(/?)([a-zA-Z][a-zA-Z0-9-]*)((?:[^>=]++|=\s*"[^"]*"|=\s*'[^']*'|=)*+)(?:>|$)"""
+                    r"|<[!?][^>]*>|([^<]+|<)", re.S | re.I)
+NAMES = re.compile(r"""(?<![\w-])(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
+INLINE = {"a", "abbr", "b", "bdi", "bdo", "br", "button", "cite", "code", "data", "del", "dfn", "em", "font", "i", "img", "ins", "kbd",
+          "label", "mark", "optgroup", "option", "picture", "q", "s", "samp", "select", "small", "source", "span", "strong", "sub", "sup", "time", "tt", "u",
+          "var", "wbr"}
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
-#: Parts of a page that are left out even where they stand inside the main text.
-ASIDE = re.compile(r"(nav|footer|aside|form|button|menu|dialog)(\.|$)"
-                   r"|.*\.(ads?|advert\w*|banner|comments?|cookies?|footer|menu|nav\w*|notice|promo|share|sidebar|sponsor\w*)$")
+#: Elements that end where the next of their kind begins.
+SELF_CLOSING = {"dd", "dt", "li", "option", "p", "td", "th", "tr"}
+#: Parts of a page that are left out even where they stand inside the main text: elements, and names given to any element.
+ASIDE_ELEMENTS = {"nav", "footer", "aside", "form", "button", "menu", "dialog", "select", "svg"}
+ASIDE_NAMES = re.compile(r"ads?|advert\w*|banner|comments?|cookies?|footer|menu|nav\w*|notice|promo|share|sidebar|sponsor\w*")
 
 #: Scores of words and tags in places that no labelled page has.
 WORD, TAG = 1.0, -1.0
@@ -42,23 +46,24 @@ def tokens(page: str) -> Iterator[tuple[str, str, str, bool]]:
     whether it is a link; the kind of a tag is its name.  A closing tag also
     closes what was left open inside its element.
     """
-    path: list[tuple[str, str]] = []
+    path: list[tuple[str, str, bool]] = []
     for match in TOKENS.finditer(page):
         _, closing, name, rest, text = match.groups()
         if text:
-            block = next((full for tag, full in reversed(path) if tag not in INLINE), "")
-            link = any(tag == "a" for tag, _ in path[-3:])
-            yield f"{block} a" if link else block, text, "", any(ASIDE.match(full) for _, full in path)
+            block = next((full for tag, full, _ in reversed(path) if tag not in INLINE), "")
+            link = any(tag == "a" for tag, _, _ in path[-3:])
+            yield f"{block} a" if link else block, text, "", bool(path) and path[-1][2]
         elif name:
             name = name.lower()
             if closing:
                 at = next((i for i in range(len(path) - 1, -1, -1) if path[i][0] == name), len(path))
                 del path[at:]
             elif name not in VOID and not rest.endswith("/"):
-                if name in ("p", "li") and any(tag == name for tag, _ in path[-2:]):  # these close themselves
-                    del path[max(i for i, (tag, _) in enumerate(path) if tag == name):]
-                named = NAMES.search(rest)
-                path.append((name, f"{name}.{named[1].lower()}" if named else name))
+                if name in SELF_CLOSING and any(tag == name for tag, _, _ in path[-2:]):
+                    del path[max(i for i, (tag, _, _) in enumerate(path) if tag == name):]
+                named = " ".join(filter(None, (part for found in NAMES.findall(rest) for part in found))).lower().split()
+                aside = name in ASIDE_ELEMENTS or any(map(ASIDE_NAMES.fullmatch, named)) or bool(path) and path[-1][2]
+                path.append((name, f"{name}.{named[0]}" if named else name, aside))
             yield f"<{closing}{name}>", "", name, False
 
 
@@ -79,8 +84,7 @@ def _count_kinds(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                                           "outside": pa.array([counts[False][k] for k in kinds], pa.int64())})
 
 
-def learn_scores(pages: DataFrame, id_col: str = "page_id", html_col: str = "html", sample_pages: int = 2_000,
-                 most_kinds: int = 5_000) -> dict[str, float]:
+def learn_scores(pages: DataFrame, id_col: str = "page_id", html_col: str = "html", sample_pages: int = 2_000) -> dict[str, float]:
     """Scores of words and tags, from at most ``sample_pages`` pages that mark one article.
 
     A score is the log odds of standing inside the article, between -3 and 3.
@@ -91,8 +95,7 @@ def learn_scores(pages: DataFrame, id_col: str = "page_id", html_col: str = "htm
     sample = (pages.select(F.col(id_col).alias("page_id"), F.col(html_col).alias("body"))
               .join(F.broadcast(chosen.distinct()), "page_id"))  # at most sample_pages ids
     kinds = (sample.select("body").mapInArrow(_count_kinds, "kind string, inside long, outside long")
-             .groupBy("kind").agg(F.sum("inside").alias("inside"), F.sum("outside").alias("outside"))
-             .orderBy(F.desc(F.col("inside") + F.col("outside")), "kind").limit(most_kinds))
+             .groupBy("kind").agg(F.sum("inside").alias("inside"), F.sum("outside").alias("outside")))
     scores = {}
     for kind, inside, outside in kinds.collect():
         odds = max(-3.0, min(3.0, math.log((inside + 0.5) / (outside + 0.5))))
@@ -115,6 +118,8 @@ def main_text(page: str, scores: dict[str, float]) -> str:
     for _, text, name, aside in found[first:end]:
         if text and not aside:
             blocks[-1].append(text)
+        elif name == "br":
+            blocks[-1].append(" ")
         elif name and name not in INLINE:
             blocks.append([])
     lines = (" ".join(html.unescape("".join(block)).split()) for block in blocks)

@@ -111,3 +111,18 @@ def test_main_text_learned_from_marked_articles(spark):
 def test_unfinished_markup_does_no_harm():
     assert main_text("a < b<p", {}) == "a < b"
     assert main_text("<!-- open", {}) == ""
+
+
+@pytest.mark.parametrize("page, text", [
+    ("<html><head><meta charset=utf-8><title>No text</title><body><p>Without an end of the head", "Without an end of the head"),
+    ("<p>One<br>line with <img src=x.png>a picture, <ins>an addition</ins> and <del>more</del></p><p>Next</p>",
+     "One line with a picture, an addition and more\nNext"),
+    ("""<p>See <a title="a > b" href='c>d'>this</a> and <a title=">">that</a>.</p>""", "See this and that."),
+    ("""<p>Main text.</p><div class="widget sidebar">Aside</div><p>It goes on.</p>""", "Main text.\nIt goes on."),
+    ("""<p>Main text.</p><section id="c1" class="comments"><p>First!</p></section>""", "Main text."),
+    ("<p>Text <select><option>One<option>Two</select>end</p>", "Text end"),
+    ("<p class=\"open>An open quote</p><p>ends the tag", "An open quote\nends the tag"),
+])
+def test_ordinary_markup(page, text):
+    light = {f"<{end}{name}>": -0.1 for end in ("", "/") for name in "a br del div img ins option p section select".split()}
+    assert main_text(page, light) == text
