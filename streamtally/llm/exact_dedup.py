@@ -1,14 +1,15 @@
 """Exact copies of texts, found through an extendible-hash index kept in shared files.
 
-Every distinct text gets one index entry under its 64-bit hash.  The directory
-starts with one bucket for all hashes and doubles until no bucket holds more
-entries than it may; each bucket is a folder of the index and covers one range
-of hashes, so its owner tasks work without looking at other buckets.
+The directory starts with one bucket for all hashes and doubles until no bucket
+holds more entries than it may.  Then every row is filed under its bucket, a
+folder of the index that covers one range of hashes.  All later work stays
+within the buckets: their owner tasks look for hashes that occur more than once,
+compare the bytes of these texts only, and chain different texts with one hash.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from streamtally.llm.storage import stored, text_or_empty
@@ -16,33 +17,23 @@ from streamtally.llm.storage import stored, text_or_empty
 #: The directory never has more than 2 ** MAX_DEPTH cells, whatever the number of texts.
 MAX_DEPTH = 14
 
+ENTRY = ["bucket", "key"]
 
-def _cell(key: str = "key"):
+
+def _cell(key: str = "key") -> Column:
     """The directory cell of a hash: its highest bits."""
     return F.shiftrightunsigned(F.col(key), 64 - MAX_DEPTH).cast("int")
 
 
-def distinct_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """One entry per distinct text: hash, digest, largest id and number of rows.
-
-    Grouping by hash and text compares the bytes of all texts that share a
-    hash, so colliding texts form a chain of separate entries.  Copies are
-    combined before the shuffle, which keeps a frequent text from weighing on one task.
-    """
-    return (docs.select(F.col(id_col).alias("doc_id"), text_or_empty(text_col).alias("body"))
-            .withColumn("key", F.xxhash64("body"))
-            .groupBy("key", "body")
-            .agg(F.max("doc_id").alias("keep_id"), F.count(F.lit(1)).alias("group_size"))
-            .select("key", F.sha2("body", 256).alias("text_sha256"), "keep_id", "group_size"))
-
-
-def directory(entries: DataFrame, bucket_entries: int) -> DataFrame:
+def directory(keys: DataFrame, bucket_entries: int) -> DataFrame:
     """The bucket of every directory cell in use: ``cell``, ``bucket``.
 
-    A bucket is named ``depth-prefix``.  It is split, one bit at a time, while
-    it holds more than ``bucket_entries`` entries and bits are left.
+    ``keys`` has one ``key`` for each text; copies count as one entry, as well as
+    a sketch of each cell can tell.  A bucket is named ``depth-prefix``.  It is
+    split, one bit at a time, while it holds more than ``bucket_entries``
+    entries and bits are left.
     """
-    cells = entries.groupBy(_cell().alias("cell")).agg(F.count(F.lit(1)).alias("entries"))
+    cells = keys.groupBy(_cell().alias("cell")).agg(F.approx_count_distinct("key").alias("entries"))
     depths = (cells.withColumn("depth", F.explode(F.sequence(F.lit(0), F.lit(MAX_DEPTH))))
               .withColumn("prefix", F.expr(f"shiftright(cell, {MAX_DEPTH} - depth)")))
     filled = depths.groupBy("depth", "prefix").agg(F.sum("entries").alias("held"))
@@ -52,15 +43,27 @@ def directory(entries: DataFrame, bucket_entries: int) -> DataFrame:
             .select("cell", F.format_string("%02d-%05d", "b.depth", "b.prefix").alias("bucket")))
 
 
-def text_index(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-               bucket_entries: int = 1_000_000) -> tuple[DataFrame, DataFrame]:
-    """Build the index in shared files; returns its entries, with their bucket, and the directory."""
-    entries = stored(distinct_texts(docs, id_col, text_col), "text-entries")
-    cells = stored(directory(entries, bucket_entries), "text-directory")
-    placed = (entries.withColumn("cell", _cell())
-              .join(F.broadcast(cells), "cell")  # at most 2 ** MAX_DEPTH rows
-              .drop("cell").repartitionByRange("bucket", "key"))
-    return stored(placed, "text-index"), cells
+def _placed(rows: DataFrame, cells: DataFrame) -> DataFrame:
+    """``rows`` with the bucket of their key."""
+    return rows.withColumn("cell", _cell()).join(F.broadcast(cells), "cell").drop("cell")  # at most 2 ** MAX_DEPTH cells
+
+
+def text_index(texts: DataFrame, cells: DataFrame) -> DataFrame:
+    """File the rows of ``texts`` (doc_id, key, body) in the folder of their bucket, with the text's digest instead of it."""
+    rows = _placed(texts.select("doc_id", "key", F.sha2("body", 256).alias("text_sha256")), cells)
+    return stored(rows.repartitionByRange(*ENTRY, "doc_id"), "text-index", folders="bucket")
+
+
+def chained_copies(texts: DataFrame, index: DataFrame, cells: DataFrame) -> DataFrame:
+    """One entry for each text of a hash that occurs more than once: its largest id and its number of rows.
+
+    Copies are combined before the shuffle, which keeps a frequent text from
+    weighing on one task.
+    """
+    again = index.groupBy(*ENTRY).agg(F.count(F.lit(1)).alias("rows")).filter("rows > 1").select(*ENTRY)
+    return (_placed(texts, cells).join(again, ENTRY)
+            .groupBy(*ENTRY, "body").agg(F.max("doc_id").alias("keep_id"), F.count(F.lit(1)).alias("group_size"))
+            .select(*ENTRY, F.sha2("body", 256).alias("text_sha256"), "keep_id", "group_size"))
 
 
 def exact_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -75,10 +78,12 @@ def exact_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     the largest id.  A null id is never kept unless its whole group has none.
     An empty table gives an empty result.  Other columns are ignored.
     """
-    index, cells = text_index(docs, id_col, text_col, bucket_entries)
-    rows = (docs.select(F.col(id_col).alias("doc_id"), text_or_empty(text_col).alias("body"))
-            .select("doc_id", F.xxhash64("body").alias("key"), F.sha2("body", 256).alias("text_sha256"))
-            .withColumn("cell", _cell()).join(F.broadcast(cells), "cell"))
-    return (rows.join(index, ["bucket", "key", "text_sha256"])
-            .select("doc_id", "keep_id", "group_size",
-                    F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("kept"), "text_sha256"))
+    texts = (docs.select(F.col(id_col).alias("doc_id"), text_or_empty(text_col).alias("body"))
+             .withColumn("key", F.xxhash64("body")))
+    cells = stored(directory(texts.select("key"), bucket_entries), "text-directory")
+    index = text_index(texts, cells)
+    chains = stored(chained_copies(texts, index, cells), "text-chains")
+    keep = F.when(F.col("group_size").isNull(), F.col("doc_id")).otherwise(F.col("keep_id"))
+    return (index.join(chains, [*ENTRY, "text_sha256"], "left")
+            .select("doc_id", keep.alias("keep_id"), F.coalesce("group_size", F.lit(1)).cast("long").alias("group_size"),
+                    F.col("doc_id").eqNullSafe(keep).alias("kept"), "text_sha256"))

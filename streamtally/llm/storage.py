@@ -16,9 +16,11 @@ BATCH_ROWS = 1_000
 _BATCH_SETTING = "spark.sql.execution.arrow.maxRecordsPerBatch"
 
 
-def stored(df: DataFrame, name: str) -> DataFrame:
+def stored(df: DataFrame, name: str, folders: str | None = None) -> DataFrame:
     """Write ``df`` to a new folder under the shared checkpoint folder and read it back.
 
+    Each value of the column ``folders`` gets a folder of its own, if one is named.
+
     Later steps then start from files that every executor sees, so a lost
     executor never causes the steps before to run again.
     """
@@ -26,7 +28,7 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     before = df.sparkSession.conf.get(_BATCH_SETTING)
     df.sparkSession.conf.set(_BATCH_SETTING, BATCH_ROWS)
     try:
-        df.write.parquet(path)
+        df.write.parquet(path, partitionBy=folders)
     finally:
         df.sparkSession.conf.set(_BATCH_SETTING, before)
     return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -6,7 +6,7 @@ import random
 import pytest
 
 from streamtally.llm.components import components
-from streamtally.llm.exact_dedup import directory, distinct_texts, exact_copies
+from streamtally.llm.exact_dedup import chained_copies, directory, exact_copies, text_index
 from streamtally.llm.line_dedup import without_boilerplate
 from streamtally.llm.near_dedup import near_copies
 
@@ -31,12 +31,29 @@ def test_exact_copies_of_nothing(spark):
     assert exact_copies(docs_table(spark, [])).count() == 0
 
 
+def test_exact_copies_in_many_buckets(spark):
+    draw = random.Random(3)
+    texts = [(i, str(draw.randint(0, 300))) for i in range(1500)]
+    got = {(r.doc_id, r.keep_id, r.group_size) for r in exact_copies(docs_table(spark, texts), bucket_entries=20).collect()}
+    same = {t: [i for i, other in texts if other == t] for _, t in texts}
+    assert got == {(i, max(same[t]), len(same[t])) for i, t in texts}
+
+
 def test_directory_splits_overfull_buckets(spark):
-    entries = distinct_texts(spark.range(2000).selectExpr("id as doc_id", "cast(id as string) as text"))
-    cells = directory(entries, 300)
-    placed = entries.selectExpr("cast(shiftrightunsigned(key, 50) as int) as cell").join(cells, "cell")
+    keys = spark.range(2000).selectExpr("xxhash64(cast(id as string)) as key")
+    cells = directory(keys, 300)
+    placed = keys.selectExpr("cast(shiftrightunsigned(key, 50) as int) as cell").join(cells, "cell")
     sizes = [r["count"] for r in placed.groupBy("bucket").count().collect()]
     assert sum(sizes) == 2000 and max(sizes) <= 300 and len(sizes) > 6
+    one_text = directory(spark.range(2000).selectExpr("xxhash64('same') as key"), 300)
+    assert [r.bucket for r in one_text.collect()] == ["00-00000"]
+
+
+def test_texts_with_one_hash_are_chained(spark):
+    texts = spark.createDataFrame([(1, "a", 7), (2, "b", 7), (3, "a", 7), (4, "c", 8)], "doc_id long, body string, key long")
+    cells = directory(texts.select("key"), 10)
+    chains = chained_copies(texts, text_index(texts, cells), cells).collect()
+    assert sorted((r.key, r.keep_id, r.group_size) for r in chains) == [(7, 2, 1), (7, 3, 2)]
 
 
 def test_components_of_a_path_and_a_star(spark):
