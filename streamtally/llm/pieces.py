@@ -81,17 +81,21 @@ class PieceEncoder:
                 return piece
         return text[end - 1]
 
-    def split(self, text: str) -> Iterator[str]:
-        """The pieces of a text, each given out as soon as it is certain."""
-        last = {0: ""}  # the piece that ends at each position of the window
+    def split(self, text: str, last: dict[int, str] | None = None, known: int = 0) -> Iterator[str]:
+        """The pieces of a text, each given out as soon as it is certain.
+
+        ``last`` may hold the backpointers of the first ``known`` letters, from a
+        text that begins alike; it gets those of the first window.
+        """
+        last = {0: ""} if last is None else last  # the piece that ends at each position of the window
         done = 0
-        for end in range(1, len(text) + 1):
+        for end in range(known + 1, len(text) + 1):
             last[end] = self._ending(text, end, last, done)
             if end - done >= 2 * self.longest:
                 settled = self._settled(last, done, end)
                 yield from settled
                 done += sum(map(len, settled))
-                last = {at: piece for at, piece in last.items() if at >= done}
+                last = {at: last[at] for at in range(done, end + 1)}
         yield from self._path(last, done, len(text))
 
     def _path(self, last: dict[int, str], done: int, end: int) -> list[str]:
@@ -112,20 +116,15 @@ class PieceEncoder:
     def encode(self, parts: list[str]) -> list[list[int]]:
         """Ids of parts of texts; letters without a piece become their UTF-8 bytes.
 
-        Short parts are taken in order, so that each starts from the
-        backpointers of the letters that it shares with the one before.
+        Parts are taken in order, so that each starts from the backpointers of
+        the letters that it shares with the first window of the one before.
         """
         found: list[list[int]] = [[] for _ in parts]
         before, last = "", {0: ""}
         for at in sorted(range(len(parts)), key=parts.__getitem__):
             part = parts[at]
-            if len(part) > 4 * self.longest:
-                pieces = self.split(part)
-            else:
-                same = len(os.path.commonprefix((before, part)))
-                for end in range(same + 1, len(part) + 1):
-                    last[end] = self._ending(part, end, last, 0)
-                before, pieces = part, self._path(last, 0, len(part))
+            same = min(len(os.path.commonprefix((before, part))), 2 * self.longest - 1)
+            before, pieces = part, self.split(part, last, same)
             for piece in pieces:
                 if piece in self.ids:
                     found[at].append(self.ids[piece])
