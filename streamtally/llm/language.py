@@ -77,6 +77,10 @@ def _count_ngrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
                                                   "n": pa.array(list(ngrams.values()), pa.int64())})
 
 
+#: Spark limits groups before a shuffle up to this number of rows.
+PART_DOCS = 1000
+
+
 def learn_languages(labelled: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang",
                     sample_docs: int = 1500) -> LanguageModel:
     """Learn from all words of at most ``sample_docs`` documents of each language.
@@ -87,9 +91,14 @@ def learn_languages(labelled: DataFrame, id_col: str = "doc_id", text_col: str =
     """
     texts = labelled.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("body"),
                             F.col(lang_col).alias("lang")).filter("body is not null and lang is not null")
-    order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
-    chosen = stored(texts.select("doc_id", "lang").distinct().withColumn("at", F.row_number().over(order))
-                    .filter(F.col("at") <= sample_docs), "language-sample")
+    # Each language is first limited in parts, before the shuffle, so no task sees all ids of a frequent one.
+    parts = sample_docs // (PART_DOCS // 2) + 1
+    first = Window.partitionBy("lang", "part").orderBy("hash", "doc_id")
+    order = Window.partitionBy("lang").orderBy("hash", "doc_id")
+    few = (texts.select("doc_id", "lang", F.xxhash64("doc_id").alias("hash")).distinct()
+           .withColumn("part", F.pmod("hash", F.lit(parts))).withColumn("at", F.row_number().over(first)).filter(F.col("at") <= PART_DOCS))
+    chosen = stored(few.withColumn("at", F.row_number().over(order)).filter(F.col("at") <= sample_docs)
+                    .select("doc_id", "lang", "at"), "language-sample")
     # At most sample_docs rows for each language.
     sample = texts.join(F.broadcast(chosen), ["doc_id", "lang"]).withColumn("aside", F.col("at") % 5 == 0)
     counts = (sample.filter("not aside").select("body", "lang")

@@ -7,6 +7,7 @@ verifies each of them and tells where it stands.
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -33,10 +34,28 @@ NOTICES = {
     "gnu affero general public license": "agpl",
     "mozilla public license": "mpl",
     "creative commons attribution": "cc-by",
-    "permission is hereby granted free of charge to any person": "mit",
+    "creative commons attribution sharealike": "cc-by-sa",
+    "creative commons attribution noderivatives": "cc-by-nd",
+    "creative commons attribution noderivs": "cc-by-nd",
+    "creative commons attribution noncommercial": "cc-by-nc",
+    "creative commons attribution noncommercial sharealike": "cc-by-nc-sa",
+    "creative commons attribution noncommercial noderivatives": "cc-by-nc-nd",
+    "creative commons attribution noncommercial noderivs": "cc-by-nc-nd",
+    "permission is hereby granted free of charge to any person obtaining a copy": "mit",
+    "permission is hereby granted free of charge to any person or organization": "boost",
+    "boost software license": "boost",
+    "permission to use copy modify and or distribute this software for any purpose": "isc",
+    "under the isc license": "isc",
     "redistribution and use in source and binary forms": "bsd",
     "released into the public domain": "public-domain",
 }
+#: Identifiers in machine-readable license lines, as words.
+IDENTIFIERS = {
+    "agpl 3 0": "agpl", "apache 2 0": "apache-2", "bsd 2 clause": "bsd", "bsd 3 clause": "bsd", "bsl 1 0": "boost",
+    "cc by 4 0": "cc-by", "cc by nc 4 0": "cc-by-nc", "cc by sa 4 0": "cc-by-sa", "cc0 1 0": "public-domain", "gpl 2 0": "gpl",
+    "gpl 3 0": "gpl", "isc": "isc", "lgpl 2 1": "lgpl", "lgpl 3 0": "lgpl", "mit": "mit", "mpl 2 0": "mpl",
+}
+NOTICES |= {f"spdx license identifier {words}": label for words, label in IDENTIFIERS.items()}
 #: One edit is allowed for so many characters of a notice.
 CHARACTERS_PER_EDIT = 12
 #: Words up to this length tell licenses apart, so they must stand unchanged.
@@ -82,6 +101,19 @@ def notices(phrases: dict[str, str], others: dict[str, str]) -> list[Notice]:
             for table, counted in ((phrases, True), (others, False)) for text, label in table.items()]
 
 
+def best_matches(matches: list[tuple[Notice, int, int, int]]) -> list[tuple[Notice, int, int, int]]:
+    """Matches (notice, start, end, edits) without those that overlap a longer one, or one with fewer edits.
+
+    Counted phrases that stand word for word always stay.
+    """
+    kept: list[tuple[Notice, int, int, int]] = []
+    for match in sorted(matches, key=lambda m: (2 * m[3] - len(m[0].phrase), m[1])):
+        notice, start, end, edits = match
+        if notice.counted and not edits or all(end <= s or e <= start for _, s, e, _ in kept):
+            kept.append(match)
+    return sorted(kept, key=lambda m: (m[1], m[2], m[0].phrase))
+
+
 def plain_words(texts: pa.Array) -> tuple[bytes, np.ndarray, np.ndarray]:
     """All texts as lower-case words with one space between them and a line end round each text.
 
@@ -108,11 +140,14 @@ def _scan(sought: list[Notice]):
                 exact: list[list[int]] = [[] for _ in range(part.num_rows)]
                 base: list[set[str]] = [set() for _ in range(part.num_rows)]
                 scores = np.zeros(part.num_rows)
+                found: dict[int, list] = defaultdict(list)
                 for notice in sought:
                     for start, (end, edits) in notice.places(text).items():
                         word = int(np.searchsorted(begins, start))
-                        row = int(np.searchsorted(firsts, word, side="right")) - 1
-                        place = word - int(firsts[row])
+                        found[int(np.searchsorted(firsts, word, side="right")) - 1].append((notice, start, end, edits))
+                for row, in_text in found.items():
+                    for notice, start, end, edits in best_matches(in_text):
+                        place = int(np.searchsorted(begins, start)) - int(firsts[row])
                         matches[row].append({"label": notice.label, "word": place, "edits": edits,
                                              "text": text[start:end].decode("utf-8", "replace")})
                         scores[row] = max(scores[row], 1 - edits / len(notice.phrase))
@@ -139,7 +174,8 @@ def license_notices(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     Returns ``doc_id``; ``n_words``; ``n_base``, ``first_word`` and ``last_word``
     (how often one of ``phrases`` stands word for word, and the first and last
     word, from 0, where one starts); ``base_labels`` (their licenses);
-    ``labels`` (all licenses found, also with edits or through ``others``);
+    ``labels`` (all licenses found, also with edits or through ``others``; of
+    notices that overlap, the longest counts);
     ``score`` (of the best match: 1 less its edits per character) and
     ``matches`` with label, first word, edits and matched text.
 

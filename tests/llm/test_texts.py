@@ -1,12 +1,13 @@
 """Scans and learned judgements of texts, on small tables."""
 
 import random
+import re
 from itertools import islice, product
 
 import pytest
 
 from streamtally.llm.language import identified_languages, learn_languages
-from streamtally.llm.license_scan import license_notices
+from streamtally.llm.license_scan import PHRASES, license_notices
 from streamtally.llm.main_text import learn_scores, main_text, main_texts
 from streamtally.llm.toxicity import learn_toxicity, toxicity_scores
 
@@ -23,6 +24,14 @@ def table(spark, texts):
     ("under the mpl license", 0, None, None, ""),
     ("é cc\x00by\nnc", 1, 1, 1, "cc-by-nc"),
     ("All rihgts reserved", 0, None, None, ""),
+    ("Creative Commons Attribution-NonCommercial 4.0", 0, None, None, "cc-by-nc"),
+    ("Creative Commons Attribution-ShareAlike", 0, None, None, "cc-by-sa"),
+    ("Creative Commons Attribution 4.0", 0, None, None, "cc-by"),
+    ("Permission is hereby granted, free of charge, to any person or organization", 0, None, None, "boost"),
+    ("Permission is hereby granted, free of charge, to any person obtaining a copy", 0, None, None, "mit"),
+    ("Permission to use, copy, modify, and/or distribute this software for any purpose", 0, None, None, "isc"),
+    ("# SPDX-License-Identifier: LGPL-3.0-or-later", 0, None, None, "lgpl"),
+    ("SPDX-License-Identifier: Apache-2.0\nunder the MIT license", 1, 6, 6, "apache-2,mit"),
     ("", 0, None, None, ""),
     (None, 0, None, None, ""),
 ])
@@ -113,6 +122,18 @@ def test_unfinished_markup_does_no_harm():
     assert main_text("<!-- open", {}) == ""
 
 
+def test_counted_phrases_equal_a_plain_search(spark):
+    draw = random.Random(4)
+    words = "under the MIT license apache version 2 CC by nc é".split()
+    texts = [draw.choice([" ", ", ", "\n"]).join(draw.choices(words, k=draw.randint(0, 300))) for _ in range(200)]
+    phrases = [p.split() for p in PHRASES]
+    for row in license_notices(table(spark, texts)).collect():
+        found = re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", texts[row.doc_id].lower())
+        places = [i for p in phrases for i in range(len(found)) if found[i:i + len(p)] == p]
+        assert (row.n_words, row.n_base, row.first_word, row.last_word) == (
+            len(found), len(places), min(places, default=None), max(places, default=None))
+
+
 @pytest.mark.parametrize("page, text", [
     ("<html><head><meta charset=utf-8><title>No text</title><body><p>Without an end of the head", "Without an end of the head"),
     ("<p>One<br>line with <img src=x.png>a picture, <ins>an addition</ins> and <del>more</del></p><p>Next</p>",
