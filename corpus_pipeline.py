@@ -3,6 +3,11 @@
 Each stage takes ``(spark, docs, folder)`` and returns a DataFrame, which is
 written and read back before the next stage.  All stages but the last return the
 columns of ``docs``.  ``folder`` holds the ``labels`` that toxicity is learned from.
+
+Every stage takes null texts as empty.  Texts without a letter are written in no
+language, so that stage drops them; the others keep them.  Rows without an id are
+never dropped; rows with the same id are dropped or kept together, and rows that
+are equal count as copies.  An empty table stays empty.
 """
 
 from __future__ import annotations
@@ -38,8 +43,10 @@ def drop_unknown_languages(spark: SparkSession, docs: DataFrame, folder: str) ->
 
 def drop_boilerplate(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Take out the lines that a source repeats on more than a tenth of its documents."""
-    return (without_boilerplate(docs).withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
-            .select(docs.columns))
+    cleaned = without_boilerplate(docs)
+    if "n_chars" in docs.columns:
+        cleaned = cleaned.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+    return cleaned.select(docs.columns)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

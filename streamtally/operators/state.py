@@ -28,6 +28,7 @@ except ImportError:
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 Fold = Callable[[object, pd.DataFrame], object]
+Merge = Callable[[object, object], object]
 
 
 def sum_fold(column: str) -> Fold:
@@ -70,17 +71,42 @@ class _FoldProcessor(StatefulProcessor):
         pass
 
 
-def keyed_state_fold(stream: DataFrame, key: str, fold: Fold, state_name: str,
-                     state_type: T.DataType, initial: DataFrame | None = None) -> DataFrame:
+def _merging(merge: Merge, state_name: str) -> Fold:
+    """Fold that merges the partial states in ``state_name`` into the state."""
+    def fold(state, rows: pd.DataFrame):
+        for partial in rows[state_name]:
+            state = partial if state is None else merge(state, partial)
+        return state
+    return fold
+
+
+def _partial_states(key: str, fold: Fold, state_name: str):
+    """Fold the rows of each key within an Arrow batch, wherever they lie."""
+    def partial(chunks: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for chunk in chunks:
+            states = [(k, fold(None, rows)) for k, rows in chunk.groupby(key, dropna=False, sort=False)]
+            yield pd.DataFrame([s for s in states if s[1] is not None], columns=[key, state_name])
+    return partial
+
+
+def keyed_state_fold(stream: DataFrame, key: str, fold: Fold, state_name: str, state_type: T.DataType,
+                     initial: DataFrame | None = None, merge: Merge | None = None) -> DataFrame:
     """(key, state_name) after each micro-batch, for keys with input in it.
 
     ``fold(state, rows)`` gets the previous state (None for a new key) and a
     pandas chunk of the key's new rows, and returns the new state, or None to
     forget the key, which then has no row in this micro-batch; it may be
     called several times per micro-batch when the key has many rows.
+
+    With ``merge(state, other)``, for folds whose states can be combined, rows
+    are folded before the shuffle too: a hot key is then spread over all tasks,
+    and only its partial states meet in one.
     """
     out = T.StructType([T.StructField(key, stream.schema[key].dataType),
                         T.StructField(state_name, state_type)])
+    if merge is not None:
+        stream = stream.mapInPandas(_partial_states(key, fold, state_name), out)
+        fold = _merging(merge, state_name)
     processor = _FoldProcessor(key, state_name, state_type, fold)
     grouped = stream.groupBy(key)
     init = initial.select(key, state_name).groupBy(key) if initial is not None else None

@@ -8,6 +8,7 @@ a socket instead (``streamtally.sources``), the same job runs live.
 
 from __future__ import annotations
 
+import operator
 import os
 
 from pyspark.sql import DataFrame, SparkSession
@@ -260,7 +261,7 @@ def keyed_state_fold(spark: SparkSession, folder: str) -> DataFrame:
     out, ckpt = _dirs(spark, "keyed_state_fold")
     scored = scored_lines(parse_lines(jobs.distinct_topic_records(_topic(spark, folder, inputs.BEHAVIOR))))
     folded = fold_by_key(scored.select("page_id", "score"), "page_id", sum_fold("score"), "score",
-                         T.DoubleType(), initial=inputs.seed_totals(spark, folder))
+                         T.DoubleType(), initial=inputs.seed_totals(spark, folder), merge=operator.add)
     path = os.path.join(out, "changelog")
     with rocksdb_state(spark):
         query = (folded.writeStream.outputMode("update")
