@@ -189,10 +189,10 @@ def land_messages(records: DataFrame, checkpoint: str, interval: str = BATCH, tr
                          os.path.join(checkpoint, "landing"), trigger)
     if trigger in (None, AVAILABLE_NOW):
         landing.awaitTermination()
-        if not paths.exists(spark, landed):
-            spark.createDataFrame([], MESSAGES).write.parquet(landed)
     while landing.isActive and not paths.exists(spark, landed):
         time.sleep(1)
+    if not paths.exists(spark, landed):  # the run is over and there was no message
+        spark.createDataFrame([], MESSAGES).write.parquet(landed)
     return landing
 
 
