@@ -37,11 +37,7 @@ def log_commit(spark: SparkSession, log: str, version: int) -> None:
     spark.createDataFrame([(version,)], "version long").write.mode("append").parquet(log)
 
 
-def last_commit(spark: SparkSession, log: str, at_most: int | None = None) -> int | None:
-    """The newest recorded version (no newer than ``at_most`` when given), or None."""
+def last_commit(spark: SparkSession, log: str) -> int | None:
+    """The newest recorded version, or None."""
     table = read_if_present(spark, log)
-    if table is None:
-        return None
-    if at_most is not None:
-        table = table.filter(F.col("version") <= at_most)
-    return table.agg(F.max("version")).first()[0]
+    return None if table is None else table.agg(F.max("version")).first()[0]

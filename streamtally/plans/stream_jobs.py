@@ -23,7 +23,7 @@ from streamtally.plans import inputs
 from streamtally.session import new_job_dir, rocksdb_state
 from streamtally.sources.lines import as_lines, line_table_stream
 from streamtally.sources.topics import kafka_subscribe, recorded_topic_stream
-from streamtally.streaming import jobs
+from streamtally.streaming import archive, jobs
 from streamtally.streaming.sinks import read_epochs, write_epoch
 
 
@@ -118,6 +118,14 @@ def topic_offset_ledger(spark: SparkSession, folder: str) -> DataFrame:
     return jobs.read_ledger(spark, ckpt)
 
 
+def topic_archive_compaction(spark: SparkSession, folder: str) -> DataFrame:
+    """Raw records of both topics, archived by hour and merged into few files, so that later jobs can replay them."""
+    out, ckpt = _dirs(spark, "topic_archive_compaction")
+    _run(archive.archive_records(_both_topics(spark, folder), out, ckpt))
+    archive.compact_archive(spark, out)
+    return archive.read_archive(spark, out)
+
+
 def line_stream_ingest(spark: SparkSession, folder: str) -> DataFrame:
     """Land the socket line stream as (ts, value), every line kept."""
     out, ckpt = _dirs(spark, "line_stream_ingest")

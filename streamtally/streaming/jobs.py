@@ -15,11 +15,11 @@ import os
 import time
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from streamtally.functions.windows import BATCH, SLIDING_LENGTH, SLIDING_STEP, sliding, tumbling
+from streamtally.functions.windows import BATCH, SLIDING_LENGTH, SLIDING_STEP, sliding, tumbling, utc_date
 from streamtally.operators import popularity, words
 from streamtally import paths
 from streamtally.operators.behavior import parse_lines, routed, scored_lines, scored_or_invalid
@@ -28,9 +28,11 @@ from streamtally.operators.ledger import joined_ranges, new_records
 from streamtally.session import rocksdb_state
 from streamtally.sources.lines import as_lines
 from streamtally.sources.topics import RECORD_ID, decode_records
+from streamtally.streaming.parts import last_update, read_parts, save_parts
 from streamtally.streaming.sinks import latest_per_key, preview, read_epochs, write_epoch
 
 AVAILABLE_NOW = {"availableNow": True}
+COUNTS = "window_end timestamp, word string, n long"
 
 
 def _start(writer, checkpoint: str, trigger: dict | None) -> StreamingQuery:
@@ -135,20 +137,42 @@ def save_table(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
+CHANGELOG = "window_end timestamp, word string, n long, so_far long, ends_day boolean, day date"
+
+
 def word_changelog(spark: SparkSession, out: str) -> DataFrame:
-    """Running count after each batch a word occurs in, written to ``out/changelog``."""
-    return save_table(words.running_changelog(read_word_counts(spark, out)), os.path.join(out, "changelog"))
+    """Running count after each batch a word occurs in, from the table ``out/changelog``.
+
+    The table is kept by day and counts each word from the start of its day.  Only
+    days with counts that changed since the last call are rewritten; what a word
+    had before a day is added on reading, so late rows also correct later days.
+    """
+    changelog, counts = os.path.join(out, "changelog"), os.path.join(out, "counts")
+    epochs = read_epochs(spark, counts, COUNTS)
+    there, done = (epochs.agg(F.max("epoch")).first()[0], last_update(spark, changelog))
+    if there is not None and there > done:
+        new = epochs.filter(F.col("epoch") > done).withColumn("day", utc_date(F.col("window_end")))
+        old = read_parts(spark, changelog, CHANGELOG).join(new.select("day").distinct(), "day", "left_semi")
+        both = new.unionByName(old.select("window_end", "word", "n", F.lit(-1).alias("epoch"), "day"))
+        in_day = Window.partitionBy("day", "word").orderBy("window_end")
+        current = latest_per_key(both.repartitionByRange("day", "word"), ["day", "word", "window_end"])
+        save_parts(current.select("window_end", "word", "n", F.sum("n").over(in_day).alias("so_far"),
+                                  F.lead("n").over(in_day).isNull().alias("ends_day"), "day"), changelog, ["day"], there)
+    days = read_parts(spark, changelog, CHANGELOG)
+    earlier = Window.partitionBy("word").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    before = days.filter("ends_day").select("day", "word", F.coalesce(F.sum("so_far").over(earlier), F.lit(0)).alias("before"))
+    return days.join(before, ["day", "word"]).select("window_end", "word", (F.col("before") + F.col("so_far")).alias("n"))
 
 
 def read_word_counts(spark: SparkSession, out: str) -> DataFrame:
     """Current (window_end, word, n) of a word-count job's table."""
-    rows = read_epochs(spark, os.path.join(out, "counts"), "window_end timestamp, word string, n long")
+    rows = read_epochs(spark, os.path.join(out, "counts"), COUNTS)
     return latest_per_key(rows, ["window_end", "word"])
 
 
 def read_preview(spark: SparkSession, out: str) -> DataFrame:
     """Rows a word-count job printed: for each window, those of the last micro-batch that showed it."""
-    rows = read_epochs(spark, os.path.join(out, "preview"), "window_end timestamp, word string, n long")
+    rows = read_epochs(spark, os.path.join(out, "preview"), COUNTS)
     last = rows.groupBy("window_end").agg(F.max("epoch").alias("epoch"))
     return rows.join(last, ["window_end", "epoch"]).select("window_end", "word", "n")
 
@@ -289,49 +313,43 @@ def read_ledger(spark: SparkSession, checkpoint: str) -> DataFrame:
     return joined_ranges(blocks.select("key.topic", "key.partition", F.inline(F.arrays_zip("value.first", "value.last", "value.copies"))))
 
 
+TOTALS = "page_id string, score double, updated_at timestamp, bucket int"
+#: Parts of a table of page totals.
+BUCKETS = 64
+
+
 def merge_page_totals(records: DataFrame, seed: DataFrame, out: str, checkpoint: str,
                       interval: str = BATCH, trigger: dict | None = None) -> StreamingQuery:
     """Maintain a page totals table (page_id, score, updated_at) by merging every micro-batch.
 
-    The table is versioned: version 0 is the seed, and micro-batch e writes
-    version e + 1 from the newest version up to e and the batch's page sums,
-    then records it in a commit log.  A retried batch rewrites its own
-    version from the same inputs, so a replay changes nothing; readers take
-    the newest committed version.
+    The table starts as the seed and is kept in buckets of pages; a micro-batch
+    rewrites those that it has messages for.  One that was merged before a
+    restart is not merged again.
     """
-    spark = records.sparkSession
-    versions = os.path.join(out, "totals")
-    log = os.path.join(out, "commits")
-    if paths.last_commit(spark, log) is None:
-        (seed.select("page_id", F.col("score").cast("double"),
-                     F.lit(None).cast("timestamp").alias("updated_at"))
-         .write.mode("overwrite").parquet(os.path.join(versions, "v=0")))
-        paths.log_commit(spark, log, 0)
-    rows = distinct_topic_records(records)
+    spark, totals = records.sparkSession, os.path.join(out, "totals")
+    bucket = F.pmod(F.xxhash64("page_id"), F.lit(BUCKETS)).cast("int").alias("bucket")
+    if last_update(spark, totals) < 0:
+        start = seed.select("page_id", F.col("score").cast("double"), F.lit(None).cast("timestamp").alias("updated_at"), bucket)
+        save_parts(start.repartition("bucket"), totals, ["bucket"], 0)
 
     def merge(batch: DataFrame, epoch_id: int) -> None:
-        scored = scored_lines(parse_lines(batch))
-        delta = (scored.groupBy("page_id")
-                 .agg(F.sum("score").alias("d_score"),
-                      F.max(tumbling(F.col("ts"), interval).end).alias("d_at")))
-        # Base on the newest version committed before this batch, also when an
-        # earlier attempt of this same batch already committed its own.
-        base_version = paths.last_commit(spark, log, at_most=epoch_id)
-        base = spark.read.parquet(os.path.join(versions, f"v={base_version}"))
-        merged = (base.join(delta, "page_id", "full_outer")
-                  .select("page_id",
-                          (F.coalesce("score", F.lit(0.0)) + F.coalesce("d_score", F.lit(0.0))).alias("score"),
-                          F.greatest("updated_at", "d_at").alias("updated_at")))
-        merged.write.mode("overwrite").parquet(os.path.join(versions, f"v={epoch_id + 1}"))
-        paths.log_commit(spark, log, epoch_id + 1)
-
-    return _start(rows.writeStream.foreachBatch(merge), checkpoint, trigger)
+        if last_update(spark, totals) > epoch_id:
+            return
+        sums = (scored_lines(parse_lines(batch)).groupBy("page_id")
+                .agg(F.sum("score").alias("score"), F.max(tumbling(F.col("ts"), interval).end).alias("updated_at"))
+                .select("page_id", "score", "updated_at", bucket).persist())
+        old = read_parts(spark, totals, TOTALS).join(sums.select("bucket").distinct(), "bucket", "left_semi")
+        merged = (old.unionByName(sums).repartition("bucket").groupBy("bucket", "page_id")
+                  .agg(F.sum("score").alias("score"), F.max("updated_at").alias("updated_at")))
+        save_parts(merged, totals, ["bucket"], epoch_id + 1)
+        sums.unpersist()
+
+    return _start(distinct_topic_records(records).writeStream.foreachBatch(merge), checkpoint, trigger)
 
 
 def read_page_totals(spark: SparkSession, out: str) -> DataFrame:
-    """The newest committed version of a ``merge_page_totals`` table."""
-    version = paths.last_commit(spark, os.path.join(out, "commits"))
-    return spark.read.parquet(os.path.join(out, "totals", f"v={version}"))
+    """The current rows of a ``merge_page_totals`` table."""
+    return read_parts(spark, os.path.join(out, "totals"), TOTALS).drop("bucket")
 
 
 def live_leaderboard(records: DataFrame, seed: DataFrame | None, out: str, checkpoint: str,

@@ -19,9 +19,12 @@ from streamtally import paths
 from streamtally.operators.ranking import top_k_per_group
 
 
-def write_epoch(batch: DataFrame, path: str, epoch_id: int) -> None:
-    """Write one micro-batch into its own epoch folder, replacing a partial earlier attempt."""
-    batch.write.mode("overwrite").parquet(os.path.join(path, f"epoch={epoch_id}"))
+def write_epoch(batch: DataFrame, path: str, epoch_id: int, by: Sequence[str] = ()) -> None:
+    """Write one micro-batch into its own epoch folder, replacing a partial earlier attempt.
+
+    ``by`` names columns that get folders of their own within it.
+    """
+    batch.write.mode("overwrite").partitionBy(*by).parquet(os.path.join(path, f"epoch={epoch_id}"))
 
 
 def read_epochs(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:
