@@ -334,6 +334,7 @@ def merge_page_totals(records: DataFrame, seed: DataFrame, out: str, checkpoint:
 
     def merge(batch: DataFrame, epoch_id: int) -> None:
         if last_update(spark, totals) > epoch_id:
+            batch.write.format("noop").mode("overwrite").save()  # the seen record ids must still reach the state
             return
         sums = (scored_lines(parse_lines(batch)).groupBy("page_id")
                 .agg(F.sum("score").alias("score"), F.max(tumbling(F.col("ts"), interval).end).alias("updated_at"))

@@ -22,7 +22,7 @@ def duckdb_frame(folder: str, sql: str) -> pd.DataFrame:
 
 
 def _norm_value(v):
-    if v is None:
+    if v is None or v is pd.NA:
         return None
     if isinstance(v, float):
         if math.isnan(v):
