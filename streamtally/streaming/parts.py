@@ -39,20 +39,23 @@ def save_parts(rows: DataFrame, path: str, by: Sequence[str], update: int) -> No
      .coalesce(1).write.mode("append").parquet(os.path.join(path, "log")))
 
 
-def _data_and_newest(spark: SparkSession, path: str, schema: str) -> tuple[DataFrame, DataFrame, list[str]]:
+def _data_and_newest(spark: SparkSession, path: str, schema: str) -> tuple[DataFrame, DataFrame, list[str]] | None:
+    last = last_update(spark, path)
+    if last < 0:
+        return None
     log = spark.read.parquet(os.path.join(path, "log"))
     by = [c for c in log.columns if c != "update"]
     data = spark.read.schema(f"{schema}, update long").parquet(os.path.join(path, "data"))
     # Files of an update that is not logged may vanish when it is retried.
-    data = data.filter(F.col("update") <= last_update(spark, path))
-    return data, log.groupBy(*by).agg(F.max("update").alias("update")), [*by, "update"]
+    return data.filter(F.col("update") <= last), log.groupBy(*by).agg(F.max("update").alias("update")), [*by, "update"]
 
 
 def read_parts(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """The current rows of the table at ``path``; empty before its first update."""
-    if last_update(spark, path) < 0:
+    table = _data_and_newest(spark, path, schema)
+    if table is None:
         return spark.createDataFrame([], schema)
-    data, newest, keys = _data_and_newest(spark, path, schema)
+    data, newest, keys = table
     return data.join(newest, keys, "left_semi").select(StructType.fromDDL(schema).names)
 
 
@@ -62,7 +65,8 @@ def replaced_files(spark: SparkSession, path: str, schema: str) -> DataFrame:
     Only readers that started before those updates still need them, so they can
     be deleted once these are done.
     """
-    if last_update(spark, path) < 0:
+    table = _data_and_newest(spark, path, schema)
+    if table is None:
         return spark.createDataFrame([], "file string")
-    data, newest, keys = _data_and_newest(spark, path, schema)
+    data, newest, keys = table
     return data.select(*keys, F.col("_metadata.file_path").alias("file")).join(newest, keys, "left_anti").select("file").distinct()
