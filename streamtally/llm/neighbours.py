@@ -6,59 +6,72 @@ from dataclasses import dataclass
 
 import numpy as np
 
-BLOCK = 64
+BLOCK = 32
+
+
+def _ranges(starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The numbers from each start to its end, in a row, and how many each range has."""
+    sizes = ends - starts
+    return np.repeat(starts - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum()), sizes
 
 
 @dataclass
 class NeighbourIndex:
     """Postings of unit vectors, ordered by term and then by example.
 
-    Examples stand in blocks of ``BLOCK``.  ``most[term, block]`` is the largest
-    weight of a term within a block, so a block's best possible similarity is
-    known before any of its postings are read.  The postings of a term in a
-    block begin at ``starts[term, block]`` and end where the next block's begin.
+    Examples stand in blocks of ``BLOCK``.  Each term has one entry for every
+    block that holds it, from ``entries[term]`` on: the block, the term's largest
+    weight there, and where its postings begin.  So a block's best possible
+    similarity is known before any of its postings are read.
     """
 
     count: int
+    entries: np.ndarray
+    blocks: np.ndarray
+    most: np.ndarray
     starts: np.ndarray
     examples: np.ndarray
     weights: np.ndarray
-    most: np.ndarray
 
     @staticmethod
     def build(vectors: list[tuple[np.ndarray, np.ndarray]], terms: int) -> NeighbourIndex:
-        """``vectors`` hold the terms and weights of each example; each has length 1."""
-        example = np.repeat(np.arange(len(vectors)), [len(v[0]) for v in vectors])
-        term = np.concatenate([v[0] for v in vectors]) if vectors else np.empty(0, np.int64)
-        weight = np.concatenate([v[1] for v in vectors]) if vectors else np.empty(0)
+        """``vectors`` hold the terms and weights of each example; each has length 1 or is empty."""
+        example = np.repeat(np.arange(len(vectors), dtype=np.int32), [len(v[0]) for v in vectors])
+        term = np.concatenate([np.empty(0, np.int64), *(v[0] for v in vectors)])
+        weight = np.concatenate([np.empty(0), *(v[1] for v in vectors)])
         order = np.lexsort((example, term))
+        example, term, weight = example[order], term[order], weight[order]
         blocks = -(-len(vectors) // BLOCK)
-        most = np.zeros((terms, blocks))
-        np.maximum.at(most, (term, example // BLOCK), weight)
-        places = np.add.outer(np.arange(terms) * blocks, np.arange(blocks + 1))
-        starts = np.searchsorted((term * blocks + example // BLOCK)[order], places)
-        return NeighbourIndex(len(vectors), starts, example[order], weight[order], most)
-
-    def cosines(self, terms: np.ndarray, weights: np.ndarray, blocks: np.ndarray) -> np.ndarray:
-        """The similarity of every example in some blocks; 0 for those in others."""
-        starts = self.starts[np.ix_(terms, blocks)]
-        sizes = self.starts[np.ix_(terms, blocks + 1)] - starts
-        each = np.repeat(weights, sizes.sum(axis=1))
-        starts, sizes = starts.ravel(), sizes.ravel()
-        postings = np.repeat(starts - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
-        return np.bincount(self.examples[postings], weights=each * self.weights[postings], minlength=self.count)
+        held, starts = np.unique(term * blocks + example // BLOCK, return_index=True)
+        most = np.maximum.reduceat(weight, starts) if len(starts) else weight
+        return NeighbourIndex(len(vectors), np.searchsorted(held, np.arange(terms + 1) * blocks),
+                              (held % max(blocks, 1)).astype(np.int32), most, np.append(starts, len(term)), example, weight)
 
     def nearest(self, terms: np.ndarray, weights: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
         """The ``count`` most similar examples and their cosines; ties go to the earlier example.
 
-        The most promising block sets a bar, and only blocks that may pass it are read.
+        Blocks are read from the most promising on, ever more at a time, until
+        no other block can hold an example as similar as the last one found.
         """
-        if not self.count:
-            return np.empty(0, np.int64), np.empty(0)
-        bounds = weights @ self.most[terms]
-        first = self.cosines(terms, weights, np.array([bounds.argmax()]))
-        bar = np.partition(first, -count)[-count] if self.count > count else 0.0
-        found = np.round(self.cosines(terms, weights, np.flatnonzero(bounds >= bar - 1e-9)), 12)
+        entries, sizes = _ranges(self.entries[terms], self.entries[terms + 1])
+        blocks, own = self.blocks[entries], np.repeat(weights, sizes)
+        bounds = np.bincount(blocks, weights=own * self.most[entries], minlength=-(-self.count // BLOCK))
+        order = np.argsort(-bounds, kind="stable")
+        place = np.empty(len(order), np.int64)
+        place[order] = np.arange(len(order))
+        places = place[blocks]
+        found, bar, read, step = np.zeros(self.count), 0.0, 0, 2
+        promising = np.count_nonzero(bounds > 0)
+        while read < promising:
+            chosen = np.flatnonzero((places >= read) & (places < min(read + step, promising)))
+            postings, sizes = _ranges(self.starts[entries[chosen]], self.starts[entries[chosen] + 1])
+            found += np.bincount(self.examples[postings], weights=np.repeat(own[chosen], sizes) * self.weights[postings],
+                                 minlength=self.count)
+            read, step = read + step, step * 2
+            if self.count > count:
+                bar = np.partition(found, -count)[-count]
+            promising = np.count_nonzero((bounds > 0) & (bounds >= bar - 1e-9))
+        found = np.round(found, 12)
         last = np.partition(found, -count)[-count] if self.count > count else 0.0
         near = np.flatnonzero((found >= last) & (found > 0))
         near = near[np.argsort(-found[near], kind="stable")][:count]

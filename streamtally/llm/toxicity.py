@@ -1,8 +1,9 @@
 """Toxicity of whole texts, from the labelled examples nearest by TF-IDF cosine.
 
-The terms are words, and beginnings of words, that stand in toxic examples far
-more often than chance has it.  All other words of a text count as one more
-term, so that a text with little of note is near to harmless examples.
+The terms are all words of the labelled examples, and the beginnings of words
+that stand in toxic examples far more often than chance has it.  What stands out
+in toxic examples weighs more than its rarity alone gives it, as a few words
+decide whether a long text is toxic.
 """
 
 from __future__ import annotations
@@ -22,8 +23,9 @@ from streamtally.llm.words import WordValues, coded_words, letter_words, slices
 
 #: Lengths of the word beginnings that may be terms.
 STEMS = range(3, 9)
-#: Toxic examples that a term stands in at least.
+#: A term stands out if it is in so many toxic examples at least, and so many standard errors above chance.
 LEAST_TOXIC = 3
+LEAST_SURPLUS = 4
 #: Examples that vote.
 NEAREST = 15
 #: Distinct vectors whose votes a task remembers.
@@ -35,7 +37,7 @@ class ToxicityModel:
     """Terms with their weights, the labelled examples, and the chance of toxicity for each share of votes."""
 
     terms: dict[str, int]
-    idf: np.ndarray
+    weights: np.ndarray
     index: NeighbourIndex
     example_ids: np.ndarray
     counts: np.ndarray
@@ -51,12 +53,13 @@ def word_terms(word: str) -> set[str]:
 
 
 def _terms_of(terms: dict[str, int]) -> WordValues:
-    heads = {term[:min(STEMS)] for term in terms}  # most words begin like no term
+    heads = {term[:min(STEMS)] for term in terms if term.endswith("-")}  # most words begin like none of these
 
     def find(word: str) -> list[int]:
-        if not any(part[:min(STEMS)] in heads for part in letter_words(word)):
-            return []
-        return sorted(terms[t] for t in word_terms(word) if t in terms)
+        parts = letter_words(word)
+        if any(part[:min(STEMS)] in heads for part in parts):
+            parts = word_terms(word)
+        return sorted({terms[t] for t in parts if t in terms})
     return WordValues(lambda words: map(find, words), np.int64)
 
 
@@ -70,11 +73,10 @@ def _term_counts(part: pa.RecordBatch, terms: dict[str, int], known: WordValues)
     return found, counts, np.searchsorted(text, np.arange(part.num_rows + 1))
 
 
-def _vector(terms: np.ndarray, counts: np.ndarray, idf: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """A unit vector; the last term stands for all other words."""
-    terms = np.append(terms, len(idf))
-    weights = np.append((1 + np.log(counts)) * idf[terms[:-1]], 1.0)
-    return terms, weights / np.sqrt((weights ** 2).sum())
+def _vector(terms: np.ndarray, counts: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The unit vector of a text; one without known terms is empty."""
+    own = (1 + np.log(counts)) * weights[terms]
+    return terms, own / np.sqrt((own ** 2).sum()) if len(own) else own
 
 
 def _sample_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -91,21 +93,25 @@ def _sample_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
                                           "harmless": pa.array([texts[False][t] for t in both], pa.int64())})
 
 
-def _texts_with_terms(terms: dict[str, int]):
+def _texts_with_terms(shared):
+    """How many texts of a task hold each term; the row after the last term counts all texts."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        terms = shared()
         known = _terms_of(terms)
+        texts = np.zeros(len(terms) + 1, np.int64)
         for batch in batches:
-            texts = np.zeros(len(terms) + 1, np.int64)
             for part in slices(batch, "body"):
                 found, _, _ = _term_counts(part, terms, known)
                 texts[:-1] += np.bincount(found, minlength=len(terms))
                 texts[-1] += part.num_rows
-            yield pa.RecordBatch.from_pydict({"term": np.arange(len(texts)), "texts": texts})
+        held = np.flatnonzero(texts)
+        yield pa.RecordBatch.from_pydict({"term": held, "texts": texts[held]})
     return count
 
 
-def _example_terms(terms: dict[str, int]):
+def _example_terms(shared):
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        terms = shared()
         known = _terms_of(terms)
         for batch in batches:
             for part in slices(batch, "body"):
@@ -133,9 +139,8 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", t
                    label_col: str = "toxic", sample_docs: int = 12_000) -> ToxicityModel:
     """Learn from at most ``sample_docs`` labelled documents, those whose ids have the smallest hashes.
 
-    Terms stand in three of the toxic ones at least, however many there are, so
-    that more labels teach rarer words.  How many texts hold each term is counted
-    over all of ``docs``.
+    All their words are terms, so the sample bounds the size of the model.  How
+    many texts hold each term is counted over all of ``docs``.
     """
     texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("body"))
     chosen = (labels.select(F.col(id_col).cast("long").alias("doc_id"), (F.col(label_col) == 1).alias("toxic"))
@@ -146,32 +151,40 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", t
               .groupBy("term").agg(F.sum("toxic").alias("toxic"), F.sum("harmless").alias("harmless")))
     toxic_docs, all_docs = sample.agg(F.count_if("toxic"), F.count("toxic")).first()
     expected = (F.col("toxic") + F.col("harmless")) * (toxic_docs / max(all_docs, 1))
-    telling = (counts.filter(F.col("toxic") >= LEAST_TOXIC)
-               .withColumn("surplus", (F.col("toxic") - expected) / F.sqrt(expected)).filter("surplus >= 4")
-               .orderBy(F.desc("surplus"), "term"))
-    terms = {row["term"]: at for at, row in enumerate(telling.select("term").collect())}
+    surplus = (F.col("toxic") - expected) / F.sqrt(expected)
+    found = (counts.withColumn("surplus", F.when((F.col("toxic") >= LEAST_TOXIC) & (surplus >= LEAST_SURPLUS), surplus)
+                               .otherwise(0.0))
+             .filter("surplus > 0 or not endswith(term, '-')")
+             .orderBy(F.desc("surplus"), F.desc(F.col("toxic") + F.col("harmless")), "term")
+             .select("term", "surplus").toArrow())
+    terms = {term: at for at, term in enumerate(found["term"].to_pylist())}
+    shared = shared_value(docs.sparkSession, terms)
     held = np.zeros(len(terms) + 1)
-    for row in (texts.select("body").mapInArrow(_texts_with_terms(terms), "term long, texts long")
-                .groupBy("term").agg(F.sum("texts").alias("texts")).collect()):
-        held[row["term"]] = row["texts"]
+    texts_with = (texts.select("body").mapInArrow(_texts_with_terms(shared), "term long, texts long")
+                  .groupBy("term").agg(F.sum("texts").alias("texts")).toArrow())
+    held[texts_with["term"].to_numpy()] = texts_with["texts"].to_numpy()
     idf = 1 + np.log((1 + held[-1]) / (1 + held[:-1]))
-    examples = (sample.mapInArrow(_example_terms(terms), "doc_id long, toxic boolean, terms array<long>, counts array<long>")
-                .toArrow().to_pylist())
-    return _model(terms, idf, examples)
+    examples = (sample.mapInArrow(_example_terms(shared), "doc_id long, toxic boolean, terms array<long>, counts array<long>")
+                .toArrow())
+    return _model(terms, idf * (1 + found["surplus"].to_numpy()), examples)
 
 
-def _model(terms: dict[str, int], idf: np.ndarray, examples: list[dict]) -> ToxicityModel:
+def _model(terms: dict[str, int], weights: np.ndarray, examples: pa.Table) -> ToxicityModel:
     """Examples with the same vector become one, which votes with the weight of all."""
+    examples = examples.sort_by("doc_id").combine_chunks()
     same: dict[tuple, list] = {}
-    for row in sorted(examples, key=lambda r: r["doc_id"]):
-        found, counts = (np.array(row[c], np.int64) for c in ("terms", "counts"))
-        entry = same.setdefault((found.tobytes(), counts.tobytes()), [row["doc_id"], 0, 0, _vector(found, counts, idf)])
-        entry[1] += 1
-        entry[2] += row["toxic"]
-    entries = sorted(same.values(), key=lambda e: (e[3][0].tolist(), e[0]))  # alike examples share blocks
-    index = NeighbourIndex.build([e[3] for e in entries], len(idf) + 1)
+    for doc_id, toxic, *lists in zip(examples["doc_id"].to_pylist(), examples["toxic"].to_pylist(),
+                                     examples["terms"], examples["counts"]):
+        found, counts = (x.values.to_numpy() for x in lists)
+        key = found.tobytes(), counts.tobytes()
+        if key not in same:
+            same[key] = [doc_id, 0, 0, _vector(found, counts, weights)]
+        same[key][1] += 1
+        same[key][2] += toxic
+    entries = sorted(same.values(), key=lambda e: (e[3][0][:20].tolist(), e[0]))  # alike examples share blocks
+    index = NeighbourIndex.build([e[3] for e in entries], len(weights))
     ids, counts, toxic = (np.array([e[k] for e in entries]) for k in range(3))
-    model = ToxicityModel(terms, idf, index, ids, counts, toxic, np.empty(0), np.empty(0))
+    model = ToxicityModel(terms, weights, index, ids, counts, toxic, np.empty(0), np.empty(0))
     if entries:
         votes = np.array([_votes(model, *e[3], without=at)[0] for at, e in enumerate(entries)])
         model.votes, model.chances = _rising(votes, toxic, counts)
@@ -210,7 +223,7 @@ def _score(shared):
                     if key not in judged:
                         if len(judged) >= KNOWN:
                             judged.clear()
-                        judged[key] = _votes(model, *_vector(found[start:end], counts[start:end], model.idf))
+                        judged[key] = _votes(model, *_vector(found[start:end], counts[start:end], model.weights))
                     rows.append(judged[key])
                 votes = np.array([r[0] for r in rows])
                 chances = np.interp(votes, model.votes, model.chances) if len(model.votes) else np.zeros(len(rows))
@@ -228,7 +241,8 @@ def toxicity_scores(docs: DataFrame, model: ToxicityModel, id_col: str = "doc_id
     Returns ``doc_id``, ``score`` (0 to 1), ``predicted`` (1 from a score of 0.5)
     and ``evidence``, the ids of the labelled examples that decided it, nearest first.
 
-    Null and empty texts are judged like texts without any telling term.
+    Texts without a word of the examples, null and empty ones too, get no votes
+    and the chance that goes with these.
     Without labelled examples every score is 0.  Repeated rows are scored each;
     other columns are ignored.
     """

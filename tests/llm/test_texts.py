@@ -4,12 +4,13 @@ import random
 import re
 from itertools import islice, product
 
+import numpy as np
 import pytest
 
 from streamtally.llm.language import identified_languages, learn_languages
 from streamtally.llm.license_scan import PHRASES, license_notices
 from streamtally.llm.main_text import learn_scores, main_text, main_texts
-from streamtally.llm.toxicity import learn_toxicity, toxicity_scores
+from streamtally.llm.toxicity import learn_toxicity, toxicity_scores, word_terms
 
 
 def table(spark, texts):
@@ -97,6 +98,30 @@ def test_toxicity_by_words_that_are_each_rare(spark):
     assert all(got[i] == int(i % 10 == 0) for i in range(4500, 5000))
 
 
+def test_toxicity_neighbours_are_those_of_whole_texts(spark):
+    draw = random.Random(4)
+    texts = [" ".join(draw.choices(["w" + "abcdefghij"[i % 10] * (i // 10 + 1) for i in range(60)], k=draw.randint(1, 40)))
+             for _ in range(300)] + [""]  # made up for the test
+    model = learn_toxicity(table(spark, texts), spark.createDataFrame([(i, i % 2) for i in range(301)], "doc_id long, toxic int"))
+    assert {word for text in texts for word in text.split()} <= set(model.terms)
+
+    def vector(text: str) -> np.ndarray:
+        own = np.zeros(len(model.terms))
+        for word in text.split():
+            for term in word_terms(word) & model.terms.keys():
+                own[model.terms[term]] += 1
+        own[own > 0] = (1 + np.log(own[own > 0])) * model.weights[own > 0]
+        return own / max(np.sqrt((own ** 2).sum()), 1e-300)
+
+    examples = np.array([vector(texts[i]) for i in model.example_ids])
+    for text in texts[:60]:
+        own = vector(text)
+        terms = np.flatnonzero(own)
+        near, cosines = model.index.nearest(terms, own[terms], 15)
+        assert np.allclose(cosines, np.sort(examples @ own)[::-1][:15])
+        assert np.allclose((examples @ own)[near], cosines)
+
+
 def test_toxicity_without_labels(spark):
     docs = table(spark, ["a"])
     model = learn_toxicity(docs, spark.createDataFrame([], "doc_id long, toxic int"))
