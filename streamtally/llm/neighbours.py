@@ -6,73 +6,98 @@ from dataclasses import dataclass
 
 import numpy as np
 
+#: Examples in a block; more than the neighbours that are usually asked for.
 BLOCK = 32
+#: The most frequent terms, whose postings are kept as columns of each block.
+COLUMNS = 512
+#: Texts searched together.
+TOGETHER = 32
 
+Vector = tuple[np.ndarray, np.ndarray]
 
-def _ranges(starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The numbers from each start to its end, in a row, and how many each range has."""
-    sizes = ends - starts
-    return np.repeat(starts - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum()), sizes
+
+def _joined(vectors: list[Vector]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The vector number, term and weight of everything that the vectors hold."""
+    return (np.repeat(np.arange(len(vectors), dtype=np.int32), [len(v[0]) for v in vectors]),
+            np.concatenate([np.empty(0, np.int32), *(v[0] for v in vectors)]),
+            np.concatenate([np.empty(0), *(v[1] for v in vectors)]))
 
 
 @dataclass
 class NeighbourIndex:
-    """Postings of unit vectors, ordered by term and then by example.
+    """Postings of unit vectors: short lists for rare terms, columns in blocks of examples for frequent ones.
 
-    Examples stand in blocks of ``BLOCK``.  Each term has one entry for every
-    block that holds it, from ``entries[term]`` on: the block, the term's largest
-    weight there, and where its postings begin.  So a block's best possible
-    similarity is known before any of its postings are read.
+    ``column`` is a frequent term's column, or -1.  ``frequent[block]`` holds the
+    weights of the frequent terms in the examples of a block, and ``most[block]``
+    the largest of each.  The postings of a rare term begin at ``starts[term]``.
     """
 
     count: int
-    entries: np.ndarray
-    blocks: np.ndarray
+    column: np.ndarray
+    frequent: np.ndarray
     most: np.ndarray
     starts: np.ndarray
     examples: np.ndarray
     weights: np.ndarray
 
     @staticmethod
-    def build(vectors: list[tuple[np.ndarray, np.ndarray]], terms: int) -> NeighbourIndex:
+    def build(vectors: list[Vector], terms: int) -> NeighbourIndex:
         """``vectors`` hold the terms and weights of each example; each has length 1 or is empty."""
-        example = np.repeat(np.arange(len(vectors), dtype=np.int32), [len(v[0]) for v in vectors])
-        term = np.concatenate([np.empty(0, np.int64), *(v[0] for v in vectors)])
-        weight = np.concatenate([np.empty(0), *(v[1] for v in vectors)])
-        order = np.lexsort((example, term))
-        example, term, weight = example[order], term[order], weight[order]
-        blocks = -(-len(vectors) // BLOCK)
-        held, starts = np.unique(term * blocks + example // BLOCK, return_index=True)
-        most = np.maximum.reduceat(weight, starts) if len(starts) else weight
-        return NeighbourIndex(len(vectors), np.searchsorted(held, np.arange(terms + 1) * blocks),
-                              (held % max(blocks, 1)).astype(np.int32), most, np.append(starts, len(term)), example, weight)
-
-    def nearest(self, terms: np.ndarray, weights: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
-        """The ``count`` most similar examples and their cosines; ties go to the earlier example.
-
-        Blocks are read from the most promising on, ever more at a time, until
-        no other block can hold an example as similar as the last one found.
+        example, term, weight = _joined(vectors)
+        column = np.full(terms, -1)
+        columns = np.argsort(-np.bincount(term, minlength=terms), kind="stable")[:COLUMNS]
+        column[columns] = np.arange(len(columns))
+        often = column[term] >= 0
+        frequent = np.zeros((-(-len(vectors) // BLOCK), BLOCK, len(columns)))
+        frequent[example[often] // BLOCK, example[often] % BLOCK, column[term[often]]] = weight[often]
+        example, term, weight = example[~often], term[~often], weight[~often]
+        order = np.argsort(term, kind="stable")
+        return NeighbourIndex(len(vectors), column, frequent, frequent.max(axis=1),
+                              np.searchsorted(term[order], np.arange(terms + 1)), example[order].astype(np.int32), weight[order])
+
+    def nearest(self, vectors: list[Vector], count: int) -> list[Vector]:
+        """The ``count`` most similar examples of each vector and their cosines; ties go to the earlier example."""
+        return [near for at in range(0, len(vectors), TOGETHER) for near in self._nearest(vectors[at:at + TOGETHER], count)]
+
+    def _nearest(self, vectors: list[Vector], count: int) -> list[Vector]:
+        """Rare terms are summed first.  With the block maxima of the frequent ones they bound each block's cosines.
+
+        The most promising block sets a bar, and only blocks that may pass it are read.
         """
-        entries, sizes = _ranges(self.entries[terms], self.entries[terms + 1])
-        blocks, own = self.blocks[entries], np.repeat(weights, sizes)
-        bounds = np.bincount(blocks, weights=own * self.most[entries], minlength=-(-self.count // BLOCK))
-        order = np.argsort(-bounds, kind="stable")
-        place = np.empty(len(order), np.int64)
-        place[order] = np.arange(len(order))
-        places = place[blocks]
-        found, bar, read, step = np.zeros(self.count), 0.0, 0, 2
-        promising = np.count_nonzero(bounds > 0)
-        while read < promising:
-            chosen = np.flatnonzero((places >= read) & (places < min(read + step, promising)))
-            postings, sizes = _ranges(self.starts[entries[chosen]], self.starts[entries[chosen] + 1])
-            found += np.bincount(self.examples[postings], weights=np.repeat(own[chosen], sizes) * self.weights[postings],
-                                 minlength=self.count)
-            read, step = read + step, step * 2
-            if self.count > count:
-                bar = np.partition(found, -count)[-count]
-            promising = np.count_nonzero((bounds > 0) & (bounds >= bar - 1e-9))
-        found = np.round(found, 12)
-        last = np.partition(found, -count)[-count] if self.count > count else 0.0
-        near = np.flatnonzero((found >= last) & (found > 0))
-        near = near[np.argsort(-found[near], kind="stable")][:count]
-        return near, found[near]
+        blocks = len(self.frequent)
+        text, term, weight = _joined(vectors)
+        often = self.column[term] >= 0
+        asked = np.zeros((len(vectors), self.frequent.shape[2]))
+        asked[text[often], self.column[term[often]]] = weight[often]
+        text, term, weight = text[~often], term[~often], weight[~often]
+        sizes = self.starts[term + 1] - self.starts[term]
+        postings = np.repeat(self.starts[term] - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
+        cosines = np.bincount(np.repeat(text.astype(np.int64) * blocks * BLOCK, sizes) + self.examples[postings],
+                              weights=np.repeat(weight, sizes) * self.weights[postings],
+                              minlength=len(vectors) * blocks * BLOCK).astype(float, copy=False)
+        cosines = cosines.reshape(len(vectors), blocks, BLOCK)
+        if not blocks:
+            return [(np.empty(0, np.int64), np.empty(0))] * len(vectors)
+        bounds = cosines.max(axis=2) + asked @ self.most.T
+        read = np.zeros(bounds.shape, bool)
+
+        def read_blocks(chosen: np.ndarray) -> None:
+            for block in np.flatnonzero(chosen.any(axis=0)):
+                own = np.flatnonzero(chosen[:, block])
+                cosines[own, block] += asked[own] @ self.frequent[block].T
+            read[chosen] = True
+
+        best = bounds.argmax(axis=1)
+        read_blocks(np.arange(blocks) == best[:, None])
+        first = np.sort(cosines[np.arange(len(vectors)), best], axis=1)
+        bar = first[:, -count] if count <= BLOCK else np.zeros(len(vectors))
+        read_blocks(~read & (bounds >= bar[:, None] - 1e-9))
+        found = []
+        for own, seen in zip(cosines, read):
+            places = np.flatnonzero(seen)
+            scores = np.round(own[places], 12).ravel()
+            last = np.partition(scores, -count)[-count] if len(scores) > count else 0.0
+            near = np.flatnonzero((scores >= last) & (scores > 0))
+            near = near[np.argsort(-scores[near], kind="stable")][:count]
+            found.append((places[near // BLOCK] * BLOCK + near % BLOCK, scores[near]))
+        return found

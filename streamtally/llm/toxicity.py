@@ -14,10 +14,11 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from streamtally.llm.neighbours import NeighbourIndex
+from streamtally.llm.neighbours import NeighbourIndex, Vector
 from streamtally.llm.storage import shared_value
 from streamtally.llm.words import WordValues, coded_words, letter_words, slices
 
@@ -46,10 +47,14 @@ class ToxicityModel:
     chances: np.ndarray
 
 
+def _beginnings(part: str) -> list[str]:
+    return [part[:n] + "-" for n in STEMS if len(part) > n]
+
+
 def word_terms(word: str) -> set[str]:
     """The words within a word, and the beginnings of each, marked by a hyphen."""
     parts = letter_words(word)
-    return {*parts, *(part[:n] + "-" for part in parts for n in STEMS if len(part) > n)}
+    return {*parts, *(term for part in parts for term in _beginnings(part))}
 
 
 def _terms_of(terms: dict[str, int]) -> WordValues:
@@ -57,9 +62,11 @@ def _terms_of(terms: dict[str, int]) -> WordValues:
 
     def find(word: str) -> list[int]:
         parts = letter_words(word)
-        if any(part[:min(STEMS)] in heads for part in parts):
-            parts = word_terms(word)
-        return sorted({terms[t] for t in parts if t in terms})
+        found = {terms[part] for part in parts if part in terms}
+        for part in parts:
+            if part[:min(STEMS)] in heads:
+                found.update(terms[t] for t in _beginnings(part) if t in terms)
+        return sorted(found)
     return WordValues(lambda words: map(find, words), np.int64)
 
 
@@ -73,12 +80,16 @@ def _term_counts(part: pa.RecordBatch, terms: dict[str, int], known: WordValues)
     return found, counts, np.searchsorted(text, np.arange(part.num_rows + 1))
 
 
-def _vector(terms: np.ndarray, counts: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _vector(terms: np.ndarray, counts: np.ndarray, weights: np.ndarray) -> Vector:
     """The unit vector of a text; one without known terms is empty."""
     own = (1 + np.log(counts)) * weights[terms]
     return terms, own / np.sqrt((own ** 2).sum()) if len(own) else own
 
 
+def _vector_key(terms: np.ndarray, counts: np.ndarray) -> bytes:
+    return xxhash.xxh3_128_digest(terms.tobytes()) + xxhash.xxh3_128_digest(counts.tobytes())
+
+
 def _sample_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         texts: dict[bool, Counter] = {True: Counter(), False: Counter()}
@@ -116,7 +127,7 @@ def _example_terms(shared):
         for batch in batches:
             for part in slices(batch, "body"):
                 found, counts, bounds = _term_counts(part, terms, known)
-                lists = [pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(x, pa.int64()))
+                lists = [pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(x.astype(np.int32)))
                          for x in (found, counts)]
                 yield pa.RecordBatch.from_arrays([part["doc_id"], part["toxic"], *lists],
                                                  ["doc_id", "toxic", "terms", "counts"])
@@ -164,7 +175,7 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", t
                   .groupBy("term").agg(F.sum("texts").alias("texts")).toArrow())
     held[texts_with["term"].to_numpy()] = texts_with["texts"].to_numpy()
     idf = 1 + np.log((1 + held[-1]) / (1 + held[:-1]))
-    examples = (sample.mapInArrow(_example_terms(shared), "doc_id long, toxic boolean, terms array<long>, counts array<long>")
+    examples = (sample.mapInArrow(_example_terms(shared), "doc_id long, toxic boolean, terms array<int>, counts array<int>")
                 .toArrow())
     return _model(terms, idf * (1 + found["surplus"].to_numpy()), examples)
 
@@ -172,11 +183,11 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", t
 def _model(terms: dict[str, int], weights: np.ndarray, examples: pa.Table) -> ToxicityModel:
     """Examples with the same vector become one, which votes with the weight of all."""
     examples = examples.sort_by("doc_id").combine_chunks()
-    same: dict[tuple, list] = {}
+    same: dict[bytes, list] = {}
     for doc_id, toxic, *lists in zip(examples["doc_id"].to_pylist(), examples["toxic"].to_pylist(),
                                      examples["terms"], examples["counts"]):
         found, counts = (x.values.to_numpy() for x in lists)
-        key = found.tobytes(), counts.tobytes()
+        key = _vector_key(found, counts)
         if key not in same:
             same[key] = [doc_id, 0, 0, _vector(found, counts, weights)]
         same[key][1] += 1
@@ -186,45 +197,46 @@ def _model(terms: dict[str, int], weights: np.ndarray, examples: pa.Table) -> To
     ids, counts, toxic = (np.array([e[k] for e in entries]) for k in range(3))
     model = ToxicityModel(terms, weights, index, ids, counts, toxic, np.empty(0), np.empty(0))
     if entries:
-        votes = np.array([_votes(model, *e[3], without=at)[0] for at, e in enumerate(entries)])
+        votes = np.array([v for v, _ in _votes(model, [e[3] for e in entries], leave_out=True)])
         model.votes, model.chances = _rising(votes, toxic, counts)
     return model
 
 
-def _votes(model: ToxicityModel, terms: np.ndarray, weights: np.ndarray, without: int = -1) -> tuple[float, list[int]]:
-    """The toxic share of the nearest examples' votes, and the ids of these examples.
+def _votes(model: ToxicityModel, vectors: list[Vector], leave_out: bool = False) -> list[tuple[float, list[int]]]:
+    """For each vector the toxic share of the nearest examples' votes, and the ids of these examples.
 
-    Votes weigh more the smaller the distance is.  ``without`` names an example
-    of which one document does not vote: the one that is being judged itself.
+    Votes weigh more the smaller the distance is.  With ``leave_out`` the vectors
+    are the examples themselves, and one document of the judged one does not vote.
     """
-    near, cosines = model.index.nearest(terms, weights, NEAREST)
-    counts, toxic = model.counts[near].astype(float), model.toxic[near].astype(float)
-    own = near == without
-    toxic[own] *= (counts[own] - 1) / counts[own]
-    counts[own] -= 1
-    strength = 1 / (1.02 - np.minimum(cosines, 1)) ** 2
-    total = (strength * np.minimum(counts, NEAREST)).sum()
-    share = toxic / np.maximum(counts, 1)
-    return ((strength * np.minimum(counts, NEAREST) * share).sum() / total if total else 0.0,
-            model.example_ids[near].tolist())
+    judged = []
+    for at, (near, cosines) in enumerate(model.index.nearest(vectors, NEAREST)):
+        counts, toxic = model.counts[near].astype(float), model.toxic[near].astype(float)
+        if leave_out:
+            own = near == at
+            toxic[own] *= (counts[own] - 1) / counts[own]
+            counts[own] -= 1
+        strength = np.minimum(counts, NEAREST) / (1.02 - np.minimum(cosines, 1)) ** 2
+        total = strength.sum()
+        judged.append(((strength * toxic / np.maximum(counts, 1)).sum() / total if total else 0.0,
+                       model.example_ids[near].tolist()))
+    return judged
 
 
 def _score(shared):
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model: ToxicityModel = shared()
         known = _terms_of(model.terms)
-        judged: dict[tuple, tuple[float, list[int]]] = {}
+        judged: dict[bytes, tuple[float, list[int]]] = {}
         for batch in batches:
             for part in slices(batch, "body"):
                 found, counts, bounds = _term_counts(part, model.terms, known)
-                rows = []
-                for start, end in zip(bounds[:-1], bounds[1:]):
-                    key = (found[start:end].tobytes(), counts[start:end].tobytes())
-                    if key not in judged:
-                        if len(judged) >= KNOWN:
-                            judged.clear()
-                        judged[key] = _votes(model, *_vector(found[start:end], counts[start:end], model.weights))
-                    rows.append(judged[key])
+                texts = [(found[start:end], counts[start:end]) for start, end in zip(bounds[:-1], bounds[1:])]
+                keys = [_vector_key(*text) for text in texts]
+                if len(judged) >= KNOWN:
+                    judged.clear()
+                new = {key: text for key, text in zip(keys, texts) if key not in judged}
+                judged.update(zip(new, _votes(model, [_vector(*text, model.weights) for text in new.values()])))
+                rows = [judged[key] for key in keys]
                 votes = np.array([r[0] for r in rows])
                 chances = np.interp(votes, model.votes, model.chances) if len(model.votes) else np.zeros(len(rows))
                 yield pa.RecordBatch.from_pydict({

@@ -117,7 +117,7 @@ def test_toxicity_neighbours_are_those_of_whole_texts(spark):
     for text in texts[:60]:
         own = vector(text)
         terms = np.flatnonzero(own)
-        near, cosines = model.index.nearest(terms, own[terms], 15)
+        [(near, cosines)] = model.index.nearest([(terms, own[terms])], 15)
         assert np.allclose(cosines, np.sort(examples @ own)[::-1][:15])
         assert np.allclose((examples @ own)[near], cosines)
 
