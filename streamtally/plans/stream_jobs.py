@@ -17,7 +17,7 @@ from pyspark.sql import types as T
 
 from streamtally.operators import popularity, words
 from streamtally.operators.state import keyed_state_fold as fold_by_key
-from streamtally.operators.state import sum_fold
+from streamtally.operators.state import sum_fold, sum_groups
 from streamtally.operators.behavior import parse_lines, scored_lines
 from streamtally.plans import inputs
 from streamtally.session import new_job_dir, rocksdb_state
@@ -269,7 +269,8 @@ def keyed_state_fold(spark: SparkSession, folder: str) -> DataFrame:
     out, ckpt = _dirs(spark, "keyed_state_fold")
     scored = scored_lines(parse_lines(jobs.distinct_topic_records(_topic(spark, folder, inputs.BEHAVIOR))))
     folded = fold_by_key(scored.select("page_id", "score"), "page_id", sum_fold("score"), "score",
-                         T.DoubleType(), initial=inputs.seed_totals(spark, folder), merge=operator.add)
+                         T.DoubleType(), initial=inputs.seed_totals(spark, folder), merge=operator.add,
+                         fold_groups=sum_groups("score"))
     path = os.path.join(out, "changelog")
     with rocksdb_state(spark):
         query = (folded.writeStream.outputMode("update")

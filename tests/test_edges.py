@@ -1,6 +1,7 @@
 """Results at the edges: empty and one-sided feeds, large numbers, long previews, forgotten keys."""
 
 import datetime as dt
+import operator
 import os
 
 import numpy as np
@@ -11,7 +12,7 @@ from pyspark.sql import types as T
 
 from streamtally.functions.behavior import float_text
 from streamtally.operators.approx import heavy_hitters
-from streamtally.operators.state import keyed_state_fold
+from streamtally.operators.state import keyed_state_fold, sum_groups
 from streamtally.plans import popularity_jobs, stream_jobs
 from streamtally.sources.topics import RECORD_SCHEMA, kafka_options
 from streamtally.streaming.sinks import preview
@@ -78,6 +79,27 @@ def test_a_fold_can_forget_a_key(spark, tmp_path):
     assert sorted(seen) == [("a", 1.0), ("c", 2.0)]
 
 
+def test_keys_with_few_rows_are_folded_together(spark, tmp_path):
+    source = str(tmp_path / "in")
+    rows = [(f"k{i % 700}" if i % 7 else None, float(i) if i % 5 else None) for i in range(1400)]
+    spark.createDataFrame(rows, "k string, v double").coalesce(1).write.parquet(source)
+    seeds = spark.createDataFrame([("k1", 0.5), ("unseen", 9.0)], "k string, total double")
+
+    def one_by_one(state, rows: pd.DataFrame):
+        raise AssertionError("a frame was made for a single key")
+
+    seen = []
+    folded = keyed_state_fold(spark.readStream.schema("k string, v double").parquet(source), "k", one_by_one, "total",
+                              T.DoubleType(), initial=seeds, merge=operator.add, fold_groups=sum_groups("v"))
+    query = (folded.writeStream.outputMode("update").foreachBatch(lambda batch, _: seen.extend(map(tuple, batch.collect())))
+             .option("checkpointLocation", str(tmp_path / "ckpt")).trigger(availableNow=True).start())
+    query.awaitTermination()
+    want = {"k1": 0.5}
+    for key, value in rows:
+        want[key] = want.get(key, 0.0) + (value or 0.0)
+    assert len(seen) == len(want) and dict(seen) == want
+
+
 def test_kafka_options_start_at_the_latest_offset():
     assert kafka_options("h:1", ["a", "b"], maxOffsetsPerTrigger="5") == {
         "kafka.bootstrap.servers": "h:1", "subscribe": "a,b", "startingOffsets": "latest",
