@@ -2,6 +2,7 @@
 
 import random
 import re
+import tracemalloc
 from itertools import islice, product
 
 import numpy as np
@@ -10,6 +11,7 @@ import pytest
 from streamtally.llm.language import identified_languages, learn_languages
 from streamtally.llm.license_scan import PHRASES, license_notices
 from streamtally.llm.main_text import learn_scores, main_text, main_texts
+from streamtally.llm.neighbours import NeighbourIndex
 from streamtally.llm.toxicity import learn_toxicity, toxicity_scores, word_terms
 
 
@@ -122,6 +124,19 @@ def test_toxicity_neighbours_are_those_of_whole_texts(spark):
         assert np.allclose((examples @ own)[near], cosines)
 
 
+def test_an_index_is_built_without_copies_of_all_postings():
+    draw = np.random.default_rng(5)
+    vectors = [(np.sort(draw.choice(20_000, 200, replace=False)).astype(np.int32), np.full(200, 200 ** -0.5))
+               for _ in range(3000)]
+    tracemalloc.start()
+    index = NeighbourIndex.build(vectors, 20_000)
+    _, most = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert most < 1.2 * sum(part.nbytes for part in vars(index).values() if isinstance(part, np.ndarray))
+    [(near, cosines)] = index.nearest([vectors[7]], 1)
+    assert near.tolist() == [7] and np.allclose(cosines, 1)
+
+
 def test_toxicity_without_labels(spark):
     docs = table(spark, ["a"])
     model = learn_toxicity(docs, spark.createDataFrame([], "doc_id long, toxic int"))
