@@ -6,13 +6,14 @@ import tracemalloc
 from itertools import islice, product
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from streamtally.llm.language import identified_languages, learn_languages
 from streamtally.llm.license_scan import PHRASES, license_notices
 from streamtally.llm.main_text import learn_scores, main_text, main_texts
 from streamtally.llm.neighbours import NeighbourIndex
-from streamtally.llm.toxicity import learn_toxicity, toxicity_scores, word_terms
+from streamtally.llm.toxicity import TermFinder, learn_toxicity, toxicity_scores, word_terms
 
 
 def table(spark, texts):
@@ -124,6 +125,26 @@ def test_toxicity_neighbours_are_those_of_whole_texts(spark):
         assert np.allclose((examples @ own)[near], cosines)
 
 
+def test_terms_of_many_words_are_those_of_each_word():
+    words = ["Nasty", "nastier!", "x-nasty", "na5ty", "ÉTÉ", "e\u0301te\u0301,", "\u0301", "ΟΔΟΣ", "日本語", "123", "nas-nas", "İx"]
+    names = ["nasty", "nast-", "nas-", "été", "οδος", "οδο-", "x", "na", "nas", "日本語"]
+    for known in (names, []):
+        found, ends = TermFinder(pa.array(known, pa.string())).find(pa.array(words))
+        assert [{known[t] for t in found[a:b]} for a, b in zip(ends, ends[1:])] == [word_terms(w) & set(known) for w in words]
+        found, counts, ends = TermFinder(pa.array(known, pa.string())).counts(pa.array(["nasty nasty x", None, "", "x-x nas"]))
+        assert ends.tolist() == ([0, 4, 4, 4, 6] if known else [0] * 5)
+        assert sorted(counts.tolist()) == ([1, 1, 1, 2, 2, 2] if known else [])
+
+
+def test_terms_are_found_without_a_table_of_strings():
+    names = pa.array([f"{'abcdefghij'[i % 10]}{i}" for i in range(200_000)])
+    tracemalloc.start()
+    finder = TermFinder(names)
+    kept, _ = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert finder.count == 200_000 and kept < 20 * finder.count
+
+
 def test_an_index_is_built_without_copies_of_all_postings():
     draw = np.random.default_rng(5)
     vectors = [(np.sort(draw.choice(20_000, 200, replace=False)).astype(np.int32), np.full(200, 200 ** -0.5))
