@@ -5,16 +5,19 @@ import random
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 from streamtally.llm.jobs import piece_encoding
-from streamtally.llm.packing import best_fit, packed_sequences
+from streamtally.llm.packing import WordEncoder, best_fit, packed_sequences, pieces_of
 from streamtally.llm.pieces import piece_ids, piece_texts
 from streamtally.llm.vector_search import largest_products
+from streamtally.llm.words import WordValues
 from streamtally.sources.catalog import read_table
 
+WORDS_FILE = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 TEXTS = ["Hello, world.", None, "", "it's 2024!! ÀÉ ΣΑΣ İx é", "a b c\x1cd", "日本語 text 😀", "word " * 3000,
          "x" * 5000, "<|endoftext|> a", "a  b   c ", "ﬁ ß Ǆ"]
 
@@ -44,6 +47,29 @@ def test_packing_places_every_token_once(spark, capacity):
     assert rows.sequence_id.nunique() <= 1.02 * rows.length.sum() / capacity + 1
 
 
+def test_words_are_encoded_once_whatever_marks_and_case_they_have():
+    asked, encoder = [], WordEncoder(Tokenizer.from_file(WORDS_FILE))
+    known = WordValues(lambda words: asked.extend(words) or encoder.encode(words), np.uint32)
+    part = pa.record_batch([[1, 2, 3], ["Tree, (tree) TREE.", None, "tree12! it's Tree"]], ["doc_id", "body"])
+    pieces_of(part, encoder, known, 4096, 1)
+    assert sorted(asked) == sorted(["tree", ",", "(", ")", ".", "1", "2", "!", "it's"])
+
+
+def test_ids_of_texts_equal_the_library():
+    # All texts are made up for the test, from characters that are read in special ways next to each other.
+    draw, tokenizer = random.Random(3), Tokenizer.from_file(WORDS_FILE)
+    tokenizer.encode_special_tokens = True
+    parts = [*"aJIsTz09.,=<>-'’”(", "'s", "'LL", "é", "ß", "İ", "Σ", "\u030c", "\u0301", "\u0307", "\u0338", "\u1100", "\u1161",
+             "\u00a0", "\u2028", "\x00", "\x1c", "\x7f", "\x85", " ", " ", "\n", "Ⅷ", "²", "😀", "日", "<|endoftext|>", "</w>"]
+    texts = ["".join(draw.choices(parts, k=draw.randrange(12))) for _ in range(20_000)] + [None, ""]
+    encoder = WordEncoder(Tokenizer.from_file(WORDS_FILE))
+    part = pa.record_batch([range(len(texts)), texts], ["doc_id", "body"])
+    got = pieces_of(part.slice(7), encoder, WordValues(encoder.encode, np.uint32), 4096, 1)
+    want = [np.array([*e.ids, 1], "<u4") for e in tokenizer.encode_batch([t or "" for t in texts[7:]], add_special_tokens=False)]
+    assert got["length"].to_pylist() == [len(ids) for ids in want]
+    assert got["ids_crc32"].to_pylist() == [zlib.crc32(ids.tobytes()) for ids in want]
+
+
 @pytest.mark.parametrize("group_pieces", [100_000, 500])
 def test_packing_joins_lengths_that_lie_in_different_partitions(spark, monkeypatch, group_pieces):
     monkeypatch.setattr("streamtally.llm.packing.GROUP_PIECES", group_pieces)
